@@ -1,0 +1,19 @@
+"""Joins against small sides whose size is checked, not assumed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast to every task.  Ranking lookups (countries x years), the
+# edition list and page lists stay far below it.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast after counting it; beyond ``max_rows`` leave it to
+    a shuffle join (with adaptive skew handling) instead.
+    """
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small
