@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import team_year
 from ..functions.numbers import STRICT_INTEGER_TEXT
 from ..measures import EVENT_FLAGS, EVENT_MEASURES, RATINGS, REGIONS
+from .joins import spread_for_cpu_work
 
 # A serving key in a message: at least one character, the last '!', four digits.
 MESSAGE_KEY = r"(?s)\A(.+)!([0-9]{4})\z"
@@ -57,45 +58,59 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Output: ``msg_offset``, ``value``, ``reason`` (null for valid messages, else
     ``json``, ``key`` or ``number``), ``team_year_text`` and the typed fields.
+
+    The text is parsed once per message: ``inline`` over a one-element array turns
+    the parsed document into a plain column, so the optimizer cannot copy the parse
+    into every field check or filter, and the checks run in generated code.
     """
-    doc = F.try_parse_json(F.col("value"))
-    # The parser stops after the first value, so also require the text to end there.
-    one_object = (
-        F.schema_of_variant(doc).startswith("OBJECT")
-        & F.rtrim(F.col("value")).endswith("}")
+    fields = ("team_year", *EVENT_FLAGS, *EVENT_MEASURES)
+    parsed = spread_for_cpu_work(messages).select(
+        "msg_offset", "value",
+        F.inline(F.array(F.struct(F.try_parse_json(F.col("value")).alias("doc")))),
+    )
+    # Each top-level field as its own small variant, plus the document's type.
+    parts = parsed.select(
+        "msg_offset", "value",
+        F.schema_of_variant(F.col("doc")).alias("doc_type"),
+        *[_field(F.col("doc"), f).alias(f"v_{f}") for f in fields],
     )
-    key_text = F.when(_field_type(doc, "team_year") == "STRING", F.try_variant_get(doc, "$.team_year", "string"))
-    key_ok = F.coalesce(key_text.rlike(MESSAGE_KEY), F.lit(False))
+    kinds = {f: F.schema_of_variant(F.col(f"v_{f}")) for f in fields}
+    # The parser stops after the first value, so also require the text to end there.
+    one_object = F.col("doc_type").startswith("OBJECT") & F.rtrim(F.col("value")).endswith("}")
+    key_text = F.when(kinds["team_year"] == "STRING", F.try_variant_get(F.col("v_team_year"), "$", "string"))
 
     def measure(name: str) -> Column:
-        text = F.when(_field_type(doc, name) == "STRING", F.try_variant_get(doc, f"$.{name}", "string"))
-        return F.when(text.rlike(STRICT_INTEGER_TEXT), text.try_cast("bigint"))
-
-    def flag_ok(name: str) -> Column:
-        kind = _field_type(doc, name)
-        return kind.isNull() | kind.isin("BOOLEAN", "VOID")
+        raw = F.when(kinds[name] == "STRING", F.try_variant_get(F.col(f"v_{name}"), "$", "string"))
+        return F.when(raw.rlike(STRICT_INTEGER_TEXT), raw.try_cast("bigint"))
 
-    measures = {m: measure(m) for m in EVENT_MEASURES}
+    typed = parts.select(
+        "msg_offset", "value",
+        F.coalesce(one_object, F.lit(False)).alias("is_object"),
+        key_text.alias("team_year_text"),
+        *[(kinds[f].isNull() | kinds[f].isin("BOOLEAN", "VOID")).alias(f"ok_{f}") for f in EVENT_FLAGS],
+        *[F.coalesce(F.try_variant_get(F.col(f"v_{f}"), "$", "boolean"), F.lit(False)).alias(f) for f in EVENT_FLAGS],
+        *[measure(m).alias(m) for m in EVENT_MEASURES],
+    )
     numbers_ok = F.lit(True)
     for m in EVENT_MEASURES:
-        numbers_ok = numbers_ok & measures[m].isNotNull()
+        numbers_ok = numbers_ok & F.col(m).isNotNull()
     for f in EVENT_FLAGS:
-        numbers_ok = numbers_ok & flag_ok(f)
-
+        numbers_ok = numbers_ok & F.col(f"ok_{f}")
+    key_ok = F.coalesce(F.col("team_year_text").rlike(MESSAGE_KEY), F.lit(False))
     reason = (
-        F.when(~F.coalesce(one_object, F.lit(False)), F.lit("json"))
+        F.when(~F.col("is_object"), F.lit("json"))
         .when(~key_ok, F.lit("key"))
         .when(~numbers_ok, F.lit("number"))
     )
-    return messages.select(
+    return typed.select(
         "msg_offset",
         "value",
         reason.alias("reason"),
-        key_text.alias("team_year_text"),
-        F.regexp_extract(key_text, MESSAGE_KEY, 1).alias("club"),
-        F.regexp_extract(key_text, MESSAGE_KEY, 2).try_cast("int").alias("year"),
-        *[F.coalesce(F.try_variant_get(doc, f"$.{f}", "boolean"), F.lit(False)).alias(f) for f in EVENT_FLAGS],
-        *[measures[m].alias(m) for m in EVENT_MEASURES],
+        "team_year_text",
+        F.regexp_extract("team_year_text", MESSAGE_KEY, 1).alias("club"),
+        F.regexp_extract("team_year_text", MESSAGE_KEY, 2).try_cast("int").alias("year"),
+        *EVENT_FLAGS,
+        *EVENT_MEASURES,
     )
 
 

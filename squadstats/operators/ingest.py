@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal, parse_integer
+from .joins import spread_for_cpu_work
 
 # Club values that mark a missing club on the ratings site: empty text and three
 # placeholder ids.  A null club is dropped as well.
@@ -38,7 +39,7 @@ def type_players(landed: DataFrame) -> DataFrame:
 
     Numbers that do not parse become null; text columns are kept unchanged.
     """
-    return landed.select(*_typed_player_columns())
+    return spread_for_cpu_work(landed).select(*_typed_player_columns())
 
 
 def has_valid_club(club: Column | str = "club", excluded=PLACEHOLDER_CLUBS) -> Column:
@@ -52,7 +53,7 @@ def clean_players(landed: DataFrame, excluded=PLACEHOLDER_CLUBS) -> DataFrame:
     ``country_year`` is the nationality followed directly by the landed year text.
     Repeated rows are kept: each landed line is one squad member.
     """
-    return landed.filter(has_valid_club("club", excluded)).select(
+    return spread_for_cpu_work(landed).filter(has_valid_club("club", excluded)).select(
         F.concat(F.col("nationality"), F.col("year")).alias("country_year"),
         *_typed_player_columns(),
     )

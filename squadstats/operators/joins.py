@@ -1,4 +1,4 @@
-"""Joins against small sides whose size is checked, not assumed."""
+"""Joins against small sides whose size is checked, and spreading CPU-heavy work."""
 
 from __future__ import annotations
 
@@ -17,3 +17,15 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def spread_for_cpu_work(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work (parsing pages or
+    messages) when the input has fewer partitions than the session's parallelism,
+    as a single large file does.  Inputs already split into enough partitions, as
+    large tables are, are left alone and cost no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

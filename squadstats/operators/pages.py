@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import html as H
 from ..functions import money
 from ..functions.numbers import parse_integer
-from .joins import bounded_broadcast
+from .joins import bounded_broadcast, spread_for_cpu_work
 
 PAGES = 300
 STRIDE = 61
@@ -112,7 +112,7 @@ def table_rows(listing: DataFrame) -> DataFrame:
     """Rows of the first ``tbody`` of every page with a body: position and cell count."""
     body = H.first_tbody("html")
     return (
-        listing.filter(F.col("html").isNotNull())
+        spread_for_cpu_work(listing.filter(F.col("html").isNotNull()))
         .select("page_id", "url", "status", F.posexplode(H.table_rows(body)).alias("row_pos", "tr"))
         .select("page_id", "url", "status", F.col("row_pos").cast("int").alias("row_pos"), "tr",
                 H.count_cells("tr").cast("int").alias("n_cells"))
@@ -122,7 +122,7 @@ def table_rows(listing: DataFrame) -> DataFrame:
 def usable_pages(listing: DataFrame) -> DataFrame:
     """The stored pages chosen by :func:`usable_fetches`, with their url parameters."""
     chosen = usable_fetches(listing).select("page_id", "roster_id", "page_offset")
-    return listing.join(bounded_broadcast(chosen), "page_id", "inner")
+    return spread_for_cpu_work(listing.join(bounded_broadcast(chosen), "page_id", "inner"))
 
 
 def player_cells(listing: DataFrame) -> DataFrame:

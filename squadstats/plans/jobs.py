@@ -50,6 +50,13 @@ def _batch(spark: SparkSession, folder: str) -> B.BatchView:
     return B.build_batch_view(spark, landed_players(spark, folder), landed_rankings(spark, folder), _layout(spark, folder))
 
 
+def _serving(spark: SparkSession, folder: str) -> DataFrame:
+    """Serving rows of the batch view published for ``folder`` in this application,
+    building and publishing it first when there is none."""
+    published = B.published_serving(spark, _layout(spark, folder))
+    return published if published is not None else _batch(spark, folder).serving
+
+
 def _messages_glob(folder: str) -> str:
     """The stored message table as a one-file glob (file streams need a glob or folder)."""
     path = table_path(folder, "player_messages")
@@ -66,8 +73,7 @@ def _speed_layer(spark: SparkSession, folder: str) -> SpeedLayer:
 
 
 def _merged(spark: SparkSession, folder: str, *, stream_adds_country: bool = True) -> DataFrame:
-    view = _batch(spark, folder)
-    return V.merged_totals(view.serving, _speed_layer(spark, folder), stream_adds_country=stream_adds_country)
+    return V.merged_totals(_serving(spark, folder), _speed_layer(spark, folder), stream_adds_country=stream_adds_country)
 
 
 def _messages(spark, folder):
@@ -218,7 +224,7 @@ def team_report_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Published serving rows as long key-column-value cells."""
-    return cells.to_cells(batch_view_build(spark, folder))
+    return cells.to_cells(B.serving_without_club(_serving(spark, folder)))
 
 
 def cells_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +336,7 @@ def team_report_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_only_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Club-years known only from messages."""
-    return events.stream_only_keys(event_decode(spark, folder), batch_view_build(spark, folder))
+    return events.stream_only_keys(event_decode(spark, folder), _serving(spark, folder))
 
 
 def batch_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,7 +356,7 @@ def stream_replay_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the whole topic into new state and serve the merged totals."""
     layer = SpeedLayer(spark, f"{fresh_folder(spark, 'replay')}/state")
     layer.run_available(layer.folder_source(_messages_glob(folder)))
-    return V.merged_totals(_batch(spark, folder).serving, layer)
+    return V.merged_totals(_serving(spark, folder), layer)
 
 
 def submissions_to_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +367,7 @@ def submissions_to_report(spark: SparkSession, folder: str) -> DataFrame:
     topic.append_to_folder_topic(topic.as_topic_messages(encoded, "submission_id", "submitted_at"), topic_path)
     layer = SpeedLayer(spark, f"{root}/state")
     layer.run_available(layer.folder_source(topic_path))
-    return V.merged_report(V.merged_totals(_batch(spark, folder).serving, layer))
+    return V.merged_report(V.merged_totals(_serving(spark, folder), layer))
 
 
 # ----------------------------------------------------------------- pages
