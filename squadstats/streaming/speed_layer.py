@@ -22,7 +22,7 @@ message for any year counts whenever it arrives.
 
 from __future__ import annotations
 
-import time
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +91,7 @@ class SpeedLayer:
         try:
             return self.spark.read.json(self.start_path).first()["started_at"]
         except AnalysisException:
-            started = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
+            started = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
             self.spark.createDataFrame([(started,)], "started_at string").coalesce(1).write.mode(
                 "overwrite"
             ).json(self.start_path)
