@@ -23,8 +23,11 @@ def spread_for_cpu_work(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work (parsing pages or
     messages) when the input has fewer partitions than the session's parallelism,
     as a single large file does.  Inputs already split into enough partitions, as
-    large tables are, are left alone and cost no shuffle.
+    large tables are, are left alone and cost no shuffle.  A streaming input is left
+    as it is; its micro-batches are spread when they are processed.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
