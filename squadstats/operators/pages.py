@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import html as H
 from ..functions import money
 from ..functions.numbers import parse_integer
+from ..sources.outputs import checkpoint
 from .joins import bounded_broadcast, spread_for_cpu_work
 
 PAGES = 300
@@ -200,24 +201,32 @@ def number_players(players: DataFrame) -> DataFrame:
     """Deduplicated rows numbered from 0 by first occurrence: edition label, page
     offset, row position.
 
-    Each distinct row keeps its first position.  Rows are counted per page, a running
-    sum over the (small) per-page counts gives each page's first index, and a window
-    per page numbers the rows inside it.  No step puts all rows in one task.
+    Each distinct row keeps its first position (a map-side combined aggregate, so
+    repeated copies collapse before the shuffle).  The rows are then range-partitioned
+    and sorted by that position and checkpointed, which fixes partitions and order.
+    A partition's first index is the running sum of the row counts of the partitions
+    before it: that table has one row per partition, not per row or page, so it is
+    small whatever the input.  Inside a partition the index grows with the row's
+    position.  No step gathers all rows, or all pages, in one task.
     """
     first_seen = players.groupBy(*PLAYER_FIELDS).agg(
         F.min(F.struct(F.col("game_version").alias("label"), "page_offset", "row_pos")).alias("first")
-    ).select(*PLAYER_FIELDS, "first.label", "first.page_offset", "first.row_pos")
-    per_page = first_seen.groupBy("label", "page_offset").count()
-    page_order = Window.orderBy("label", "page_offset").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_page.select(
-        "label", "page_offset", F.coalesce(F.sum("count").over(page_order), F.lit(0)).alias("start")
-    )
-    in_page = Window.partitionBy("label", "page_offset").orderBy("row_pos")
-    numbered = first_seen.join(bounded_broadcast(starts), ["label", "page_offset"], "inner").select(
-        (F.col("start") + F.row_number().over(in_page) - 1).cast("long").alias("index"),
-        *PLAYER_FIELDS,
-    )
-    return numbered
+    )
+    order = [F.col("first.label"), F.col("first.page_offset"), F.col("first.row_pos")]
+    ordered = checkpoint(
+        first_seen.repartitionByRange(*order).sortWithinPartitions(*order).select(
+            *PLAYER_FIELDS, F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row_id")
+        )
+    )
+    # monotonically_increasing_id puts the partition id in the upper bits and the
+    # position inside the partition in the lower 33 bits.
+    position = F.col("row_id") - F.shiftleft(F.col("part").cast("long"), 33)
+    sizes = ordered.groupBy("part").count()
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return ordered.join(F.broadcast(starts), "part").select(
+        (F.col("start") + position).cast("long").alias("index"), *PLAYER_FIELDS
+    )
 
 
 def page_rejects(listing: DataFrame) -> DataFrame:

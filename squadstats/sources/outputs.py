@@ -58,3 +58,13 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of ``job``."""
     return f"{job_folder(spark, job)}/run-{uuid.uuid4().hex[:12]}"
 
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The result keeps its partitions and row order when read again, and a lost
+    executor re-reads it instead of recomputing the plan.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -203,3 +203,36 @@ def test_manifest_and_compat_dating(spark):
     dated = pages.dated_editions(editions, pages.LATE_DATED_EDITIONS)
     assert sorted(tuple(r) for r in dated.collect()) == [("090856", "GAME 09", 2010), ("110030", "GAME 11", 2010)]
     assert scrape.EXTRACTED_SCHEMA.fieldNames()[0] == "index"
+
+
+def test_numbering_across_many_partitions(spark):
+    import random
+
+    rnd = random.Random(7)
+    # Invented extracted rows: 40 pages of 3 editions, with copies repeated on later pages.
+    base = []
+    for label in ("GAME 07", "GAME 08", "GAME 10"):
+        for offset in range(0, 61 * 40, 61):
+            for pos in range(25):
+                pid = rnd.randrange(400)
+                base.append((label, offset, pos, str(pid), f"P{pid}", 20 + pid % 9))
+    schema = "game_version string, page_offset int, row_pos int, id string, name string, age int"
+    df = spark.createDataFrame(base, schema).repartition(13)
+    rows = df.select(
+        "page_offset", "row_pos",
+        *[df[f] if f in df.columns else _missing_field(f) for f in pages.PLAYER_FIELDS],
+    )
+    got = sorted(tuple(r) for r in pages.number_players(rows).select("index", "game_version", "id", "name", "age").collect())
+    seen, expected = set(), []
+    for label, offset, pos, pid, name, age in sorted(base, key=lambda r: (r[0], r[1], r[2])):
+        if (label, pid, name, age) not in seen:
+            seen.add((label, pid, name, age))
+            expected.append((len(expected), label, pid, name, age))
+    assert got == expected
+
+
+def _missing_field(name):
+    from pyspark.sql import functions as F
+
+    kind = "decimal(18,4)" if name == "value" else "string" if name in ("nationality", "club") else "int"
+    return F.lit(None).cast(kind).alias(name)
