@@ -2,9 +2,10 @@
 to turn the first table of each page into numbered, deduplicated player rows.
 
 Pages are rows of a table (``page_id``, ``url``, ``fetched_at``, ``status``, ``html``),
-so extraction is a set of column expressions over partitions of pages.  The HTML
-column is never shuffled: fetch selection works on a projection without it and the
-chosen ids are broadcast after a size check.
+so extraction is a set of column expressions over partitions of pages.  The HTML is
+read and parsed once, where it is stored, into compact rows; choosing each url's
+latest fetch and everything after it work on those rows, and the HTML column is
+never shuffled.
 """
 
 from __future__ import annotations
@@ -65,10 +66,14 @@ def page_manifest(editions: DataFrame, pages: int = PAGES, stride: int = STRIDE,
     )
 
 
+def _is_readable():
+    """A fetch extraction can read: status 200 and a body with a ``tbody``."""
+    return (F.col("status") == 200) & F.col("html").isNotNull() & F.coalesce(H.has_tbody("html"), F.lit(False))
+
+
 def _fetch_flags(listing: DataFrame) -> DataFrame:
     """Per fetch, without the page body: whether it is usable."""
-    usable = (F.col("status") == 200) & F.col("html").isNotNull() & F.coalesce(H.has_tbody("html"), F.lit(False))
-    return listing.select("page_id", "url", "fetched_at", "status", usable.alias("usable"))
+    return listing.select("page_id", "url", "fetched_at", "status", _is_readable().alias("usable"))
 
 
 def usable_fetches(listing: DataFrame) -> DataFrame:
@@ -120,35 +125,86 @@ def table_rows(listing: DataFrame) -> DataFrame:
     )
 
 
-def usable_pages(listing: DataFrame) -> DataFrame:
-    """The stored pages chosen by :func:`usable_fetches`, with their url parameters."""
-    chosen = usable_fetches(listing).select("page_id", "roster_id", "page_offset")
-    return spread_for_cpu_work(listing.join(bounded_broadcast(chosen), "page_id", "inner"))
-
+def parsed_rows(listing: DataFrame) -> DataFrame:
+    """Every table row of every readable fetch, parsed once into compact fields.
 
-def player_cells(listing: DataFrame) -> DataFrame:
-    """Cells of each full-width row of the usable pages."""
-    pages = usable_pages(listing).select("page_id", "roster_id", "page_offset", "html")
-    rows = pages.select(
-        "page_id", "roster_id", "page_offset",
-        F.posexplode(H.table_rows(H.first_tbody("html"))).alias("row_pos", "tr"),
+    The HTML is read and parsed in a single pass, where it is stored; everything
+    downstream works on these rows.  A page whose table body has no rows keeps one
+    row with a null ``row_pos``, so it still counts as that url's latest fetch.
+    Columns: page metadata, ``row_pos``, ``n_cells``, the player fields (value and
+    wage in both readings) and the money texts.  The result is checkpointed, so the
+    fetch choice and the extraction read it rather than the pages again.
+    """
+    pages = spread_for_cpu_work(listing.filter(_is_readable())).select(
+        "page_id", "url", "fetched_at",
+        url_parameter("url", "r").alias("roster_id"),
+        parse_integer(url_parameter("url", "offset")).alias("page_offset"),
+        F.posexplode_outer(H.table_rows(H.first_tbody("html"))).alias("row_pos", "tr"),
     )
-    return rows.select(
-        "page_id", "roster_id", "page_offset", F.col("row_pos").cast("int").alias("row_pos"),
-        H.row_cells("tr").alias("cells"),
-    ).filter(F.size("cells") >= MIN_CELLS)
-
-
-def money_cells(cells: DataFrame) -> DataFrame:
-    """Value and wage of each row, scaled to their units and in the stripped reading."""
-    value_text = H.text_without_whitespace(F.col("cells")[6])
-    wage_text = H.text_without_whitespace(F.col("cells")[7])
-    return cells.select("page_id", "row_pos", value_text.alias("value_text"), wage_text.alias("wage_text")).select(
-        "page_id", "row_pos", "value_text", "wage_text",
+    with_cells = pages.select(
+        "page_id", "url", "fetched_at", "roster_id", "page_offset",
+        F.col("row_pos").cast("int").alias("row_pos"),
+        H.count_cells("tr").cast("int").alias("n_cells"),
+        F.when(H.count_cells("tr") >= MIN_CELLS, H.row_cells("tr")).alias("cells"),
+    )
+    cells = F.col("cells")
+    cell0_img = H.first_tag(cells[0], "img")
+    cell1_link = H.first_tag(cells[1], "a")
+    cell1_img = H.first_tag(cells[1], "img")
+    texts = with_cells.select(
+        "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells",
+        H.attribute(cell0_img, "id").alias("id"),
+        H.attribute(cell1_link, "data-tooltip").alias("raw_name"),
+        H.attribute(cell1_img, "title").alias("raw_nationality"),
+        _number(cells, 2).alias("age"),
+        _number(cells, 3).alias("overall"),
+        _number(cells, 4).alias("potential"),
+        H.first_link_text(cells[5]).alias("raw_club"),
+        H.text_without_whitespace(cells[6]).alias("value_text"),
+        H.text_without_whitespace(cells[7]).alias("wage_text"),
+        *[_number(cells, i).alias(f) for i, f in zip(range(9, 15), ("pac", "sho", "pas", "dri", "def", "phy"))],
+    )
+    typed = texts.select(
+        "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells", "id",
+        H.unescape("raw_name").alias("name"),
+        H.unescape("raw_nationality").alias("nationality"),
+        "age", "overall", "potential",
+        H.unescape("raw_club").alias("club"),
+        "value_text", "wage_text",
         money.value_in_millions("value_text").alias("value_millions"),
         money.wage_in_thousands("wage_text").alias("wage_thousands"),
         money.value_stripped("value_text").alias("value_stripped"),
         money.wage_stripped("wage_text").alias("wage_stripped"),
+        "pac", "sho", "pas", "dri", "def", "phy",
+    )
+    return checkpoint(typed)
+
+
+def latest_fetch_rows(rows: DataFrame) -> DataFrame:
+    """Rows of each url's latest readable fetch (latest ``fetched_at``, then larger
+    ``page_id``).  The choice is an aggregate per url, combined map-side, so a url
+    fetched very often costs one partial row per task.
+    """
+    pick = (
+        rows.groupBy("url")
+        .agg(F.max(F.struct("fetched_at", "page_id")).alias("pick"))
+        .select("url", F.col("pick.page_id").alias("page_id"))
+    )
+    return rows.join(pick, ["url", "page_id"], "left_semi")
+
+
+def player_rows(listing: DataFrame) -> DataFrame:
+    """Full-width rows (15 cells or more) of the latest readable fetch of each url."""
+    return latest_fetch_rows(parsed_rows(listing)).filter(F.col("n_cells") >= MIN_CELLS)
+
+
+def money_cells(rows: DataFrame, editions: DataFrame) -> DataFrame:
+    """Value and wage of each row of a known edition, scaled to their units and in the
+    stripped reading."""
+    known = bounded_broadcast(editions.select("roster_id").distinct())
+    return rows.join(known, "roster_id", "left_semi").select(
+        "page_id", "row_pos", "value_text", "wage_text",
+        "value_millions", "wage_thousands", "value_stripped", "wage_stripped",
     )
 
 
@@ -163,26 +219,12 @@ def extract_players(listing: DataFrame, editions: DataFrame, *, stripped_money:
     Also keeps ``page_offset`` for numbering.  ``stripped_money`` reads value and
     wage without scaling, as the original landing did.
     """
-    cells = F.col("cells")
-    cell0_img = H.first_tag(cells[0], "img")
-    cell1_link = H.first_tag(cells[1], "a")
-    cell1_img = H.first_tag(cells[1], "img")
-    value_text = H.text_without_whitespace(cells[6])
-    wage_text = H.text_without_whitespace(cells[7])
-    value = money.value_stripped(value_text) if stripped_money else money.value_in_millions(value_text)
-    wage = money.wage_stripped(wage_text) if stripped_money else money.wage_in_thousands(wage_text)
-    rows = player_cells(listing).select(
-        "page_id", "row_pos", "roster_id", "page_offset",
-        H.attribute(cell0_img, "id").alias("id"),
-        H.unescape(H.attribute(cell1_link, "data-tooltip")).alias("name"),
-        H.unescape(H.attribute(cell1_img, "title")).alias("nationality"),
-        _number(cells, 2).alias("age"),
-        _number(cells, 3).alias("overall"),
-        _number(cells, 4).alias("potential"),
-        H.unescape(H.first_link_text(cells[5])).alias("club"),
-        value.alias("value"),
-        wage.alias("wage"),
-        *[_number(cells, i).alias(f) for i, f in zip(range(9, 15), ("pac", "sho", "pas", "dri", "def", "phy"))],
+    rows = player_rows(listing).select(
+        "page_id", "row_pos", "roster_id", "page_offset", "id", "name", "nationality",
+        "age", "overall", "potential", "club",
+        F.col("value_stripped" if stripped_money else "value_millions").alias("value"),
+        F.col("wage_stripped" if stripped_money else "wage_thousands").alias("wage"),
+        "pac", "sho", "pas", "dri", "def", "phy",
     )
     tags = bounded_broadcast(
         editions.select("roster_id", F.col("label").alias("game_version"), "year")

@@ -413,7 +413,7 @@ def html_players(spark: SparkSession, folder: str) -> DataFrame:
 
 def money_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Value and wage cells read both ways."""
-    return pages.money_cells(pages.player_cells(_listing(spark, folder)))
+    return pages.money_cells(pages.player_rows(_listing(spark, folder)), _editions(spark, folder))
 
 
 def players_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -236,3 +236,15 @@ def _missing_field(name):
 
     kind = "decimal(18,4)" if name == "value" else "string" if name in ("nationality", "club") else "int"
     return F.lit(None).cast(kind).alias(name)
+
+
+def test_money_parse_matches_brute_force(spark, folders):
+    from squadstats.plans import jobs
+
+    for folder in folders:
+        expected = {(r["page_id"], r["row_pos"]): (r["value"], r["wage"]) for r in brute_force_players(folder)}
+        got = {
+            (r["page_id"], r["row_pos"]): (r["value_millions"], r["wage_thousands"])
+            for r in jobs.money_parse(spark, folder).collect()
+        }
+        assert got == expected, folder
