@@ -115,8 +115,8 @@ def rankings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rankings_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpack downloaded ranking archives, report unreadable ones, append the rows to
-    the raw rankings folder and return them."""
+    """Unpack downloaded ranking archives, report unreadable ones, append the rows of
+    archives not yet appended to the raw rankings folder, and return the rows."""
     root = fresh_folder(spark, "archives")
     unpacked = write_and_read(spark, archives.unpack_archives(read_table(spark, folder, "ranking_archives")), f"{root}/unpacked")
     bad = archives.unreadable_archives(unpacked)
@@ -124,7 +124,8 @@ def rankings_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     for row in bad.limit(100).collect():
         print(f"unreadable archive {row['archive_name']}: {row['problem']}", flush=True)
     rows = archives.archive_rows(unpacked)
-    rows.select(*RANKING_FIELDS).write.mode("append").parquet(f"{root}/raw_rankings")
+    raw_rankings = f"{_layout(spark, folder, 'raw-rankings').root}/archive_rows"
+    archives.append_new_archives(spark, rows, raw_rankings)
     return rows
 
 
@@ -422,9 +423,12 @@ def players_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_scrape_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole scraping job: numbered player rows written as the player CSV."""
-    path = f"{_layout(spark, folder, 'scrape').root}/players_csv"
-    return S.land_players_csv(spark, S.scrape_pages(_listing(spark, folder), _editions(spark, folder)), path)
+    """Whole scraping job: numbered player rows written as the player CSV, with the
+    pages and rows that yield no player written as a rejects table."""
+    root = _layout(spark, folder, "scrape").root
+    listing = _listing(spark, folder)
+    write_table(pages.page_rejects(listing), f"{root}/rejects")
+    return S.land_players_csv(spark, S.scrape_pages(listing, _editions(spark, folder)), f"{root}/players_csv")
 
 
 def page_scrape_extract_compat(spark: SparkSession, folder: str) -> DataFrame:

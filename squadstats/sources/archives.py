@@ -15,6 +15,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +95,17 @@ def archive_rows(unpacked: DataFrame) -> DataFrame:
     return unpacked.filter(F.col("problem").isNull()).drop("problem")
 
 
+def append_new_archives(spark, rows: DataFrame, path: str) -> None:
+    """Append the rows of archives whose names the folder at ``path`` does not hold
+    yet, so a rerun over the same downloads appends nothing twice."""
+    try:
+        present = spark.read.parquet(path).select("archive_name").distinct()
+        rows = rows.join(present, "archive_name", "left_anti")
+    except AnalysisException:
+        pass
+    rows.write.mode("append").parquet(path)
+
+
 def unreadable_archives(unpacked: DataFrame) -> DataFrame:
     """Names of archives that could not be unpacked, with the reason."""
     return unpacked.filter(F.col("problem").isNotNull()).select("archive_name", "problem")
