@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cells, enrich, events, ingest, pages, ranking, report, totals
+from ..operators import cells, enrich, events, ingest, monitoring, pages, ranking, report, totals
 from ..schemas import RANKING_FIELDS, all_text
 from ..sources import archives
 from ..sources.csv_files import read_csv, write_csv
@@ -452,3 +452,32 @@ def pages_to_totals(spark: SparkSession, folder: str) -> DataFrame:
     landed = S.read_landed_players_csv(spark, csv_path)
     view = B.build_batch_view(spark, landed, landed_rankings(spark, folder), layout)
     return B.serving_without_club(view.serving)
+
+
+# ------------------------------------------------------------- monitoring
+
+
+def club_year_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-on-year change of every served average, per club."""
+    return monitoring.year_on_year_changes(merged_report(spark, folder))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows set aside by player, message and page ingestion, per source and reason."""
+    return monitoring.quarantine_summary(
+        players_rejects(spark, folder), event_rejects(spark, folder), page_extract_rejects(spark, folder)
+    )
+
+
+def edition_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per edition: expected and usable pages, extracted, distinct and landed rows."""
+    listing, editions = _listing(spark, folder), _editions(spark, folder)
+    extracted = pages.extract_players(listing, editions)
+    return monitoring.edition_coverage(
+        editions,
+        pages.page_manifest(editions),
+        pages.usable_fetches(listing),
+        extracted,
+        pages.dedup_players(extracted),
+        landed_players(spark, folder),
+    )

@@ -248,3 +248,20 @@ def test_money_parse_matches_brute_force(spark, folders):
             for r in jobs.money_parse(spark, folder).collect()
         }
         assert got == expected, folder
+
+
+def test_edition_coverage_matches_brute_force(spark, folders):
+    from squadstats.plans import jobs
+
+    for folder in folders:
+        rows = brute_force_players(folder)
+        editions = pq.read_table(f"{folder}/editions.parquet").to_pylist()
+        landed = Counter(r["game_version"] for r in pq.read_table(f"{folder}/scraped_players.parquet").to_pylist())
+        extracted = Counter(r["game_version"] for r in rows)
+        distinct = Counter(k[-2] for k in {tuple(r[f] for f in pages.PLAYER_FIELDS) for r in rows})
+        got = {r["label"]: r for r in jobs.edition_coverage(spark, folder).collect()}
+        for e in editions:
+            g = got[e["label"]]
+            assert (g["expected_pages"], g["extracted_rows"], g["distinct_rows"], g["landed_rows"]) == (
+                300, extracted[e["label"]], distinct[e["label"]], landed[e["label"]]
+            )
