@@ -124,3 +124,28 @@ def serving_without_club(serving: DataFrame) -> DataFrame:
 def ordered_directory(directory: DataFrame) -> DataFrame:
     """The club directory in ascending code-point order."""
     return directory.orderBy(F.col("unique_team"))
+
+
+# Catalog names of the published batch tables.
+CATALOG_TABLES = ("players", "rankings", "best_rank", "team_totals", "team_directory", "serving")
+
+
+def register_in_catalog(spark: SparkSession, layout: BatchLayout, database: str | None = None, fmt: str = DEFAULT_FORMAT) -> list[str]:
+    """Make the published batch tables queryable by name with ``spark.sql``.
+
+    With a ``database`` they become external catalog tables over the written files
+    (nothing is copied); without one, temporary views of this session.  Returns the
+    names registered.
+    """
+    paths = dict(zip(CATALOG_TABLES, (layout.players, layout.rankings, layout.best_rank, layout.team_totals, layout.directory, layout.serving)))
+    names = []
+    for name, path in paths.items():
+        if database:
+            qualified = f"{database}.{name}"
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.catalog.createTable(qualified, path=path, source=fmt)
+            names.append(qualified)
+        else:
+            spark.read.format(fmt).load(path).createOrReplaceTempView(name)
+            names.append(name)
+    return names

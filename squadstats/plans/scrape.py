@@ -50,9 +50,13 @@ def land_players_csv(spark: SparkSession, players: DataFrame, path: str) -> Data
     return read_csv(spark, path, EXTRACTED_SCHEMA)
 
 
-def read_landed_players_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The player CSV as landed text, bound by position to the 18 player fields."""
-    return read_csv(spark, path, all_text(PLAYER_FIELDS))
+def read_landed_players_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """The player CSV as landed text, bound by position to the 18 player fields.
+
+    Several landing folders (one per scraping run or edition) are read as one
+    table, the equivalent of a UNION ALL by column.
+    """
+    return read_csv(spark, list(paths), all_text(PLAYER_FIELDS))
 
 
 def as_landed_text(players: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder binding columns by position to ``schema``, skipping headers."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read one or more CSV folders binding columns by position to ``schema``,
+    skipping header lines."""
     return (
         spark.read.schema(schema)
         .options(**_OPTIONS)

@@ -12,7 +12,11 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 def spark(tmp_path_factory):
     from squadstats.session import create_session
 
-    session = create_session("local[4]", shuffle_partitions=8, app_name="squadstats-tests")
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = create_session(
+        "local[4]", shuffle_partitions=8, app_name="squadstats-tests",
+        settings={"spark.sql.warehouse.dir": warehouse},
+    )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
