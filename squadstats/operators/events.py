@@ -48,11 +48,6 @@ def _field(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
-def _field_type(doc: Column, name: str) -> Column:
-    """JSON type of a field: STRING, BIGINT, BOOLEAN, VOID (null) ...; null if absent."""
-    return F.schema_of_variant(_field(doc, name))
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse each message and give the first reason it cannot be applied.
 

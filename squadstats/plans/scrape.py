@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import pages
@@ -58,7 +57,3 @@ def read_landed_players_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """
     return read_csv(spark, list(paths), all_text(PLAYER_FIELDS))
 
-
-def as_landed_text(players: DataFrame) -> DataFrame:
-    """Typed scraped rows in the all-text landed layout."""
-    return players.select(*[F.col(c).cast("string").alias(f) for c, f in zip(EXTRACTED_SCHEMA.fieldNames(), PLAYER_FIELDS)])

@@ -3,8 +3,6 @@
 import time
 import uuid
 
-from pyspark.sql import functions as F
-
 from squadstats.operators import events
 from squadstats.schemas import MESSAGE_SCHEMA
 from squadstats.streaming import topic
@@ -105,4 +103,3 @@ def test_status_lines(spark):
     lines = events.status_lines(events.decode_messages(msgs)).orderBy("msg_offset").collect()
     assert len(lines) == 10
     assert lines[0]["line"] == "Updated speed layer for flight from Go!Ahead!2012"
-    assert F is not None
