@@ -41,5 +41,5 @@ def edition_label(year: Column | str, prefix: str = LABEL_PREFIX) -> Column:
 
 
 def decimal_edition_label(year: Column | str, prefix: str = LABEL_PREFIX) -> Column:
-    """Label as the original serving layer wrote it: year + 1 as a decimal, ``2011.0``."""
+    """Label as the legacy serving layer wrote it: year + 1 as a decimal, ``2011.0``."""
     return F.concat(F.lit(prefix), F.format_string("%.1f", (col(year) + 1).cast("double")))

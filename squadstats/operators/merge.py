@@ -20,7 +20,7 @@ def merge_totals(serving: DataFrame, deltas: DataFrame, *, stream_adds_country:
     ``club`` column); ``deltas`` holds per-message (or pre-summed) increments with
     ``club`` and ``year``.  ``values_money`` and the label come from the batch; keys
     seen only on the stream get the label of their year.  With
-    ``stream_adds_country=False`` streamed country ranks are ignored, as the original
+    ``stream_adds_country=False`` streamed country ranks are ignored, as the legacy
     speed layer wrote them to a counter no reader used.
     """
     club = F.col("club") if "club" in serving.columns else key_club("team_year")

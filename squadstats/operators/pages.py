@@ -23,7 +23,7 @@ PAGES = 300
 STRIDE = 61
 BASE_URL = "https://ratings.example.org/players?r="
 MIN_CELLS = 15
-# The original scraper dated the 09 edition one year late; the reproducing mode keeps it.
+# The legacy scraper dated the 09 edition one year late; the legacy mode keeps it.
 LATE_DATED_EDITIONS = {"GAME 09": 2010}
 
 PLAYER_FIELDS = (
@@ -217,7 +217,7 @@ def extract_players(listing: DataFrame, editions: DataFrame, *, stripped_money:
     the edition whose roster id is the url's ``r`` parameter.
 
     Also keeps ``page_offset`` for numbering.  ``stripped_money`` reads value and
-    wage without scaling, as the original landing did.
+    wage without scaling, as the legacy landing did.
     """
     rows = player_rows(listing).select(
         "page_id", "row_pos", "roster_id", "page_offset", "id", "name", "nationality",

@@ -30,7 +30,7 @@ def best_rank(rankings: DataFrame) -> DataFrame:
 
 
 def best_rank_fanned_out(rankings: DataFrame) -> DataFrame:
-    """Best rank as the original batch view joined it back: one row per confederation
+    """Best rank as the legacy batch view joined it back: one row per confederation
     the country held that year, each with the year's lowest rank.
     """
     per_year = (

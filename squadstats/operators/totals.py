@@ -27,7 +27,7 @@ def team_totals(enriched: DataFrame, *, decimal_label: bool = False) -> DataFram
     ``num_players`` counts rows, repeats included.  Sums skip nulls (all null gives
     null).  The value sum is exact (decimal) and rounded once, halves to even.
     Regions count exact confederation codes.  ``decimal_label`` writes the edition
-    label as the original serving layer did (``GAME 2011.0``).
+    label as the legacy serving layer did (``GAME 2011.0``).
     """
     aggregates = [
         F.count(F.lit(1)).alias("num_players"),

@@ -1,6 +1,6 @@
 """Batch layer: landed players and ranking releases to published serving tables.
 
-One Spark application replaces the original chain of separate load, SQL and publish
+One Spark application runs what used to be a chain of separate load, SQL and publish
 scripts.  Each stage writes its table (replacing earlier contents) and the next
 stage reads the written table, so the lineage is cut at every hand-off and a lost
 executor only recomputes the current stage.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-rows SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<job>.sql`` file beside this module reads the input tables registered as
 views under their own names and computes the job's rows independently of Spark.
@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to its reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Job name to its expected-rows SQL text."""
     return {p.stem: p.read_text() for p in sorted(SQL_FOLDER.glob("*.sql"))}

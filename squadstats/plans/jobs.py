@@ -432,9 +432,9 @@ def page_scrape_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_scrape_extract_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Scraping job reproducing the original CSV (unscaled money, late 09 edition)."""
-    path = f"{_layout(spark, folder, 'scrape').root}/players_csv_original"
-    scraped = S.scrape_pages(_listing(spark, folder), _editions(spark, folder), reproduce_original=True)
+    """Scraping job in the legacy landing format (unscaled money, late 09 edition)."""
+    path = f"{_layout(spark, folder, 'scrape').root}/players_csv_legacy"
+    scraped = S.scrape_pages(_listing(spark, folder), _editions(spark, folder), legacy=True)
     return S.land_players_csv(spark, scraped, path)
 
 
@@ -447,7 +447,7 @@ def pages_to_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages through scraping, landing, cleaning, ranking and totals."""
     layout = _layout(spark, folder, "pages-batch")
     csv_path = f"{layout.root}/players_csv"
-    scraped = S.scrape_pages(_listing(spark, folder), _editions(spark, folder), reproduce_original=True)
+    scraped = S.scrape_pages(_listing(spark, folder), _editions(spark, folder), legacy=True)
     S.land_players_csv(spark, scraped, csv_path)
     landed = S.read_landed_players_csv(spark, csv_path)
     view = B.build_batch_view(spark, landed, landed_rankings(spark, folder), layout)

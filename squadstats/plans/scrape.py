@@ -29,15 +29,15 @@ EXTRACTED_SCHEMA = T.StructType(
 )
 
 
-def scrape_pages(listing: DataFrame, editions: DataFrame, *, reproduce_original: bool = False) -> DataFrame:
+def scrape_pages(listing: DataFrame, editions: DataFrame, *, legacy: bool = False) -> DataFrame:
     """Numbered, deduplicated player rows of the usable pages.
 
-    ``reproduce_original`` strips money suffixes without scaling and dates the 09
-    edition one year late, as the original scraper did.
+    ``legacy`` strips money suffixes without scaling and dates the 09
+    edition one year late, as the legacy scraper did.
     """
-    if reproduce_original:
+    if legacy:
         editions = pages.dated_editions(editions, pages.LATE_DATED_EDITIONS)
-    rows = pages.extract_players(listing, editions, stripped_money=reproduce_original)
+    rows = pages.extract_players(listing, editions, stripped_money=legacy)
     return pages.number_players(rows)
 
 

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL as multisets of rows."""
+"""Comparing Spark results with DuckDB expected-rows SQL as multisets of rows."""
 
 from __future__ import annotations
 
@@ -45,14 +45,14 @@ def duckdb_rows(folder: str, sql: str):
     return columns, result.fetchall()
 
 
-def difference(spark_rows, reference_rows, limit: int = 5) -> str | None:
+def difference(spark_rows, expected_rows, limit: int = 5) -> str | None:
     """None when equal as multisets, else a short description of the difference."""
-    a, b = normalized_rows(spark_rows), normalized_rows(reference_rows)
+    a, b = normalized_rows(spark_rows), normalized_rows(expected_rows)
     if a == b:
         return None
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return (
-        f"spark {sum(a.values())} rows, reference {sum(b.values())} rows\n"
-        f"only in spark: {only_a}\nonly in reference: {only_b}"
+        f"spark {sum(a.values())} rows, expected {sum(b.values())} rows\n"
+        f"only in spark: {only_a}\nonly in expected: {only_b}"
     )

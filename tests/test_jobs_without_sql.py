@@ -9,7 +9,7 @@ from compare import difference
 
 from squadstats.operators import events
 from squadstats.plans import jobs
-from squadstats.plans.oracle import reference_sql
+from squadstats.plans.expected import expected_sql
 
 FLAGS = ("european", "african", "namerican", "samerican", "asian", "oceania")
 MEASURES = ("potential", "overall", "pace", "defending", "shooting", "passing", "dribbling", "physical", "wages", "country")
@@ -56,7 +56,7 @@ def test_pages_to_totals_equals_batch_sql_over_the_landed_csv(spark, small):
         f"all_varchar=true, names=[{names}], quote='\"', escape='\"')"
     )
     con.execute(f"CREATE VIEW ranking_releases AS SELECT * FROM read_parquet('{small}/ranking_releases.parquet')")
-    expected = con.execute(reference_sql()["batch_view_build"]).fetchall()
+    expected = con.execute(expected_sql()["batch_view_build"]).fetchall()
     assert len(got) > 0
     assert difference(got, expected) is None
     assert Counter(r[0] for r in got).most_common(1)[0][1] == 1
