@@ -22,7 +22,7 @@ from ..sources.csv_files import read_csv, write_csv
 from ..sources.outputs import fresh_folder, job_folder, write_and_read, write_table
 from ..sources.tables import landed_players, landed_rankings, read_table, table_path
 from ..streaming import topic
-from ..streaming.speed_layer import SpeedLayer
+from ..streaming.speed_layer import SpeedLayer, StateRegistry
 from . import batch as B
 from . import scrape as S
 from . import serving as V
@@ -64,10 +64,22 @@ def _messages_glob(folder: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
+def _states(spark: SparkSession, folder: str) -> StateRegistry:
+    return StateRegistry(spark, job_folder(spark, f"speed-states-{_tag(folder)}"))
+
+
 def _speed_layer(spark: SparkSession, folder: str) -> SpeedLayer:
-    """The speed layer over the stored topic; its state persists across calls, so a
-    later call resumes from the checkpoint instead of counting messages again."""
-    layer = SpeedLayer(spark, job_folder(spark, f"speed-{_tag(folder)}"))
+    """The speed layer serving reads for the stored topic, brought up to date.
+
+    Its state persists across calls, so a later call resumes from the checkpoint
+    instead of counting messages again; a replay switches serving to a new state.
+    """
+    states = _states(spark, folder)
+    state_dir = states.current()
+    if state_dir is None:
+        state_dir = job_folder(spark, f"speed-{_tag(folder)}")
+        states.switch(state_dir)
+    layer = SpeedLayer(spark, state_dir)
     layer.run_available(layer.folder_source(_messages_glob(folder)))
     return layer
 
@@ -354,9 +366,11 @@ def batch_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_replay_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the whole topic into new state and serve the merged totals."""
+    """Replay the whole topic into new state, switch serving to it (replacing the
+    previous increments) and serve the merged totals."""
     layer = SpeedLayer(spark, f"{fresh_folder(spark, 'replay')}/state")
     layer.run_available(layer.folder_source(_messages_glob(folder)))
+    _states(spark, folder).switch(layer.state_dir)
     return V.merged_totals(_serving(spark, folder), layer)
 
 

@@ -22,6 +22,7 @@ message for any year counts whenever it arrives.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -177,3 +178,33 @@ class SpeedLayer:
     def totals(self, after_offset: int | None = None) -> DataFrame:
         """Running totals per (club, year) of the committed increments."""
         return E.stream_totals(self.increments(after_offset))
+
+
+class StateRegistry:
+    """Which speed-layer state folder serving reads, switched without deleting anything.
+
+    Each switch appends a new version entry (a small JSON folder that appears whole
+    when its write commits); readers take the entry with the highest version.  A
+    replay builds a new state folder and then switches to it, which replaces the
+    increments serving merges.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def current(self) -> str | None:
+        """The state folder serving reads, or None before the first switch."""
+        try:
+            entries = self.spark.read.schema("version long, state_dir string").json(self.root)
+        except AnalysisException:
+            return None
+        latest = entries.orderBy(F.desc("version")).select("state_dir").first()
+        return None if latest is None else latest["state_dir"]
+
+    def switch(self, state_dir: str) -> None:
+        """Make ``state_dir`` the state serving reads from now on."""
+        version = time.time_ns()
+        self.spark.createDataFrame([(version, state_dir)], "version long, state_dir string").coalesce(1).write.mode(
+            "errorifexists"
+        ).json(f"{self.root}/v={version}")

@@ -103,3 +103,25 @@ def test_status_lines(spark):
     lines = events.status_lines(events.decode_messages(msgs)).orderBy("msg_offset").collect()
     assert len(lines) == 10
     assert lines[0]["line"] == "Updated speed layer for flight from Go!Ahead!2012"
+
+
+def test_state_registry_switches_without_deleting(spark, tmp_path):
+    from squadstats.streaming.speed_layer import StateRegistry
+
+    registry = StateRegistry(spark, str(tmp_path / "states"))
+    assert registry.current() is None
+    registry.switch("/state/one")
+    registry.switch("/state/two")
+    assert registry.current() == "/state/two"
+    assert len(list((tmp_path / "states").iterdir())) == 2
+
+
+def test_replay_switches_serving_to_the_new_state(spark, small):
+    from squadstats.plans import jobs
+
+    before = sorted(tuple(r) for r in jobs.merged_team_totals(spark, small).collect())
+    first_state = jobs._states(spark, small).current()
+    replayed = sorted(tuple(r) for r in jobs.stream_replay_rebuild(spark, small).collect())
+    assert jobs._states(spark, small).current() != first_state
+    after = sorted(tuple(r) for r in jobs.merged_team_totals(spark, small).collect())
+    assert before == replayed == after
