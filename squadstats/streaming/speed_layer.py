@@ -119,7 +119,8 @@ class SpeedLayer:
                 lines = E.status_lines(decoded).orderBy("msg_offset").limit(status_lines)
                 for row in lines.collect():
                     print(row["line"], flush=True)
-            marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+            highest = decoded.agg(F.max("msg_offset")).first()[0]
+            marker = self.spark.createDataFrame([(batch_id, highest)], "batch_id long, max_offset long")
             marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/batch={batch_id}")
         finally:
             decoded.unpersist()
@@ -147,14 +148,18 @@ class SpeedLayer:
         query.awaitTermination()
 
     # ---------------------------------------------------------------- readers
-    def _committed_batches(self) -> DataFrame | None:
+    def _committed_batches(self, after_offset: int | None = None) -> DataFrame | None:
+        """Committed batch ids; with ``after_offset``, only batches holding a later message."""
         try:
-            return self.spark.read.json(self.commits_path).select(F.col("batch").cast("long").alias("batch"))
+            commits = self.spark.read.schema("batch_id long, max_offset long, batch long").json(self.commits_path)
         except AnalysisException:
             return None
+        if after_offset is not None:
+            commits = commits.filter(F.col("max_offset") > F.lit(after_offset))
+        return commits.select("batch")
 
-    def _read_committed(self, path: str, schema: T.StructType) -> DataFrame:
-        commits = self._committed_batches()
+    def _read_committed(self, path: str, schema: T.StructType, after_offset: int | None = None) -> DataFrame:
+        commits = self._committed_batches(after_offset)
         if commits is None:
             return self.spark.createDataFrame([], schema)
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
@@ -165,8 +170,12 @@ class SpeedLayer:
         return data.join(commits, "batch", "left_semi").select(*schema.fieldNames())
 
     def increments(self, after_offset: int | None = None) -> DataFrame:
-        """Committed per-message increments, optionally only after a message offset."""
-        deltas = self._read_committed(self.increments_path, _DELTA_SCHEMA)
+        """Committed per-message increments, optionally only after a message offset.
+
+        Batches whose highest offset is not after it are pruned by their commit
+        marker, so their folders are not read at all.
+        """
+        deltas = self._read_committed(self.increments_path, _DELTA_SCHEMA, after_offset)
         if after_offset is not None:
             deltas = deltas.filter(F.col("msg_offset") > F.lit(after_offset))
         return deltas
