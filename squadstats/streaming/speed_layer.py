@@ -23,7 +23,6 @@ message for any year counts whenever it arrives.
 from __future__ import annotations
 
 import time
-from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +68,8 @@ class SpeedLayer:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(topic_path)
         if from_latest:
-            started = self._start_time()
-            stream = stream.filter(F.col("_metadata.file_modification_time") > F.lit(started).cast("timestamp"))
+            started = self._start_micros()
+            stream = stream.filter(F.unix_micros(F.col("_metadata.file_modification_time")) > F.lit(started))
         return stream.select(*MESSAGE_SCHEMA.fieldNames())
 
     def kafka_source(self, bootstrap_servers: str, topic: str, *, from_latest: bool = False) -> DataFrame:
@@ -88,12 +87,13 @@ class SpeedLayer:
             F.col("value").cast("string").alias("value"),
         )
 
-    def _start_time(self) -> str:
+    def _start_micros(self) -> int:
+        """When the layer first started, in microseconds since the epoch (time-zone free)."""
         try:
-            return self.spark.read.json(self.start_path).first()["started_at"]
+            return self.spark.read.schema("started_micros long").json(self.start_path).first()["started_micros"]
         except AnalysisException:
-            started = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-            self.spark.createDataFrame([(started,)], "started_at string").coalesce(1).write.mode(
+            started = time.time_ns() // 1000
+            self.spark.createDataFrame([(started,)], "started_micros long").coalesce(1).write.mode(
                 "overwrite"
             ).json(self.start_path)
             return started
