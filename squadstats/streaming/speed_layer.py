@@ -55,6 +55,8 @@ class SpeedLayer:
         self.rejects_path = f"{self.state_dir}/rejects"
         self.commits_path = f"{self.state_dir}/commits"
         self.start_path = f"{self.state_dir}/start"
+        self.compacted_path = f"{self.state_dir}/compacted"
+        self.compactions_path = f"{self.state_dir}/compactions"
 
     # ----------------------------------------------------------------- sources
     def folder_source(self, topic_path: str, *, from_latest: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -148,18 +150,25 @@ class SpeedLayer:
         query.awaitTermination()
 
     # ---------------------------------------------------------------- readers
-    def _committed_batches(self, after_offset: int | None = None) -> DataFrame | None:
-        """Committed batch ids; with ``after_offset``, only batches holding a later message."""
+    def _committed_batches(self, after_offset: int | None = None, after_batch: int | None = None,
+                           up_to_batch: int | None = None) -> DataFrame | None:
+        """Committed batch ids; with ``after_offset``, only batches holding a later
+        message; ``after_batch`` and ``up_to_batch`` bound the batch ids."""
         try:
             commits = self.spark.read.schema("batch_id long, max_offset long, batch long").json(self.commits_path)
         except AnalysisException:
             return None
         if after_offset is not None:
             commits = commits.filter(F.col("max_offset") > F.lit(after_offset))
+        if after_batch is not None:
+            commits = commits.filter(F.col("batch") > F.lit(after_batch))
+        if up_to_batch is not None:
+            commits = commits.filter(F.col("batch") <= F.lit(up_to_batch))
         return commits.select("batch")
 
-    def _read_committed(self, path: str, schema: T.StructType, after_offset: int | None = None) -> DataFrame:
-        commits = self._committed_batches(after_offset)
+    def _read_committed(self, path: str, schema: T.StructType, after_offset: int | None = None,
+                        after_batch: int | None = None, up_to_batch: int | None = None) -> DataFrame:
+        commits = self._committed_batches(after_offset, after_batch, up_to_batch)
         if commits is None:
             return self.spark.createDataFrame([], schema)
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
@@ -169,17 +178,62 @@ class SpeedLayer:
             return self.spark.createDataFrame([], schema)
         return data.join(commits, "batch", "left_semi").select(*schema.fieldNames())
 
+    def _last_compaction(self):
+        """(generation, last batch folded in) of the latest completed compaction, or None."""
+        try:
+            record = self.spark.read.schema("generation long, through_batch long").json(self.compactions_path)
+        except AnalysisException:
+            return None
+        row = record.orderBy(F.desc("generation")).first()
+        return None if row is None else (row["generation"], row["through_batch"])
+
     def increments(self, after_offset: int | None = None) -> DataFrame:
         """Committed per-message increments, optionally only after a message offset.
 
-        Batches whose highest offset is not after it are pruned by their commit
-        marker, so their folders are not read at all.
+        Reads the latest compacted generation plus the batches committed after it.
+        Batches whose highest offset is not after ``after_offset`` are pruned by
+        their commit marker, so their folders are not read at all.
         """
-        deltas = self._read_committed(self.increments_path, _DELTA_SCHEMA, after_offset)
+        compaction = self._last_compaction()
+        through = compaction[1] if compaction else None
+        deltas = self._read_committed(self.increments_path, _DELTA_SCHEMA, after_offset, through)
+        if compaction:
+            folded = self.spark.read.schema(_DELTA_SCHEMA).parquet(f"{self.compacted_path}/generation={compaction[0]}")
+            deltas = folded.unionByName(deltas)
         if after_offset is not None:
             deltas = deltas.filter(F.col("msg_offset") > F.lit(after_offset))
         return deltas
 
+    def compact(self, target_files: int | None = None) -> int | None:
+        """Fold every committed batch into a new compacted generation of larger files.
+
+        A micro-batch every few seconds leaves many small folders; readers of a
+        compacted state read the generation plus only the batches committed after it.
+        The generation is written first and recorded afterwards, so a failed
+        compaction leaves readers on the previous state.  Returns the last batch
+        folded in, or None when nothing was committed.
+        """
+        previous = self._last_compaction()
+        commits = self._committed_batches()
+        if commits is None:
+            return previous[1] if previous else None
+        through = commits.agg(F.max("batch")).first()[0]
+        if through is None or (previous and through <= previous[1]):
+            return previous[1] if previous else None
+        new_batches = self._read_committed(
+            self.increments_path, _DELTA_SCHEMA, after_batch=previous[1] if previous else None, up_to_batch=through
+        )
+        if previous:
+            folded = self.spark.read.schema(_DELTA_SCHEMA).parquet(f"{self.compacted_path}/generation={previous[0]}")
+            new_batches = folded.unionByName(new_batches)
+        generation = time.time_ns()
+        out = new_batches.repartition(target_files) if target_files else new_batches
+        out.write.mode("errorifexists").parquet(f"{self.compacted_path}/generation={generation}")
+        self.spark.createDataFrame([(generation, through)], "generation long, through_batch long").coalesce(1).write.mode(
+            "errorifexists"
+        ).json(f"{self.compactions_path}/v={generation}")
+        return through
+
     def rejects(self) -> DataFrame:
         """Committed rejected messages with their reason."""
         return self._read_committed(self.rejects_path, _REJECT_SCHEMA)
