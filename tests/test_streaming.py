@@ -143,3 +143,18 @@ def test_compaction_keeps_totals_and_later_batches(spark, tmp_path):
     # A compaction that never recorded itself is invisible to readers.
     layer.increments().write.parquet(f"{layer.compacted_path}/generation=1")
     assert sorted(tuple(r) for r in layer.totals().collect()) == _expected(spark, BATCHES)
+
+
+def test_running_query_applies_files_as_they_land(spark, tmp_path):
+    topic_path = str(tmp_path / "topic")
+    _publish(spark, topic_path, BATCHES[0])
+    layer = SpeedLayer(spark, str(tmp_path / "state"))
+    query = layer.start(layer.folder_source(topic_path), trigger="1 second", status_lines=0)
+    try:
+        query.processAllAvailable()
+        for batch in BATCHES[1:]:
+            _publish(spark, topic_path, batch)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(tuple(r) for r in layer.totals().collect()) == _expected(spark, BATCHES)
