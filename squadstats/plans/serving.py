@@ -39,8 +39,10 @@ def merged_totals(
     after_offset: int | None = None,
     stream_adds_country: bool = True,
 ) -> DataFrame:
-    """Serving rows plus the committed increments after ``after_offset``."""
-    return merge.merge_totals(serving, layer.increments(after_offset), stream_adds_country=stream_adds_country)
+    """Serving rows plus the speed layer's committed increments (only those after
+    ``after_offset`` when a refresh point is given)."""
+    stream = layer.key_totals() if after_offset is None else layer.increments(after_offset)
+    return merge.merge_totals(serving, stream, stream_adds_country=stream_adds_country)
 
 
 def merged_report(merged: DataFrame) -> DataFrame:

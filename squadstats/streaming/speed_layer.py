@@ -5,8 +5,9 @@ The stream reads the topic (Kafka, or a folder of message files) and, in
 folder::
 
     increments/batch=N   per-message counter increments (valid messages)
+    key_totals/batch=N   the same increments summed per (club, year)
     rejects/batch=N      invalid messages with their reason
-    commits/batch=N      a marker written last, once both are complete
+    commits/batch=N      a marker written last, once all three are complete
 
 Readers only see batches with a marker, so half-written increments are hidden.  A
 batch that Spark runs again after a failure overwrites its own folders, or is skipped
@@ -15,8 +16,9 @@ checkpoint (also under the state folder) makes a stop and restart resume where i
 stopped.  Batch ids restart with a new checkpoint, so one state folder belongs to one
 checkpoint; a replay uses a new state folder.
 
-Increments keep ``msg_offset``, so a reader can merge only messages after a batch
-refresh point.  There is no event-time window or watermark: ``year`` is a key, and a
+Serving reads the per-key sums; the per-message increments keep ``msg_offset`` so a
+reader can merge exactly the messages after a batch refresh point, reading only the
+batches that hold such messages.  There is no event-time window or watermark: ``year`` is a key, and a
 message for any year counts whenever it arrives.
 """
 
@@ -39,6 +41,7 @@ _DELTA_SCHEMA = T.StructType(
     [T.StructField("msg_offset", T.LongType()), T.StructField("club", T.StringType()), T.StructField("year", T.IntegerType())]
     + [T.StructField(c, T.LongType()) for c in E.DELTA_COLUMNS[3:]]
 )
+_KEY_TOTALS_SCHEMA = T.StructType([f for f in _DELTA_SCHEMA.fields if f.name != "msg_offset"])
 _REJECT_SCHEMA = T.StructType(
     [T.StructField("msg_offset", T.LongType()), T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())]
 )
@@ -52,6 +55,7 @@ class SpeedLayer:
         self.state_dir = state_dir.rstrip("/")
         self.checkpoint = f"{self.state_dir}/checkpoint"
         self.increments_path = f"{self.state_dir}/increments"
+        self.key_totals_path = f"{self.state_dir}/key_totals"
         self.rejects_path = f"{self.state_dir}/rejects"
         self.commits_path = f"{self.state_dir}/commits"
         self.start_path = f"{self.state_dir}/start"
@@ -113,8 +117,10 @@ class SpeedLayer:
             return
         decoded = E.decode_messages(batch).persist()
         try:
-            E.event_deltas(E.valid_events(decoded)).write.mode("overwrite").parquet(
-                f"{self.increments_path}/batch={batch_id}"
+            deltas = E.event_deltas(E.valid_events(decoded))
+            deltas.write.mode("overwrite").parquet(f"{self.increments_path}/batch={batch_id}")
+            E.stream_totals(deltas).select(*_KEY_TOTALS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+                f"{self.key_totals_path}/batch={batch_id}"
             )
             E.rejected_messages(decoded).write.mode("overwrite").parquet(f"{self.rejects_path}/batch={batch_id}")
             if status_lines > 0:
@@ -190,26 +196,35 @@ class SpeedLayer:
     def increments(self, after_offset: int | None = None) -> DataFrame:
         """Committed per-message increments, optionally only after a message offset.
 
-        Reads the latest compacted generation plus the batches committed after it.
         Batches whose highest offset is not after ``after_offset`` are pruned by
         their commit marker, so their folders are not read at all.
         """
-        compaction = self._last_compaction()
-        through = compaction[1] if compaction else None
-        deltas = self._read_committed(self.increments_path, _DELTA_SCHEMA, after_offset, through)
-        if compaction:
-            folded = self.spark.read.schema(_DELTA_SCHEMA).parquet(f"{self.compacted_path}/generation={compaction[0]}")
-            deltas = folded.unionByName(deltas)
+        deltas = self._read_committed(self.increments_path, _DELTA_SCHEMA, after_offset)
         if after_offset is not None:
             deltas = deltas.filter(F.col("msg_offset") > F.lit(after_offset))
         return deltas
 
-    def compact(self, target_files: int | None = None) -> int | None:
-        """Fold every committed batch into a new compacted generation of larger files.
+    def key_totals(self) -> DataFrame:
+        """Per-key sums of every committed message, pre-aggregated per micro-batch.
+
+        Rows are partial sums (the latest compacted running totals, then one row per
+        key and later batch); adding them per key gives the running totals.  Reading
+        them costs keys times recent batches, not one row per message.
+        """
+        compaction = self._last_compaction()
+        through = compaction[1] if compaction else None
+        parts = self._read_committed(self.key_totals_path, _KEY_TOTALS_SCHEMA, after_batch=through)
+        if compaction:
+            folded = self.spark.read.schema(_KEY_TOTALS_SCHEMA).parquet(f"{self.compacted_path}/generation={compaction[0]}")
+            parts = folded.unionByName(parts)
+        return parts
+
+    def compact(self) -> int | None:
+        """Fold every committed batch into running totals per key, a new generation.
 
         A micro-batch every few seconds leaves many small folders; readers of a
-        compacted state read the generation plus only the batches committed after it.
-        The generation is written first and recorded afterwards, so a failed
+        compacted state read one row per key plus only the batches committed after
+        it.  The generation is written first and recorded afterwards, so a failed
         compaction leaves readers on the previous state.  Returns the last batch
         folded in, or None when nothing was committed.
         """
@@ -220,15 +235,15 @@ class SpeedLayer:
         through = commits.agg(F.max("batch")).first()[0]
         if through is None or (previous and through <= previous[1]):
             return previous[1] if previous else None
-        new_batches = self._read_committed(
-            self.increments_path, _DELTA_SCHEMA, after_batch=previous[1] if previous else None, up_to_batch=through
+        parts = self._read_committed(
+            self.key_totals_path, _KEY_TOTALS_SCHEMA, after_batch=previous[1] if previous else None, up_to_batch=through
         )
         if previous:
-            folded = self.spark.read.schema(_DELTA_SCHEMA).parquet(f"{self.compacted_path}/generation={previous[0]}")
-            new_batches = folded.unionByName(new_batches)
+            folded = self.spark.read.schema(_KEY_TOTALS_SCHEMA).parquet(f"{self.compacted_path}/generation={previous[0]}")
+            parts = folded.unionByName(parts)
         generation = time.time_ns()
-        out = new_batches.repartition(target_files) if target_files else new_batches
-        out.write.mode("errorifexists").parquet(f"{self.compacted_path}/generation={generation}")
+        running = E.stream_totals(parts).select(*_KEY_TOTALS_SCHEMA.fieldNames())
+        running.write.mode("errorifexists").parquet(f"{self.compacted_path}/generation={generation}")
         self.spark.createDataFrame([(generation, through)], "generation long, through_batch long").coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{self.compactions_path}/v={generation}")
@@ -239,7 +254,10 @@ class SpeedLayer:
         return self._read_committed(self.rejects_path, _REJECT_SCHEMA)
 
     def totals(self, after_offset: int | None = None) -> DataFrame:
-        """Running totals per (club, year) of the committed increments."""
+        """Running totals per (club, year): from the per-key sums, or, after a refresh
+        offset, from the per-message increments later than it."""
+        if after_offset is None:
+            return E.stream_totals(self.key_totals())
         return E.stream_totals(self.increments(after_offset))
 
 

@@ -131,7 +131,7 @@ def test_compaction_keeps_totals_and_later_batches(spark, tmp_path):
     layer = SpeedLayer(spark, str(tmp_path / "state"))
     for batch_id, batch in enumerate(BATCHES[:2]):
         layer._apply_batch(spark.createDataFrame(batch, MESSAGE_SCHEMA), batch_id, 0)
-    assert layer.compact(target_files=1) == 1
+    assert layer.compact() == 1
     assert sorted(tuple(r) for r in layer.totals().collect()) == _expected(spark, BATCHES[:2])
     layer._apply_batch(spark.createDataFrame(BATCHES[2], MESSAGE_SCHEMA), 2, 0)
     assert sorted(tuple(r) for r in layer.totals().collect()) == _expected(spark, BATCHES)
@@ -141,7 +141,7 @@ def test_compaction_keeps_totals_and_later_batches(spark, tmp_path):
     after = sorted(tuple(r) for r in layer.totals(after_offset=45).collect())
     assert after == _expected(spark, [[m for b in BATCHES for m in b if m[0] > 45]])
     # A compaction that never recorded itself is invisible to readers.
-    layer.increments().write.parquet(f"{layer.compacted_path}/generation=1")
+    layer.key_totals().write.parquet(f"{layer.compacted_path}/generation=1")
     assert sorted(tuple(r) for r in layer.totals().collect()) == _expected(spark, BATCHES)
 
 
