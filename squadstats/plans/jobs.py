@@ -92,13 +92,14 @@ def _messages(spark, folder):
     return read_table(spark, folder, "player_messages")
 
 
-def featured_club(spark: SparkSession, folder: str) -> str:
-    """The club with the most clean player rows (ties: first in code-point order)."""
+def featured_club(spark: SparkSession, folder: str) -> str | None:
+    """The club with the most clean player rows (ties: first in code-point order),
+    or None when there is no clean player; lookups for None return no rows."""
     row = (
         _clean_players(spark, folder).groupBy("club").count()
         .orderBy(F.desc("count"), F.asc("club")).first()
     )
-    return row["club"]
+    return None if row is None else row["club"]
 
 
 # ------------------------------------------------------------- ingestion
