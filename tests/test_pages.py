@@ -82,7 +82,19 @@ def _money(text, scale):
     return int((amount * factor * 1000).quantize(Decimal("1"), rounding=ROUND_HALF_UP))
 
 
-def brute_force_players(folder):
+def _stripped(text, deleted, kind):
+    t = JAVA_SPACE.sub("", text)
+    for ch in deleted:
+        t = t.replace(ch, "")
+    t = t.strip(" ")
+    if kind == "value" and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+        return Decimal(t).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+    if kind == "wage" and re.fullmatch(r"[+-]?[0-9]+", t):
+        return int(t)
+    return None
+
+
+def brute_force_players(folder, legacy=False):
     listing = pq.read_table(f"{folder}/listing_pages.parquet").to_pylist()
     editions = {e["roster_id"]: e for e in pq.read_table(f"{folder}/editions.parquet").to_pylist()}
     best = {}
@@ -107,10 +119,11 @@ def brute_force_players(folder):
                 "page_id": p["page_id"], "row_pos": pos, "page_offset": offset,
                 "id": img0.get("id"), "name": a1.get("data-tooltip"), "nationality": img1.get("title"),
                 "age": _int(cells[2]["text"]), "overall": _int(cells[3]["text"]), "potential": _int(cells[4]["text"]),
-                "club": cells[5]["link_text"], "value": _money(cells[6]["text"], "value"),
-                "wage": _money(cells[7]["text"], "wage"),
+                "club": cells[5]["link_text"],
+                "value": _stripped(cells[6]["text"], "€MK", "value") if legacy else _money(cells[6]["text"], "value"),
+                "wage": _stripped(cells[7]["text"], "€K", "wage") if legacy else _money(cells[7]["text"], "wage"),
                 **{f: _int(cells[i]["text"]) for i, f in zip(range(9, 15), ("pac", "sho", "pas", "dri", "def", "phy"))},
-                "game_version": ed["label"], "year": ed["year"],
+                "game_version": ed["label"], "year": 2010 if legacy and ed["label"] == "GAME 09" else ed["year"],
             })
     return out
 
@@ -132,24 +145,37 @@ def test_extracted_players_match_brute_force(spark, folders):
         assert got == expected, folder
 
 
+def _numbered(rows):
+    rows = sorted(rows, key=lambda r: (r["game_version"], r["page_offset"], r["row_pos"]))
+    seen, expected = set(), []
+    for r in rows:
+        key = tuple(r[f] for f in pages.PLAYER_FIELDS)
+        if key not in seen:
+            seen.add(key)
+            expected.append((len(expected), *key))
+    return expected
+
+
 def test_numbering_matches_brute_force(spark, folders):
     from squadstats.plans import jobs
 
     for folder in folders:
-        rows = brute_force_players(folder)
-        rows.sort(key=lambda r: (r["game_version"], r["page_offset"], r["row_pos"]))
-        seen, expected = set(), []
-        for r in rows:
-            key = tuple(r[f] for f in pages.PLAYER_FIELDS)
-            if key not in seen:
-                seen.add(key)
-                expected.append((len(expected), *key))
+        expected = _numbered(brute_force_players(folder))
         got = sorted(tuple(r) for r in jobs.page_scrape_extract(spark, folder).collect())
         assert got == expected, folder
         dedup = Counter(tuple(r) for r in jobs.players_dedup(spark, folder).collect())
         assert dedup == Counter(e[1:] for e in expected)
 
 
+def test_legacy_scrape_matches_brute_force(spark, folders):
+    from squadstats.plans import jobs
+
+    for folder in folders:
+        expected = _numbered(brute_force_players(folder, legacy=True))
+        got = sorted(tuple(r) for r in jobs.page_scrape_extract_compat(spark, folder).collect())
+        assert got == expected, folder
+
+
 # An invented listing page in the site's layout: entities, padded numbers, a free agent
 # row, an advertisement row and a second table that must be ignored.
 PAGE = """<html><body><table><thead><tr><th>x</th></tr></thead><tbody class="list">
