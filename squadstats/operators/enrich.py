@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from .joins import bounded_broadcast
+from .partitioning import bounded_broadcast
 
 ENRICHED_COLUMNS = (
     "country_year", "name", "age", "nationality", "club", "value", "wage", "overall",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import team_year
 from ..functions.numbers import STRICT_INTEGER_TEXT
 from ..measures import EVENT_FLAGS, EVENT_MEASURES, RATINGS, REGIONS
-from .joins import spread_for_cpu_work
+from .partitioning import spread_for_cpu_work
 
 # A serving key in a message: at least one character, the last '!', four digits.
 MESSAGE_KEY = r"(?s)\A(.+)!([0-9]{4})\z"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal, parse_integer
-from .joins import spread_for_cpu_work
+from .partitioning import spread_for_cpu_work
 
 # Club values that mark a missing club on the ratings site: empty text and three
 # placeholder ids.  A null club is dropped as well.

@@ -17,7 +17,7 @@ from ..functions import html as H
 from ..functions import money
 from ..functions.numbers import parse_integer
 from ..sources.outputs import checkpoint
-from .joins import bounded_broadcast, spread_for_cpu_work
+from .partitioning import bounded_broadcast, spread_for_cpu_work
 
 PAGES = 300
 STRIDE = 61

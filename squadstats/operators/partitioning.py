@@ -1,4 +1,5 @@
-"""Joins against small sides whose size is checked, and spreading CPU-heavy work."""
+"""Where rows go: small sides broadcast after a size check, single-file inputs spread
+over the cores before CPU-heavy parsing."""
 
 from __future__ import annotations
 
