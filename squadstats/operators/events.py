@@ -48,11 +48,12 @@ def _field(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each message and give the first reason it cannot be applied.
 
     Output: ``msg_offset``, ``value``, ``reason`` (null for valid messages, else
-    ``json``, ``key`` or ``number``), ``team_year_text`` and the typed fields.
+    ``json``, ``key`` or ``number``), ``team_year_text``, the typed fields, and the
+    input columns named in ``keep`` unchanged.
 
     The text is parsed once per message: ``inline`` over a one-element array turns
     the parsed document into a plain column, so the optimizer cannot copy the parse
@@ -60,12 +61,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     fields = ("team_year", *EVENT_FLAGS, *EVENT_MEASURES)
     parsed = spread_for_cpu_work(messages).select(
-        "msg_offset", "value",
+        "msg_offset", "value", *keep,
         F.inline(F.array(F.struct(F.try_parse_json(F.col("value")).alias("doc")))),
     )
     # Each top-level field as its own small variant, plus the document's type.
     parts = parsed.select(
-        "msg_offset", "value",
+        "msg_offset", "value", *keep,
         F.schema_of_variant(F.col("doc")).alias("doc_type"),
         *[_field(F.col("doc"), f).alias(f"v_{f}") for f in fields],
     )
@@ -79,7 +80,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         return F.when(raw.rlike(STRICT_INTEGER_TEXT), raw.try_cast("bigint"))
 
     typed = parts.select(
-        "msg_offset", "value",
+        "msg_offset", "value", *keep,
         F.coalesce(one_object, F.lit(False)).alias("is_object"),
         key_text.alias("team_year_text"),
         *[(kinds[f].isNull() | kinds[f].isin("BOOLEAN", "VOID")).alias(f"ok_{f}") for f in EVENT_FLAGS],
@@ -106,6 +107,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.regexp_extract("team_year_text", MESSAGE_KEY, 2).try_cast("int").alias("year"),
         *EVENT_FLAGS,
         *EVENT_MEASURES,
+        *keep,
     )
 
 

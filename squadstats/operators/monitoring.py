@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..measures import RATING_TOTALS
+from . import events
 
 CHANGED_COLUMNS = ("num_players", *RATING_TOTALS, "country_ratings", "wages_money", "values_money")
 
@@ -73,3 +74,16 @@ def edition_coverage(
             *[F.coalesce(F.col(c), zero).alias(c) for c in ("expected_pages", "usable_pages", "extracted_rows", "distinct_rows", "landed_rows")],
         )
     )
+
+
+def rejected_submissions_by_day(submissions: DataFrame) -> DataFrame:
+    """Distinct form submissions whose message would be rejected, per UTC day of
+    submission and first reason, to watch the quality of the new-player form."""
+    encoded = events.encode_submissions(submissions).withColumnRenamed("submission_id", "msg_offset")
+    decoded = events.decode_messages(encoded, keep=("submitted_at",))
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("submitted_at"), F.current_timezone()))
+    return (
+        decoded.filter(F.col("reason").isNotNull())
+        .groupBy(utc_day.alias("day"), "reason")
+        .agg(F.count(F.lit(1)).alias("num_submissions"))
+    )

@@ -496,3 +496,8 @@ def edition_coverage(spark: SparkSession, folder: str) -> DataFrame:
         pages.dedup_players(extracted),
         landed_players(spark, folder),
     )
+
+
+def rejected_submissions_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Form submissions whose message would be rejected, per day and reason."""
+    return monitoring.rejected_submissions_by_day(read_table(spark, folder, "form_submissions"))
