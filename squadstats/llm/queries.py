@@ -28,12 +28,10 @@ def held_out() -> Column:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's sampled pieces, and whether they give back its text."""
+    """A sampled segmentation of each document into pieces."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = segmentation.join_pieces(segmentation.sample_pieces(docs, model), model)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), lossless.alias("lossless"), "pieces")
+    encoded = segmentation.sample_pieces(docs, tokenizer_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

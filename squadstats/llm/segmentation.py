@@ -9,7 +9,7 @@ piece's place alone, so a row gets the same pieces in any partition and on any r
 from __future__ import annotations
 
 import re
-from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,116 +20,130 @@ from pyspark.sql.types import StringType, StructField, StructType
 from .text_columns import add_columns, text_bytes
 from .word_hashes import mix
 
-#: No piece crosses the start of a blank that follows another character, or a line end.
-WORD = re.compile(rb" *[^ \n]+| +|\n")
+#: No piece crosses the start of a blank that follows another character, or a line end.  Longer
+#: words are cut, which bounds the lattices and keeps their probabilities within a double's range.
+WORD = re.compile(rb" {0,16}[^ \n]{1,48}| {1,64}|\n")
 BLANK = "▁"
-#: Lattice nodes that a task remembers before it starts afresh.
-REMEMBERED_NODES = 1_000_000
-TINY, HUGE = 1e-100, 1e100
 
 
 class PieceLattices:
-    """Lattices of words as flat arrays.  Node n has the edges ``first[n]`` to ``first[n + 1]``;
-    an edge has a piece, the node it comes from, and the weight of this and all earlier edges.
+    """Samples segmentations of words.
+
+    The lattices of all words are worked on together.  A node stands behind a byte of a word; the
+    words are ordered by length, so the nodes behind the p-th bytes lie side by side.
     """
 
     def __init__(self, model: bytes, sharpness: float) -> None:
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_proto=model)
-        #: By its bytes, a piece's id and weight: by Zipf's law from its rank, which is its id's order.
-        self.pieces: dict[bytes, tuple[int, float]] = {}
-        self.byte_pieces: dict[int, int] = {}
+        self.pieces: dict[bytes, int] = {}
+        single: dict[bytes, int] = {}
         for piece in range(pieces.get_piece_size()):
             if pieces.is_byte(piece):
-                self.byte_pieces[int(pieces.id_to_piece(piece)[1:-1], 16)] = piece
+                single[bytes([int(pieces.id_to_piece(piece)[1:-1], 16)])] = piece
             elif not (pieces.is_control(piece) or pieces.is_unknown(piece) or pieces.is_unused(piece)):
-                rank = len(self.pieces) + 1
-                self.pieces[pieces.id_to_piece(piece).replace(BLANK, " ").encode()] = piece, rank**-sharpness
-        if len(self.byte_pieces) < 256:
+                self.pieces[pieces.id_to_piece(piece).replace(BLANK, " ").encode()] = piece
+        if len(single) < 256:
             raise ValueError("the model has no pieces for single bytes, so text can't be restored")
-        #: ASCII characters with a piece of their own.
-        self.single = bytes(c for c in range(128) if bytes([c]) in self.pieces)
-        self.ends = {piece[k:] for piece in self.pieces for k in range(len(piece))}
+        # Zipf's law, from a piece's rank among the model's pieces; single bytes come last.
+        self.weights = np.zeros(pieces.get_piece_size() + 1)
+        self.weights[list(self.pieces.values())] = np.arange(1, len(self.pieces) + 1) ** -sharpness
+        self.weights[[p for byte, p in single.items() if byte not in self.pieces]] = (len(self.pieces) + 1) ** -sharpness
+        self.none = pieces.get_piece_size()  # stands for no piece, and weighs nothing
         self.longest = max(map(len, self.pieces))
-        self.byte_weight = len(self.pieces) ** -sharpness
-        self.forget()
-
-    def forget(self) -> None:
-        self.last_node: dict[bytes, int] = {}
-        self.first, self.source, self.piece, self.weight = array("q", [0]), array("q"), array("i"), array("d")
-
-    def add(self, word: bytes) -> int:
-        """The node at the word's end; its start is the node that has no edges."""
-        start = len(self.first) - 1
-        self.first.append(len(self.piece))
-        reached = [1.0]
-        alone = self._bytes_alone(word)
-        for end in range(1, len(word) + 1):
-            total = 0.0
-            begin = end - 1
-            while begin >= 0:
-                part = word[begin:end]
-                if part not in self.ends:
-                    break
-                found = self.pieces.get(part)
-                if found and reached[begin]:
-                    total += reached[begin] * found[1]
-                    self.piece.append(found[0])
-                    self.source.append(start + begin)
-                    self.weight.append(total)
-                begin -= 1
-            if end - 1 in alone and reached[end - 1]:
-                total += reached[end - 1] * self.byte_weight
-                self.piece.append(self.byte_pieces[word[end - 1]])
-                self.source.append(start + end - 1)
-                self.weight.append(total)
-            self.first.append(len(self.piece))
-            reached.append(total)
-            if 0 < total < TINY:  # only ratios between near nodes count
-                for node in range(max(0, end - self.longest), end + 1):
-                    reached[node] *= HUGE
-        self.last_node[word] = start + len(word)
-        return start + len(word)
-
-    def _bytes_alone(self, word: bytes) -> set[int]:
-        """Places of the bytes of characters that have no piece of their own."""
-        places: set[int] = set()
-        if not word.translate(None, self.single):
-            return places
-        at = 0
-        for character in word.decode():
-            size = len(character.encode())
-            if word[at : at + size] not in self.pieces:
-                places.update(range(at, at + size))
-            at += size
-        return places
+        self._build_trie(single | self.pieces)
+
+    def _build_trie(self, pieces: dict[bytes, int]) -> None:
+        """Transitions as sorted keys (256 * state + byte), their next states, and each state's piece."""
+        states, after = {b"": 0}, {}
+        for piece in pieces:
+            for size in range(1, len(piece) + 1):
+                state = states.setdefault(piece[:size], len(states))
+                after[states[piece[: size - 1]] * 256 + piece[size - 1]] = state
+        self.keys = np.array(sorted(after))
+        self.next = np.array([after[k] for k in self.keys.tolist()])
+        self.state_piece = np.full(len(states), self.none, np.int32)
+        for piece, number in pieces.items():
+            self.state_piece[states[piece]] = number
 
     def sample(self, words: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all words in order, and how many each word has."""
-        known = self.last_node
-        nodes = np.array([known[w] if w in known else self.add(w) for w in words], np.int64)
-        if not len(nodes):
-            return np.empty(0, np.int32), nodes
-        first, source = np.frombuffer(self.first, np.int64), np.frombuffer(self.source, np.int64)
-        piece, weight = np.frombuffer(self.piece, np.int32), np.frombuffer(self.weight)
-        active, steps, counts = np.arange(len(words)), [], np.zeros(len(words), np.int64)
-        while len(active):
-            draw = (mix(seeds[active] + np.uint64(len(steps))) >> np.uint64(32)) * 2.0**-32 * weight[first[nodes + 1] - 1]
-            edge = first[nodes]
-            behind = np.flatnonzero(draw >= weight[edge])
-            while len(behind):
-                edge[behind] += 1
-                behind = behind[draw[behind] >= weight[edge[behind]]]
-            steps.append((active, piece[edge]))
-            counts[active] += 1
-            nodes = source[edge]
-            more = first[nodes + 1] > first[nodes]
-            active, nodes = active[more], nodes[more]
+        if not words:
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        kinds: dict[bytes, int] = {}
+        kind = np.array([kinds.setdefault(word, len(kinds)) for word in words])
+        lengths = np.array([len(word) for word in kinds])
+        order = np.argsort(-lengths, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        data = np.frombuffer(b"".join(kinds), np.uint8)
+        # Node (p, r) stands behind the first p bytes of the word with rank r, at level[p] + r.
+        begins, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        alive = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), "right")
+        level = np.cumsum(alive) - alive
+        byte = np.concatenate([np.zeros(alive[0], np.uint8)] + [data[begins[:n] + p] for p, n in enumerate(alive[1:])])
+        found = self._find_pieces(byte, alive, level, lengths)
+        reached = self._forward(found, alive, level)
+        return self._backward(found, reached, level, rank[kind], lengths, seeds)
+
+    def _find_pieces(self, byte: np.ndarray, alive: np.ndarray, level: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """By size and node: the piece of that many bytes that ends at the node."""
+        found = np.full((self.longest + 1, len(byte)), self.none, np.int32)
+        place = np.repeat(np.arange(len(alive)), alive)
+        rank = np.arange(len(byte)) - level[place]
+        open_ = np.flatnonzero(place < lengths[rank])
+        place, rank, state = place[open_], rank[open_], np.zeros(len(open_), np.int64)
+        for size in range(1, self.longest + 1):
+            inside = place + size <= lengths[rank]
+            place, rank, state = place[inside], rank[inside], state[inside]
+            if not len(place):
+                break
+            node = level[place + size] + rank
+            key = state * 256 + byte[node]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[at] == key
+            place, rank, state = place[known], rank[known], self.next[at[known]]
+            found[size, node[known]] = self.state_piece[state]
+        return found
+
+    def _forward(self, found: np.ndarray, alive: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """For each node, the sum over all ways to it of their pieces' weights, multiplied."""
+        reached = np.zeros(found.shape[1])
+        reached[: alive[0]] = 1
+        for place in range(1, len(alive)):
+            own = slice(level[place], level[place] + alive[place])
+            for size in range(1, min(place, self.longest) + 1):
+                before = level[place - size]
+                reached[own] += reached[before : before + alive[place]] * self.weights[found[size, own]]
+        return reached
+
+    def _backward(self, found, reached, level, rank, lengths, seeds) -> tuple[np.ndarray, np.ndarray]:
+        """Draw each word's pieces from its end to its start."""
+        place, word = lengths[rank], np.arange(len(rank))
+        counts, steps = np.zeros(len(rank), np.int64), []
+        while len(word):
+            node = level[place] + rank[word]
+            left = (mix(seeds[word] + np.uint64(len(steps))) >> np.uint64(32)) * 2.0**-32 * reached[node]
+            drawn = np.zeros(len(word), np.int64)
+            open_ = np.arange(len(word))
+            for size in range(1, self.longest + 1):
+                open_ = open_[place[open_] >= size]
+                before = level[place[open_] - size] + rank[word[open_]]
+                left[open_] -= reached[before] * self.weights[found[size, node[open_]]]
+                taken = left[open_] < 0
+                drawn[open_[taken]] = size
+                open_ = open_[~taken]
+                if not len(open_):
+                    break
+            steps.append((word, found[drawn, node]))
+            counts[word] += 1
+            place = place - drawn
+            word, place = word[place > 0], place[place > 0]
         ends = np.cumsum(counts)
         pieces = np.empty(ends[-1], np.int32)
-        for step, (word, drawn) in enumerate(steps, 1):
-            pieces[ends[word] - step] = drawn
+        for step, (word, piece) in enumerate(steps, 1):
+            pieces[ends[word] - step] = piece
         return pieces, counts
 
 
@@ -148,8 +162,6 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", seed: int =
         lattices = PieceLattices(content.value, sharpness)
 
         def encode(part: pa.RecordBatch) -> list[pa.Array]:
-            if len(lattices.first) > REMEMBERED_NODES:
-                lattices.forget()
             data, bounds = text_bytes(part.column("text"))
             words, counts = [], []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -182,7 +194,7 @@ def join_pieces(encoded: DataFrame, model: str) -> DataFrame:
         table.append(bytes([int(name[1:-1], 16)]) if pieces.is_byte(piece) else b"" if hidden else name.replace(BLANK, " ").encode())
     contents = encoded.sparkSession.sparkContext.broadcast(table)
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = contents.value
         for batch in batches:
             texts = []
