@@ -37,23 +37,28 @@ def exchange(
         compute = send()
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = list(compute(part, parts))
-                columns = zip(*rows) if rows else [[]] * len(NAMES)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TYPES)], names=NAMES)
+                yield packed_batch(compute(part, parts))
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return chosen.mapInArrow(run, PACKED).repartitionById(parts, "part").mapInArrow(receive, schema)
 
 
+def packed_batch(rows: Iterator[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * len(NAMES)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TYPES)], names=NAMES)
+
+
 def document_ids(docs: pa.RecordBatch) -> np.ndarray:
     return docs.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
 
-def packed(keys: np.ndarray, rows: np.ndarray, ids: np.ndarray, parts: int, settled: bool = False) -> Iterator[tuple]:
-    """A row for each receiving partition, which follows from the keys' high bits.  ``rows``
-    (ascending) gives each key's document as an index into ``ids``.
+def packed(
+    keys: np.ndarray, rows: np.ndarray, ids: np.ndarray, parts: int, settled: bool = False, spread: np.ndarray | None = None
+) -> Iterator[tuple]:
+    """A row for each receiving partition, which follows from the high bits of the keys, or of
+    ``spread``.  ``rows`` (ascending) gives each key's document as an index into ``ids``.
     """
-    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
+    part = (((keys if spread is None else spread) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
     if parts <= 1 << 16:
         part = part.astype(np.uint16)  # which numpy sorts by radix
     order = np.argsort(part, kind="stable")

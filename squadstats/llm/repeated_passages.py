@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .key_exchange import NO_ID, document_ids, exchange, grouped, packed, received
+from .key_exchange import NO_ID, PACKED, document_ids, exchange, grouped, packed, packed_batch, received
 from .text_columns import add_columns, text_bytes
-from .word_hashes import WordHasher, ngrams, owners
+from .word_hashes import WordHasher, mix, ngrams, owners
 
 WINDOW = 13
 
@@ -31,7 +31,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     A null text has no words and becomes empty.  Rows with the same doc_id don't affect each
     other.  A document without a doc_id keeps all its words and affects none.
     """
-    found = repeated_windows(docs, window).groupBy("repeated_in").agg(F.collect_list("repeated_windows").alias("repeated_windows"))
+    found = repeated_windows(docs, window)
     joined = docs.drop("repeated_in", "repeated_windows").join(found, F.col("doc_id") == F.col("repeated_in"), "left")
 
     def start():
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             for row, repeated in enumerate(part.column("repeated_windows").to_pylist()):
                 own = data[bounds[row] : bounds[row + 1]].tobytes().split()
                 if repeated:
-                    known = np.frombuffer(b"".join(repeated), np.uint64)
+                    known = np.frombuffer(repeated, np.uint64)
                     at = np.flatnonzero(np.isin(windows[starts[row] : starts[row + 1] - window + 1], known))
                     changes = np.zeros(len(own) + 1, np.int64)
                     changes[at] += 1
@@ -64,12 +64,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Hashes of a document's windows that a document with a smaller id has too; several rows a document.
+    """(repeated_in, repeated_windows): the hashes of a document's windows that a document with a smaller id has too.
 
     A slice sends a window only for the smallest id it has seen with it; for its other
     documents the window is settled.  So a window that is in a third of all documents reaches
-    the receiving task once for each slice, not once for each document.
+    the receiving task once for each slice, not once for each document.  What is found goes back packed, by document.
     """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def start():
         hasher = WordHasher()
@@ -89,20 +90,30 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
         return send
 
+    def reply(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        present, rows = np.unique(ids, return_inverse=True)
+        order = np.argsort(rows, kind="stable")
+        return packed_batch(packed(keys[order], rows[order], present, parts, spread=mix(present.view(np.uint64))[rows[order]]))
+
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        keys, ids = {True: [], False: []}, {True: [], False: []}
         for settled, k, i, counts in received(batches):
-            i = np.repeat(i, counts)
-            if settled:
-                yield by_document(k, i)
-            else:
-                keys.append(k)
-                ids.append(i)
-        keys, ids = np.concatenate(keys), np.concatenate(ids)
-        places, own, smallest = grouped(keys, ids)
-        yield by_document(keys[places[own > smallest]], own[own > smallest])
-
-    return exchange(docs, start, receive, "repeated_in long, repeated_windows binary")
+            keys[settled].append(k)
+            ids[settled].append(np.repeat(i, counts))
+        for settled in [s for s in keys if keys[s]]:
+            k, i = np.concatenate(keys.pop(settled)), np.concatenate(ids.pop(settled))
+            if not settled:
+                places, own, smallest = grouped(k, i)
+                k, i = k[places[own > smallest]], own[own > smallest]
+            yield reply(k, i)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(k, np.repeat(i, counts)) for _, k, i, counts in received(batches)]
+        if rows:
+            yield by_document(*map(np.concatenate, zip(*rows)))
+
+    found = exchange(docs, start, receive, PACKED)
+    return found.repartitionById(parts, "part").mapInArrow(gather, "repeated_in long, repeated_windows binary")
 
 
 def by_document(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
