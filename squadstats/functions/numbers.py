@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ._cols import col
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Strict form for message fields: no padding allowed, anchored at the very end.
-STRICT_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# Message fields allow no padding around it.
+STRICT_INTEGER_TEXT = INTEGER_TEXT
 
 
 def parse_integer(c: Column | str, data_type: str = "int") -> Column:

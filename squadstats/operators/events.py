@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.keys import team_year
 from ..functions.numbers import STRICT_INTEGER_TEXT
 from ..measures import EVENT_FLAGS, EVENT_MEASURES, RATINGS, REGIONS
-from .partitioning import spread_for_cpu_work
 
 # A serving key in a message: at least one character, the last '!', four digits.
 MESSAGE_KEY = r"(?s)\A(.+)!([0-9]{4})\z"
@@ -60,19 +59,23 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     into every field check or filter, and the checks run in generated code.
     """
     fields = ("team_year", *EVENT_FLAGS, *EVENT_MEASURES)
-    parsed = spread_for_cpu_work(messages).select(
+    # The parser stops after the first value.  Only text that is exactly one value is read both as
+    # the one field of an object and as the one element of an array.
+    framed = F.try_parse_json(F.concat(F.lit('{"d":'), "value", F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    parsed = messages.select(
         "msg_offset", "value", *keep,
-        F.inline(F.array(F.struct(F.try_parse_json(F.col("value")).alias("doc")))),
-    )
+        F.inline(F.array(F.struct(framed.alias("framed"), listed.isNotNull().alias("one_value")))),
+    ).select("msg_offset", "value", *keep, "one_value", F.try_variant_get("framed", "$.d", "variant").alias("doc"))
     # Each top-level field as its own small variant, plus the document's type.
     parts = parsed.select(
         "msg_offset", "value", *keep,
+        "one_value",
         F.schema_of_variant(F.col("doc")).alias("doc_type"),
         *[_field(F.col("doc"), f).alias(f"v_{f}") for f in fields],
     )
     kinds = {f: F.schema_of_variant(F.col(f"v_{f}")) for f in fields}
-    # The parser stops after the first value, so also require the text to end there.
-    one_object = F.col("doc_type").startswith("OBJECT") & F.rtrim(F.col("value")).endswith("}")
+    one_object = F.col("one_value") & F.col("doc_type").startswith("OBJECT")
     key_text = F.when(kinds["team_year"] == "STRING", F.try_variant_get(F.col("v_team_year"), "$", "string"))
 
     def measure(name: str) -> Column:
@@ -146,13 +149,16 @@ def event_deltas(events: DataFrame) -> DataFrame:
 
 
 def stream_totals(deltas: DataFrame) -> DataFrame:
-    """Sum of increments per (club, year), keyed like the serving rows."""
+    """Sum of increments per (club, year), keyed like the serving rows.  A sum beyond BIGINT is null."""
+    sums = summed_deltas(deltas)
     counters = [c for c in DELTA_COLUMNS if c not in ("msg_offset", "club", "year")]
-    return (
-        deltas.groupBy("club", "year")
-        .agg(*[F.sum(c).alias(c) for c in counters])
-        .select(team_year("club", "year").alias("team_year"), "club", "year", *counters)
-    )
+    return sums.select(team_year("club", "year").alias("team_year"), "club", "year", *[F.col(c).try_cast("bigint").alias(c) for c in counters])
+
+
+def summed_deltas(deltas: DataFrame) -> DataFrame:
+    """Sums of increments per (club, year) as decimals, which hold any sum of messages."""
+    counters = [c for c in DELTA_COLUMNS if c not in ("msg_offset", "club", "year")]
+    return deltas.groupBy("club", "year").agg(*[F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in counters])
 
 
 def stream_only_keys(events: DataFrame, serving: DataFrame) -> DataFrame:

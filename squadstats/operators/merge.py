@@ -28,14 +28,17 @@ def merge_totals(serving: DataFrame, deltas: DataFrame, *, stream_adds_country:
         club.alias("club"), "year", *SHARED_COUNTERS, "values_money", "game_version"
     )
     stream_counters = [
-        F.col(c) if (c != "country_ratings" or stream_adds_country) else F.lit(None).cast("long").alias(c)
+        F.col(c).cast("decimal(38,0)").alias(c) if (c != "country_ratings" or stream_adds_country) else F.lit(None).cast("decimal(38,0)").alias(c)
         for c in SHARED_COUNTERS
     ]
     stream = deltas.select("club", "year", *stream_counters)
     combined = batch.unionByName(stream, allowMissingColumns=True)
+    def total(c: str):
+        """A sum that doesn't fit BIGINT is null, and leaves other clubs alone."""
+        return F.sum(F.col(c).cast("decimal(38,0)")).try_cast("bigint").alias(c)
+
     merged = combined.groupBy("club", "year").agg(
-        *[F.sum(c).alias(c) for c in SHARED_COUNTERS],
-        F.sum("values_money").alias("values_money"),
+        *map(total, (*SHARED_COUNTERS, "values_money")),
         F.max("game_version").alias("game_version"),
     )
     return merged.select(
