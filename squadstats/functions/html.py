@@ -25,10 +25,12 @@ _HAS_TBODY = r"(?i)<tbody(?=[\s>/])"
 _FIRST_TBODY = r"(?is)<tbody(?:[\s/][^>]*)?>(.*?)(?:</tbody\s*>|\z)"
 _TR_START = r"(?i)<tr(?=[\s>/])"
 _TD_START = r"(?i)<td(?=[\s>/])"
-_REST_OF_START_TAG = r"(?s)\A[^>]*>"
+_REST_OF_START_TAG = r"""(?s)\A(?:[^>"']|"[^"]*"|'[^']*')*>"""
 _CELL_END = r"(?is)</td\s*>.*\z"
-_ANY_TAG = r"(?s)<[^>]*>"
-_WHITESPACE = r"\s+"
+# What a start tag holds behind its name; quoted values may hold a '>'.
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+_ANY_TAG = rf"(?s)<{_ATTRIBUTES}>"
+_WHITESPACE = r"[\s\u00A0]+"
 
 
 def has_tbody(page: Column | str) -> Column:
@@ -69,31 +71,37 @@ def count_cells(row: Column | str) -> Column:
 
 def first_tag(fragment: Column | str, tag: str) -> Column:
     """The first start tag named ``tag`` in the fragment, or null."""
-    pattern = rf"(?is)<{tag}(?=[\s>/])[^>]*>"
+    pattern = rf"(?is)<{tag}(?=[\s>/]){_ATTRIBUTES}>"
     f = col(fragment)
     return F.when(f.rlike(pattern), F.regexp_extract(f, pattern, 0))
 
 
 def attribute(tag: Column | str, name: str) -> Column:
-    """Value of attribute ``name`` in a start tag (double or single quoted), or null."""
+    """Value of attribute ``name`` in a start tag, quoted or not, or null."""
     t = col(tag)
     double = rf'(?is)\s{name}\s*=\s*"([^"]*)"'
     single = rf"(?is)\s{name}\s*=\s*'([^']*)'"
+    plain = rf"(?is)\s{name}\s*=\s*([^\s\"'>]+)"
     return F.when(t.rlike(double), F.regexp_extract(t, double, 1)).when(
         t.rlike(single), F.regexp_extract(t, single, 1)
-    )
+    ).when(t.rlike(plain), F.regexp_extract(t, plain, 1))
 
 
 def first_link_text(fragment: Column | str) -> Column:
     """Text inside the first ``a`` element, tags removed; null when there is no link."""
-    pattern = r"(?is)<a(?=[\s>/])[^>]*>(.*?)(?:</a\s*>|\z)"
+    pattern = rf"(?is)<a(?=[\s>/]){_ATTRIBUTES}>(.*?)(?:</a\s*>|\z)"
     f = col(fragment)
     return F.when(f.rlike(pattern), F.regexp_replace(F.regexp_extract(f, pattern, 1), _ANY_TAG, ""))
 
 
-def text_without_whitespace(fragment: Column | str) -> Column:
-    """Text of a fragment with its tags and every whitespace character removed."""
-    return F.regexp_replace(F.regexp_replace(col(fragment), _ANY_TAG, ""), _WHITESPACE, "")
+def without_tags(fragment: Column | str) -> Column:
+    """Text of a fragment, its character references not yet decoded."""
+    return F.regexp_replace(col(fragment), _ANY_TAG, "")
+
+
+def without_whitespace(text: Column | str) -> Column:
+    """A text without white space, non-breaking spaces included."""
+    return F.regexp_replace(col(text), _WHITESPACE, "")
 
 
 @pandas_udf(T.StringType())

@@ -4,8 +4,8 @@ to turn the first table of each page into numbered, deduplicated player rows.
 Pages are rows of a table (``page_id``, ``url``, ``fetched_at``, ``status``, ``html``),
 so extraction is a set of column expressions over partitions of pages.  The HTML is
 read and parsed once, where it is stored, into compact rows; choosing each url's
-latest fetch and everything after it work on those rows, and the HTML column is
-never shuffled.
+latest fetch and everything after it work on those rows.  The HTML is shuffled only to spread
+an input of few files over the cores.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from ..functions import html as H
 from ..functions import money
 from ..functions.numbers import parse_integer
-from ..sources.outputs import checkpoint
+from ..sources.outputs import checkpoint, fresh_folder, write_and_read
 from .partitioning import bounded_broadcast, spread_for_cpu_work
 
 PAGES = 300
 STRIDE = 61
 BASE_URL = "https://ratings.example.org/players?r="
 MIN_CELLS = 15
+# Cells that hold a number or an amount, and their fields.
+SHORT_CELLS = (2, 3, 4, 6, 7, 9, 10, 11, 12, 13, 14)
+SHORT_FIELDS = ("age", "overall", "potential", "value", "wage", "pac", "sho", "pas", "dri", "def", "phy")
+CELL_BREAK = "\x1f"
 # The legacy scraper dated the 09 edition one year late; the legacy mode keeps it.
 LATE_DATED_EDITIONS = {"GAME 09": 2010}
 
@@ -132,8 +136,8 @@ def parsed_rows(listing: DataFrame) -> DataFrame:
     downstream works on these rows.  A page whose table body has no rows keeps one
     row with a null ``row_pos``, so it still counts as that url's latest fetch.
     Columns: page metadata, ``row_pos``, ``n_cells``, the player fields (value and
-    wage in both readings) and the money texts.  The result is checkpointed, so the
-    fetch choice and the extraction read it rather than the pages again.
+    wage in both readings) and the money texts.  The result is written as a table, of
+    which the fetch choice reads three columns, and the extraction the others.
     """
     pages = spread_for_cpu_work(listing.filter(_is_readable())).select(
         "page_id", "url", "fetched_at",
@@ -153,31 +157,32 @@ def parsed_rows(listing: DataFrame) -> DataFrame:
     cell1_img = H.first_tag(cells[1], "img")
     texts = with_cells.select(
         "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells",
-        H.attribute(cell0_img, "id").alias("id"),
+        H.attribute(cell0_img, "id").alias("raw_id"),
         H.attribute(cell1_link, "data-tooltip").alias("raw_name"),
         H.attribute(cell1_img, "title").alias("raw_nationality"),
-        _number(cells, 2).alias("age"),
-        _number(cells, 3).alias("overall"),
-        _number(cells, 4).alias("potential"),
         H.first_link_text(cells[5]).alias("raw_club"),
-        H.text_without_whitespace(cells[6]).alias("value_text"),
-        H.text_without_whitespace(cells[7]).alias("wage_text"),
-        *[_number(cells, i).alias(f) for i, f in zip(range(9, 15), ("pac", "sho", "pas", "dri", "def", "phy"))],
+        # Numbers and money in one text, so that their character references are decoded together.
+        F.array_join(F.transform(F.array(*[cells[i] for i in SHORT_CELLS]), H.without_tags), CELL_BREAK, "").alias("raw_short"),
     )
-    typed = texts.select(
-        "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells", "id",
-        H.unescape("raw_name").alias("name"),
-        H.unescape("raw_nationality").alias("nationality"),
-        "age", "overall", "potential",
+    decoded = texts.select(
+        "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells",
+        H.unescape("raw_id").alias("id"), H.unescape("raw_name").alias("name"), H.unescape("raw_nationality").alias("nationality"),
         H.unescape("raw_club").alias("club"),
-        "value_text", "wage_text",
+        F.transform(F.split(H.unescape("raw_short"), CELL_BREAK), H.without_whitespace).alias("short"),
+    )
+    short = {field: F.when(F.col("n_cells") >= MIN_CELLS, F.col("short")[i]) for i, field in enumerate(SHORT_FIELDS)}
+    split = decoded.select("*", short["value"].alias("value_text"), short["wage"].alias("wage_text"))
+    typed = split.select(
+        "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells", "id", "name", "nationality",
+        *[parse_integer(short[f]).alias(f) for f in ("age", "overall", "potential")],
+        "club", "value_text", "wage_text",
         money.value_in_millions("value_text").alias("value_millions"),
         money.wage_in_thousands("wage_text").alias("wage_thousands"),
         money.value_stripped("value_text").alias("value_stripped"),
         money.wage_stripped("wage_text").alias("wage_stripped"),
-        "pac", "sho", "pas", "dri", "def", "phy",
+        *[parse_integer(short[f]).alias(f) for f in ("pac", "sho", "pas", "dri", "def", "phy")],
     )
-    return checkpoint(typed)
+    return write_and_read(listing.sparkSession, typed, fresh_folder(listing.sparkSession, "page-rows"))
 
 
 def latest_fetch_rows(rows: DataFrame) -> DataFrame:
@@ -193,9 +198,10 @@ def latest_fetch_rows(rows: DataFrame) -> DataFrame:
     return rows.join(pick, ["url", "page_id"], "left_semi")
 
 
-def player_rows(listing: DataFrame) -> DataFrame:
-    """Full-width rows (15 cells or more) of the latest readable fetch of each url."""
-    return latest_fetch_rows(parsed_rows(listing)).filter(F.col("n_cells") >= MIN_CELLS)
+def player_rows(parsed: DataFrame) -> DataFrame:
+    """Full-width rows (15 cells or more) of the latest readable fetch of each url, from
+    :func:`parsed_rows`."""
+    return latest_fetch_rows(parsed).filter(F.col("n_cells") >= MIN_CELLS)
 
 
 def money_cells(rows: DataFrame, editions: DataFrame) -> DataFrame:
@@ -208,18 +214,14 @@ def money_cells(rows: DataFrame, editions: DataFrame) -> DataFrame:
     )
 
 
-def _number(cells, i: int):
-    return parse_integer(H.text_without_whitespace(cells[i]))
-
-
-def extract_players(listing: DataFrame, editions: DataFrame, *, stripped_money: bool = False) -> DataFrame:
+def extract_players(parsed: DataFrame, editions: DataFrame, *, stripped_money: bool = False) -> DataFrame:
     """Typed player fields of every full-width row of the usable pages, tagged with
     the edition whose roster id is the url's ``r`` parameter.
 
     Also keeps ``page_offset`` for numbering.  ``stripped_money`` reads value and
     wage without scaling, as the legacy landing did.
     """
-    rows = player_rows(listing).select(
+    rows = player_rows(parsed).select(
         "page_id", "row_pos", "roster_id", "page_offset", "id", "name", "nationality",
         "age", "overall", "potential", "club",
         F.col("value_stripped" if stripped_money else "value_millions").alias("value"),
@@ -271,20 +273,17 @@ def number_players(players: DataFrame) -> DataFrame:
     )
 
 
-def page_rejects(listing: DataFrame) -> DataFrame:
-    """Stored pages that cannot be read, and short rows of the readable ones."""
+def page_rejects(listing: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Stored pages that cannot be read, and short rows of the readable ones, which
+    :func:`parsed_rows` has."""
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
         .when(F.col("html").isNull(), F.lit("empty"))
         .when(~H.has_tbody("html"), F.lit("no_table"))
     )
-    flagged = listing.select("page_id", "url", "status", "html", reason.alias("reason"))
+    flagged = listing.select("page_id", "url", reason.alias("reason"))
     bad_pages = flagged.filter(F.col("reason").isNotNull()).select(
         "page_id", F.lit(None).cast("int").alias("row_pos"), "url", "reason"
     )
-    short_rows = (
-        table_rows(flagged.filter(F.col("reason").isNull()).drop("reason"))
-        .filter(F.col("n_cells") < MIN_CELLS)
-        .select("page_id", "row_pos", "url", F.lit("short_row").alias("reason"))
-    )
+    short_rows = parsed.filter(F.col("n_cells") < MIN_CELLS).select("page_id", "row_pos", "url", F.lit("short_row").alias("reason"))
     return bad_pages.unionByName(short_rows)

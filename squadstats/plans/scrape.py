@@ -29,15 +29,15 @@ EXTRACTED_SCHEMA = T.StructType(
 )
 
 
-def scrape_pages(listing: DataFrame, editions: DataFrame, *, legacy: bool = False) -> DataFrame:
-    """Numbered, deduplicated player rows of the usable pages.
+def scrape_pages(parsed: DataFrame, editions: DataFrame, *, legacy: bool = False) -> DataFrame:
+    """Numbered, deduplicated player rows of the usable pages' ``parsed`` rows.
 
     ``legacy`` strips money suffixes without scaling and dates the 09
     edition one year late, as the legacy scraper did.
     """
     if legacy:
         editions = pages.dated_editions(editions, pages.LATE_DATED_EDITIONS)
-    rows = pages.extract_players(listing, editions, stripped_money=legacy)
+    rows = pages.extract_players(parsed, editions, stripped_money=legacy)
     return pages.number_players(rows)
 
 

@@ -202,7 +202,8 @@ def test_invented_page(spark):
         "page_id long, url string, fetched_at timestamp, status int, html string",
     )
     editions = spark.createDataFrame([("110030", "GAME 11", 2010)], "roster_id string, label string, year int")
-    got = [r.asDict() for r in pages.extract_players(listing, editions).orderBy("row_pos").collect()]
+    parsed = pages.parsed_rows(listing)
+    got = [r.asDict() for r in pages.extract_players(parsed, editions).orderBy("row_pos").collect()]
     assert len(got) == 2
     first, second = got
     assert (first["id"], first["name"], first["nationality"], first["club"]) == ("7", "Gil O'Hara", "Avalon", "Hill & Dale")
@@ -211,11 +212,11 @@ def test_invented_page(spark):
     assert [first[f] for f in ("pac", "sho", "pas", "dri", "def", "phy")] == [77, 64, 66, 72, 35, 61]
     assert (first["page_offset"], first["row_pos"], first["year"]) == (61, 0, 2010)
     assert (second["name"], second["club"], second["wage"], second["row_pos"]) == ('Free "Agent"', None, 1, 2)
-    stripped = pages.extract_players(listing, editions, stripped_money=True).orderBy("row_pos").first()
+    stripped = pages.extract_players(parsed, editions, stripped_money=True).orderBy("row_pos").first()
     assert (stripped["value"], stripped["wage"]) == (Decimal("500"), 5)
     rows = [(r["row_pos"], r["n_cells"]) for r in pages.table_rows(listing).orderBy("row_pos").collect()]
     assert rows == [(0, 15), (1, 1), (2, 15)]
-    rejects = [(r["row_pos"], r["reason"]) for r in pages.page_rejects(listing).collect()]
+    rejects = [(r["row_pos"], r["reason"]) for r in pages.page_rejects(listing, parsed).collect()]
     assert rejects == [(1, "short_row")]
 
 
@@ -291,3 +292,19 @@ def test_edition_coverage_matches_brute_force(spark, folders):
             assert (g["expected_pages"], g["extracted_rows"], g["distinct_rows"], g["landed_rows"]) == (
                 300, extracted[e["label"]], distinct[e["label"]], landed[e["label"]]
             )
+
+
+def test_cells_with_references_and_odd_attributes(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    # An invented page.
+    cells = ["<img id=7>", "<a title='x' data-tooltip=\"A > B &amp; C\">n</a><img title=Avalon>", "&nbsp;22", "7&#49;", "80 ", "<a class='a>b'>Hill</a>",
+             "&euro;1.5M", "&#8364;5K", "1", *["&#54;1"] * 6]
+    page = "<table><tbody><tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr></tbody></table>"
+    listing = spark.createDataFrame([(1, "https://ratings.example.org/players?r=1&offset=0", datetime(2020, 1, 1), 200, page)],
+                                    "page_id long, url string, fetched_at timestamp, status int, html string")
+    row = pages.player_rows(pages.parsed_rows(listing)).first()
+    assert (row["id"], row["name"], row["nationality"], row["club"]) == ("7", "A > B & C", "Avalon", "Hill")
+    assert (row["age"], row["overall"], row["potential"], row["phy"]) == (22, 71, 80, 61)
+    assert (row["value_millions"], row["wage_thousands"]) == (Decimal("1.5"), 5)
