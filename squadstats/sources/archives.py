@@ -13,6 +13,7 @@ import gzip
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from .._shipping import ship_with_tasks
 from ..schemas import RANKING_FIELDS
 
+ROWS_PER_BLOCK = 10_000
 ZIP_MAGIC = b"PK\x03\x04"
 GZIP_MAGIC = b"\x1f\x8b"
 
@@ -32,17 +34,18 @@ UNPACKED_SCHEMA = T.StructType(
         T.StructField("member", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
         *[T.StructField(f, T.StringType()) for f in RANKING_FIELDS],
+        T.StructField("fetched_at", T.TimestampType()),
         T.StructField("problem", T.StringType()),
     ]
 )
 
 
-def _csv_rows(data: bytes) -> list[list[str]]:
-    """Data lines of one CSV member, header dropped, fields as written."""
-    text = data.decode("utf-8")
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
-    rows = list(reader)
-    return rows[1:]
+def _csv_lines(data: bytes) -> Iterator[list[str]]:
+    """Data lines of one CSV member, header and blank lines dropped, fields as written."""
+    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8", newline="")
+    lines = (fields for fields in csv.reader(text, delimiter=",", quotechar='"', doublequote=True) if fields)
+    next(lines, None)
+    return lines
 
 
 def _members(content: bytes) -> list[tuple[str | None, bytes]]:
@@ -59,35 +62,42 @@ def _members(content: bytes) -> list[tuple[str | None, bytes]]:
     raise ValueError("neither a ZIP nor a gzip archive")
 
 
-def _unpack_one(name: str, content: bytes) -> list[tuple]:
-    width = len(RANKING_FIELDS)
+def _unpack_one(name: str, fetched_at, content: bytes) -> Iterator[tuple]:
+    """A row for each data line; a problem instead for a line without nine fields, or for an
+    archive that can't be unpacked and decoded completely.
+    """
+    no_fields = [None] * len(RANKING_FIELDS)
     try:
-        out = []
-        for member, data in _members(content):
-            for line_no, fields in enumerate(_csv_rows(data), start=1):
-                padded = (fields + [None] * width)[:width]
-                out.append((name, member, line_no, *padded, None))
-        return out
-    except Exception as err:  # any failure to unpack completely yields no rows
-        return [(name, None, None, *([None] * width), f"{type(err).__name__}: {err}")]
+        members = _members(content)
+        for _, data in members:
+            data.decode("utf-8")
+    except Exception as err:  # whatever is wrong with it, the other archives are read
+        yield (name, None, None, *no_fields, fetched_at, f"{type(err).__name__}: {err}")
+        return
+    for member, data in members:
+        for line_no, fields in enumerate(_csv_lines(data), start=1):
+            if len(fields) == len(no_fields):
+                yield (name, member, line_no, *fields, fetched_at, None)
+            else:
+                yield (name, member, line_no, *no_fields, fetched_at, f"line {line_no} has {len(fields)} fields")
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in UNPACKED_SCHEMA.fields]
     for batch in batches:
-        rows: list[tuple] = []
-        for name, content in zip(batch["archive_name"], batch["content"]):
-            rows.extend(_unpack_one(name, bytes(content) if content is not None else b""))
-        yield pd.DataFrame(rows, columns=columns)
+        for name, fetched_at, content in zip(batch["archive_name"], batch["fetched_at"], batch["content"]):
+            rows = _unpack_one(name, fetched_at, bytes(content) if content is not None else b"")
+            while block := list(islice(rows, ROWS_PER_BLOCK)):
+                yield pd.DataFrame(block, columns=columns)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row per CSV data line of every archive, plus one problem row per bad archive.
+    """One row per CSV data line of every archive (archive_name, fetched_at, content).
 
-    Readable lines have ``problem`` null; an unreadable archive contributes a single
-    row naming it, with ``problem`` set and no fields.
+    Readable lines have ``problem`` null.  An unreadable archive contributes a single row naming
+    it, and a line without nine fields one with its number, both with ``problem`` set and no fields.
     """
-    return archives.select("archive_name", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    return archives.select("archive_name", "fetched_at", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
 
 
 def archive_rows(unpacked: DataFrame) -> DataFrame:
@@ -96,18 +106,19 @@ def archive_rows(unpacked: DataFrame) -> DataFrame:
 
 
 def append_new_archives(spark, rows: DataFrame, path: str) -> None:
-    """Append the rows of archives whose names the folder at ``path`` does not hold
-    yet, so a rerun over the same downloads appends nothing twice."""
+    """Append the rows of archives that the folder at ``path`` does not hold yet, known by name
+    and download time: a rerun appends nothing twice, and a later download of a name is appended."""
     try:
-        present = spark.read.parquet(path).select("archive_name").distinct()
-        rows = rows.join(present, "archive_name", "left_anti")
+        present = spark.read.parquet(path).select(F.col("archive_name").alias("known_name"), F.col("fetched_at").alias("known_at")).distinct()
+        same = F.col("archive_name").eqNullSafe(F.col("known_name")) & F.col("fetched_at").eqNullSafe(F.col("known_at"))
+        rows = rows.join(present, same, "left_anti")
     except AnalysisException:
         pass
     rows.write.mode("append").parquet(path)
 
 
-def unreadable_archives(unpacked: DataFrame) -> DataFrame:
-    """Names of archives that could not be unpacked, with the reason."""
+def archive_problems(unpacked: DataFrame) -> DataFrame:
+    """Names of archives that could not be unpacked, or not all of whose lines, with the reason."""
     return unpacked.filter(F.col("problem").isNotNull()).select("archive_name", "problem")
 
 
