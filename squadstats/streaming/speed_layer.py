@@ -32,16 +32,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from .._shipping import print_lines
 from ..operators import events as E
+from ..operators.partitioning import spread_for_cpu_work
 from ..schemas import MESSAGE_SCHEMA
 
-STATUS_LINES_PER_BATCH = 20
+#: Micro-batches after which the key totals are folded into one table.
+COMPACT_EVERY = 500
 
 _DELTA_SCHEMA = T.StructType(
     [T.StructField("msg_offset", T.LongType()), T.StructField("club", T.StringType()), T.StructField("year", T.IntegerType())]
     + [T.StructField(c, T.LongType()) for c in E.DELTA_COLUMNS[3:]]
 )
-_KEY_TOTALS_SCHEMA = T.StructType([f for f in _DELTA_SCHEMA.fields if f.name != "msg_offset"])
+_KEY_TOTALS_SCHEMA = T.StructType(
+    _DELTA_SCHEMA.fields[1:3] + [T.StructField(c, T.DecimalType(38, 0)) for c in E.DELTA_COLUMNS[3:]]
+)
 _REJECT_SCHEMA = T.StructType(
     [T.StructField("msg_offset", T.LongType()), T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())]
 )
@@ -63,19 +68,21 @@ class SpeedLayer:
         self.compactions_path = f"{self.state_dir}/compactions"
 
     # ----------------------------------------------------------------- sources
-    def folder_source(self, topic_path: str, *, from_latest: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    def folder_source(self, topic_path: str, *, from_latest: bool = False, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int = 8 << 30) -> DataFrame:
         """Messages of a folder topic as a stream.
 
-        ``from_latest`` applies only files added after the layer first started: the
-        start time is recorded in the state folder, so a restart keeps it.
+        ``from_latest`` skips exactly the files that the folder held when the layer first
+        started; they are recorded in the state folder, so a restart skips the same.
+        ``max_bytes_per_trigger`` bounds a micro-batch, so that a long backlog is taken in parts.
         """
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(topic_path)
         if from_latest:
-            started = self._start_micros()
-            stream = stream.filter(F.unix_micros(F.col("_metadata.file_modification_time")) > F.lit(started))
+            skipped = self._files_at_start(topic_path)
+            stream = stream.select("*", F.col("_metadata.file_path").alias("file")).join(skipped, "file", "left_anti")
         return stream.select(*MESSAGE_SCHEMA.fieldNames())
 
     def kafka_source(self, bootstrap_servers: str, topic: str, *, from_latest: bool = False) -> DataFrame:
@@ -93,16 +100,18 @@ class SpeedLayer:
             F.col("value").cast("string").alias("value"),
         )
 
-    def _start_micros(self) -> int:
-        """When the layer first started, in microseconds since the epoch (time-zone free)."""
+    def _files_at_start(self, topic_path: str) -> DataFrame:
+        """Files that the topic's folder held when the layer first started."""
         try:
-            return self.spark.read.schema("started_micros long").json(self.start_path).first()["started_micros"]
+            return self.spark.read.schema("file string").parquet(self.start_path)
         except AnalysisException:
-            started = time.time_ns() // 1000
-            self.spark.createDataFrame([(started,)], "started_micros long").coalesce(1).write.mode(
-                "overwrite"
-            ).json(self.start_path)
-            return started
+            try:
+                present = self.spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path)
+                files = present.select(F.col("_metadata.file_path").alias("file")).distinct()
+            except AnalysisException:  # no folder yet
+                files = self.spark.createDataFrame([], "file string")
+            files.coalesce(1).write.parquet(self.start_path)
+            return self.spark.read.schema("file string").parquet(self.start_path)
 
     # ------------------------------------------------------------------- sink
     def _committed(self, batch_id: int) -> bool:
@@ -112,29 +121,29 @@ class SpeedLayer:
         except AnalysisException:
             return False
 
-    def _apply_batch(self, batch: DataFrame, batch_id: int, status_lines: int) -> None:
+    def _apply_batch(self, batch: DataFrame, batch_id: int, status_lines: bool) -> None:
         if self._committed(batch_id):
             return
-        decoded = E.decode_messages(batch).persist()
+        decoded = E.decode_messages(spread_for_cpu_work(batch)).persist()
         try:
             deltas = E.event_deltas(E.valid_events(decoded))
             deltas.write.mode("overwrite").parquet(f"{self.increments_path}/batch={batch_id}")
-            E.stream_totals(deltas).select(*_KEY_TOTALS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            E.summed_deltas(deltas).select(*_KEY_TOTALS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
                 f"{self.key_totals_path}/batch={batch_id}"
             )
             E.rejected_messages(decoded).write.mode("overwrite").parquet(f"{self.rejects_path}/batch={batch_id}")
-            if status_lines > 0:
-                lines = E.status_lines(decoded).orderBy("msg_offset").limit(status_lines)
-                for row in lines.collect():
-                    print(row["line"], flush=True)
+            if status_lines:
+                print_lines(E.status_lines(decoded), "line")
             highest = decoded.agg(F.max("msg_offset")).first()[0]
             marker = self.spark.createDataFrame([(batch_id, highest)], "batch_id long, max_offset long")
             marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/batch={batch_id}")
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                self.compact()
         finally:
             decoded.unpersist()
 
     def start(self, messages: DataFrame, *, trigger: str | None = "2 seconds", available_now: bool = False,
-              status_lines: int = STATUS_LINES_PER_BATCH) -> StreamingQuery:
+              status_lines: bool = True) -> StreamingQuery:
         """Start folding ``messages`` into the state folder.
 
         Production runs a micro-batch every ``trigger``; ``available_now`` processes
@@ -150,7 +159,7 @@ class SpeedLayer:
             writer = writer.trigger(processingTime=trigger)
         return writer.start()
 
-    def run_available(self, messages: DataFrame, status_lines: int = STATUS_LINES_PER_BATCH) -> None:
+    def run_available(self, messages: DataFrame, status_lines: bool = True) -> None:
         """Apply everything the topic holds now, then stop."""
         query = self.start(messages, available_now=True, status_lines=status_lines)
         query.awaitTermination()
@@ -242,7 +251,7 @@ class SpeedLayer:
             folded = self.spark.read.schema(_KEY_TOTALS_SCHEMA).parquet(f"{self.compacted_path}/generation={previous[0]}")
             parts = folded.unionByName(parts)
         generation = time.time_ns()
-        running = E.stream_totals(parts).select(*_KEY_TOTALS_SCHEMA.fieldNames())
+        running = E.summed_deltas(parts).select(*_KEY_TOTALS_SCHEMA.fieldNames())
         running.write.mode("errorifexists").parquet(f"{self.compacted_path}/generation={generation}")
         self.spark.createDataFrame([(generation, through)], "generation long, through_batch long").coalesce(1).write.mode(
             "errorifexists"
