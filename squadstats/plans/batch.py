@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +47,6 @@ class BatchLayout:
     def serving(self) -> str:
         return f"{self.root}/serving"
 
-    @property
-    def published(self) -> str:
-        return f"{self.root}/published_at"
-
 
 @dataclass(frozen=True)
 class BatchView:
@@ -91,7 +86,6 @@ def build_batch_view(
     team_totals = write_and_read(spark, totals.team_totals(enrich.enrich_players(players, best)), layout.team_totals, fmt)
     publish_sorted(totals.team_directory(players), layout.directory, ("unique_team",), fmt)
     publish_sorted(totals.serving_rows(team_totals, keep_club=True), layout.serving, ("club", "year"), fmt)
-    spark.range(1).select(F.current_timestamp().alias("published_at")).write.mode("overwrite").json(layout.published)
     reader = spark.read.format(fmt)
     return BatchView(
         players=players,
@@ -103,19 +97,6 @@ def build_batch_view(
     )
 
 
-def published_serving(spark: SparkSession, layout: BatchLayout, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
-    """The serving rows of the last completed build in ``layout``, or None.
-
-    A build marks its layout as published only after every table is written, so a
-    reader never picks up a half-written view.
-    """
-    try:
-        spark.read.json(layout.published)
-    except AnalysisException:
-        return None
-    return spark.read.format(fmt).load(layout.serving)
-
-
 def serving_without_club(serving: DataFrame) -> DataFrame:
     """Published serving rows in their 21-column layout."""
     return serving.drop("club")

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
+#: Jobs that return the rows of another.
+SAME_ROWS = {"cells_pivot": "batch_view_build", "stream_replay_rebuild": "merged_team_totals"}
 
 
 def expected_sql() -> dict[str, str]:
     """Job name to its expected-rows SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_FOLDER.glob("*.sql"))}
+    texts = {p.stem: p.read_text() for p in sorted(SQL_FOLDER.glob("*.sql"))}
+    return texts | {job: texts[other] for job, other in SAME_ROWS.items()}

@@ -4,7 +4,7 @@
 ``ranking_releases``, ``ranking_archives``, ``listing_pages``, ``editions``,
 ``form_submissions``, ``player_messages``).  Jobs that write tables put them under
 the session's ``spark.checkpoint.dir`` (see :func:`squadstats.sources.outputs.job_folder`)
-and return what they published.  Lookup and report jobs that take a club pick the
+and return what they published.  Every call works on the tables as they are then.  Lookup and report jobs that take a club pick the
 featured club: the club with the most clean player rows.
 """
 
@@ -15,17 +15,20 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cells, enrich, events, ingest, monitoring, pages, ranking, report, totals
+from .._shipping import print_lines
+from ..operators import cells, comparison, enrich, events, ingest, merge, monitoring, pages, ranking, repair, report, squads, totals
+from ..operators.partitioning import spread_for_cpu_work
 from ..schemas import RANKING_FIELDS, all_text
 from ..sources import archives
 from ..sources.csv_files import read_csv, write_csv
-from ..sources.outputs import fresh_folder, job_folder, write_and_read, write_table
+from ..sources.outputs import fresh_folder, job_folder, work_root, write_and_read, write_table
 from ..sources.tables import landed_players, landed_rankings, read_table, table_path
 from ..streaming import topic
 from ..streaming.speed_layer import SpeedLayer, StateRegistry
 from . import batch as B
 from . import scrape as S
 from . import serving as V
+from .published import PublishedView
 
 # ------------------------------------------------------------------ helpers
 
@@ -51,10 +54,9 @@ def _batch(spark: SparkSession, folder: str) -> B.BatchView:
 
 
 def _serving(spark: SparkSession, folder: str) -> DataFrame:
-    """Serving rows of the batch view published for ``folder`` in this application,
-    building and publishing it first when there is none."""
-    published = B.published_serving(spark, _layout(spark, folder))
-    return published if published is not None else _batch(spark, folder).serving
+    """Serving rows computed from the tables of ``folder``; nothing is written."""
+    best = ranking.best_rank(_clean_rankings(spark, folder))
+    return totals.serving_rows(totals.team_totals(enrich.enrich_players(_clean_players(spark, folder), best)), keep_club=True)
 
 
 def _messages_glob(folder: str) -> str:
@@ -64,42 +66,32 @@ def _messages_glob(folder: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
-def _states(spark: SparkSession, folder: str) -> StateRegistry:
-    return StateRegistry(spark, job_folder(spark, f"speed-states-{_tag(folder)}"))
-
-
-def _speed_layer(spark: SparkSession, folder: str) -> SpeedLayer:
-    """The speed layer serving reads for the stored topic, brought up to date.
-
-    Its state persists across calls, so a later call resumes from the checkpoint
-    instead of counting messages again; a replay switches serving to a new state.
-    """
-    states = _states(spark, folder)
-    state_dir = states.current()
-    if state_dir is None:
-        state_dir = job_folder(spark, f"speed-{_tag(folder)}")
-        states.switch(state_dir)
-    layer = SpeedLayer(spark, state_dir)
+def _speed_layer(spark: SparkSession, folder: str, name: str) -> SpeedLayer:
+    """A speed layer with new state that has applied the whole stored topic as a stream."""
+    layer = SpeedLayer(spark, f"{fresh_folder(spark, name)}/state")
     layer.run_available(layer.folder_source(_messages_glob(folder)))
     return layer
 
 
 def _merged(spark: SparkSession, folder: str, *, stream_adds_country: bool = True) -> DataFrame:
-    return V.merged_totals(_serving(spark, folder), _speed_layer(spark, folder), stream_adds_country=stream_adds_country)
+    """Batch totals plus the increments of every stored message."""
+    return merge.merge_totals(_serving(spark, folder), event_deltas(spark, folder), stream_adds_country=stream_adds_country)
 
 
 def _messages(spark, folder):
-    return read_table(spark, folder, "player_messages")
+    return spread_for_cpu_work(read_table(spark, folder, "player_messages"))
+
+
+def largest_clubs(spark: SparkSession, folder: str, n: int) -> list[str | None]:
+    """The ``n`` clubs with the most clean player rows (ties: first in code-point order),
+    filled up with None when there are fewer; lookups for None return no rows."""
+    rows = _clean_players(spark, folder).groupBy("club").count().orderBy(F.desc("count"), F.asc("club")).limit(n).collect()
+    return [r["club"] for r in rows] + [None] * (n - len(rows))
 
 
 def featured_club(spark: SparkSession, folder: str) -> str | None:
-    """The club with the most clean player rows (ties: first in code-point order),
-    or None when there is no clean player; lookups for None return no rows."""
-    row = (
-        _clean_players(spark, folder).groupBy("club").count()
-        .orderBy(F.desc("count"), F.asc("club")).first()
-    )
-    return None if row is None else row["club"]
+    """The club with the most clean player rows, or None when there is no clean player."""
+    return largest_clubs(spark, folder, 1)[0]
 
 
 # ------------------------------------------------------------- ingestion
@@ -132,14 +124,12 @@ def rankings_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     archives not yet appended to the raw rankings folder, and return the rows."""
     root = fresh_folder(spark, "archives")
     unpacked = write_and_read(spark, archives.unpack_archives(read_table(spark, folder, "ranking_archives")), f"{root}/unpacked")
-    bad = archives.unreadable_archives(unpacked)
-    write_table(bad, f"{root}/unreadable")
-    for row in bad.limit(100).collect():
-        print(f"unreadable archive {row['archive_name']}: {row['problem']}", flush=True)
+    problems = write_and_read(spark, archives.archive_problems(unpacked), f"{root}/problems")
+    print_lines(problems.select(F.concat_ws(" ", F.lit("unreadable archive"), "archive_name", "problem").alias("line")), "line")
     rows = archives.archive_rows(unpacked)
     raw_rankings = f"{_layout(spark, folder, 'raw-rankings').root}/archive_rows"
     archives.append_new_archives(spark, rows, raw_rankings)
-    return rows
+    return rows.drop("fetched_at")
 
 
 def best_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,21 +255,11 @@ def event_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_status_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Status line of every applied message; a console stream prints them per batch."""
-    decoded_stream = events.decode_messages(
-        spark.readStream.schema(_messages(spark, folder).schema).parquet(_messages_glob(folder))
-    )
-    query = (
-        events.status_lines(decoded_stream)
-        .writeStream.format("console")
-        .option("numRows", 20)
-        .option("truncate", "false")
-        .option("checkpointLocation", f"{fresh_folder(spark, 'status')}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return events.status_lines(events.decode_messages(_messages(spark, folder)))
+    """Status line of every applied message, each also printed by the task that has it."""
+    lines = events.status_lines(events.decode_messages(_messages(spark, folder)))
+    written = write_and_read(spark, lines, f"{fresh_folder(spark, 'status')}/lines")
+    print_lines(written, "line")
+    return written
 
 
 def new_player_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +272,7 @@ def new_player_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_layer_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals per club and year of every valid message, via the stream."""
-    return _speed_layer(spark, folder).totals()
+    return _speed_layer(spark, folder, "speed").totals()
 
 
 def speed_layer_from_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,35 +297,36 @@ def merged_team_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_report(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly averages of batch plus streamed players."""
-    return V.merged_report(_merged(spark, folder))
+    return report.team_report(_merged(spark, folder))
 
 
 def merged_report_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Merged yearly averages where streamed players add no country rank."""
-    return V.merged_report(_merged(spark, folder, stream_adds_country=False))
+    return report.team_report(_merged(spark, folder, stream_adds_country=False))
 
 
-def point_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged totals of the featured club in its latest year."""
-    club = featured_club(spark, folder)
+def point_lookup(spark: SparkSession, folder: str, club: str | None = None, year: int | None = None) -> DataFrame:
+    """Merged totals of one club in one year; by default the featured club in its latest year."""
+    club = club or featured_club(spark, folder)
     merged = _merged(spark, folder)
-    year = merged.filter(F.col("club") == club).agg(F.max("year")).first()[0]
-    return V.lookup(merged, club, year if year is not None else 0)
+    if year is None:
+        year = merged.filter(F.col("club") == club).agg(F.max("year")).first()[0]
+    return V.lookup(merged, club, year)
 
 
-def team_history(spark: SparkSession, folder: str) -> DataFrame:
-    """All yearly merged totals of the featured club, ascending year."""
-    return V.history(_merged(spark, folder), featured_club(spark, folder))
+def team_history(spark: SparkSession, folder: str, club: str | None = None) -> DataFrame:
+    """All yearly merged totals of a club (by default the featured one), ascending year."""
+    return V.history(_merged(spark, folder), club or featured_club(spark, folder))
 
 
-def team_report_serving(spark: SparkSession, folder: str) -> DataFrame:
-    """The served yearly report of the featured club, ascending year."""
-    return V.history(merged_report(spark, folder), featured_club(spark, folder))
+def team_report_serving(spark: SparkSession, folder: str, club: str | None = None) -> DataFrame:
+    """The served yearly report of a club (by default the featured one), ascending year."""
+    return V.history(merged_report(spark, folder), club or featured_club(spark, folder))
 
 
-def team_report_display(spark: SparkSession, folder: str) -> DataFrame:
-    """The featured club's report as shown: nineteen columns, ascending year."""
-    return report.display_report(team_report_serving(spark, folder)).orderBy("year")
+def team_report_display(spark: SparkSession, folder: str, club: str | None = None) -> DataFrame:
+    """A club's report as shown: nineteen columns, ascending year."""
+    return report.display_report(team_report_serving(spark, folder, club)).orderBy("year")
 
 
 def stream_only_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,26 +334,36 @@ def stream_only_keys(spark: SparkSession, folder: str) -> DataFrame:
     return events.stream_only_keys(event_decode(spark, folder), _serving(spark, folder))
 
 
-def batch_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the batch view at a message offset and merge only later increments.
-
-    The refresh point is the middle of the stored offsets.
+def batch_refresh_merge(spark: SparkSession, folder: str, applied_offset: int | None = None) -> DataFrame:
+    """Publish a rebuilt batch view that replaces the increments up to a message offset, and
+    serve it with the later ones.  By default the offset is the middle of those stored.
+    """
+    if applied_offset is None:
+        bounds = _messages(spark, folder).agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        applied_offset = None if bounds[0] is None else (bounds[0] + bounds[1]) // 2
+    view = PublishedView(spark, _layout(spark, folder, "refreshed").root)
+    view.publish(_serving(spark, folder), applied_offset)
+    return view.serve(event_deltas(spark, folder))
+
+
+def absorb_streamed_players(spark: SparkSession, folder: str, through: int | None = None) -> DataFrame:
+    """Publish the batch view with the players of all messages up to ``through`` (by default the
+    last) folded in, so that readers add only later messages.  The view lies under a name that
+    does not depend on the application.
     """
-    bounds = _messages(spark, folder).agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    applied_through = (bounds[0] + bounds[1]) // 2 if bounds[0] is not None else None
-    view = _batch(spark, folder)
-    layout = _layout(spark, folder)
-    V.record_refresh_point(spark, layout, applied_through)
-    return V.merged_totals(view.serving, _speed_layer(spark, folder), after_offset=V.refresh_point(spark, layout))
+    if through is None:
+        through = _messages(spark, folder).agg(F.max("msg_offset")).first()[0]
+    view = PublishedView(spark, f"{work_root(spark)}/squadstats/published/{_tag(folder)}")
+    counted = merge.merge_totals(_serving(spark, folder), event_deltas(spark, folder).filter(F.col("msg_offset") <= F.lit(through)))
+    return view.publish(counted, through).withColumn("applied_offset", F.lit(through).cast("long"))
 
 
 def stream_replay_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the whole topic into new state, switch serving to it (replacing the
     previous increments) and serve the merged totals."""
-    layer = SpeedLayer(spark, f"{fresh_folder(spark, 'replay')}/state")
-    layer.run_available(layer.folder_source(_messages_glob(folder)))
-    _states(spark, folder).switch(layer.state_dir)
-    return V.merged_totals(_serving(spark, folder), layer)
+    states = StateRegistry(spark, job_folder(spark, f"speed-states-{_tag(folder)}"))
+    states.switch(_speed_layer(spark, folder, "replay").state_dir)
+    return merge.merge_totals(_serving(spark, folder), SpeedLayer(spark, states.current()).key_totals())
 
 
 def submissions_to_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +374,7 @@ def submissions_to_report(spark: SparkSession, folder: str) -> DataFrame:
     topic.append_to_folder_topic(topic.as_topic_messages(encoded, "submission_id", "submitted_at"), topic_path)
     layer = SpeedLayer(spark, f"{root}/state")
     layer.run_available(layer.folder_source(topic_path))
-    return V.merged_report(V.merged_totals(_serving(spark, folder), layer))
+    return report.team_report(merge.merge_totals(_serving(spark, folder), layer.key_totals()))
 
 
 # ----------------------------------------------------------------- pages
@@ -393,6 +384,10 @@ def _listing(spark, folder):
     return read_table(spark, folder, "listing_pages")
 
 
+def _page_rows(spark, folder):
+    return pages.parsed_rows(_listing(spark, folder))
+
+
 def _editions(spark, folder):
     return read_table(spark, folder, "editions")
 
@@ -424,51 +419,107 @@ def html_table_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def html_players(spark: SparkSession, folder: str) -> DataFrame:
     """Typed player fields of the usable pages, tagged with their edition."""
-    return pages.extract_players(_listing(spark, folder), _editions(spark, folder)).drop("page_offset")
+    return pages.extract_players(_page_rows(spark, folder), _editions(spark, folder)).drop("page_offset")
 
 
 def money_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Value and wage cells read both ways."""
-    return pages.money_cells(pages.player_rows(_listing(spark, folder)), _editions(spark, folder))
+    return pages.money_cells(pages.player_rows(_page_rows(spark, folder)), _editions(spark, folder))
 
 
 def players_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct extracted player rows."""
-    return pages.dedup_players(pages.extract_players(_listing(spark, folder), _editions(spark, folder)))
+    return pages.dedup_players(pages.extract_players(_page_rows(spark, folder), _editions(spark, folder)))
 
 
 def page_scrape_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Whole scraping job: numbered player rows written as the player CSV, with the
     pages and rows that yield no player written as a rejects table."""
     root = _layout(spark, folder, "scrape").root
-    listing = _listing(spark, folder)
-    write_table(pages.page_rejects(listing), f"{root}/rejects")
-    return S.land_players_csv(spark, S.scrape_pages(listing, _editions(spark, folder)), f"{root}/players_csv")
+    parsed = _page_rows(spark, folder)
+    write_table(pages.page_rejects(_listing(spark, folder), parsed), f"{root}/rejects")
+    return S.land_players_csv(spark, S.scrape_pages(parsed, _editions(spark, folder)), f"{root}/players_csv")
 
 
 def page_scrape_extract_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Scraping job in the legacy landing format (unscaled money, late 09 edition)."""
     path = f"{_layout(spark, folder, 'scrape').root}/players_csv_legacy"
-    scraped = S.scrape_pages(_listing(spark, folder), _editions(spark, folder), legacy=True)
+    scraped = S.scrape_pages(_page_rows(spark, folder), _editions(spark, folder), legacy=True)
     return S.land_players_csv(spark, scraped, path)
 
 
 def page_extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages and rows that yield no player."""
-    return pages.page_rejects(_listing(spark, folder))
+    return pages.page_rejects(_listing(spark, folder), _page_rows(spark, folder))
 
 
 def pages_to_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages through scraping, landing, cleaning, ranking and totals."""
     layout = _layout(spark, folder, "pages-batch")
     csv_path = f"{layout.root}/players_csv"
-    scraped = S.scrape_pages(_listing(spark, folder), _editions(spark, folder), legacy=True)
+    scraped = S.scrape_pages(_page_rows(spark, folder), _editions(spark, folder), legacy=True)
     S.land_players_csv(spark, scraped, csv_path)
     landed = S.read_landed_players_csv(spark, csv_path)
     view = B.build_batch_view(spark, landed, landed_rankings(spark, folder), layout)
     return B.serving_without_club(view.serving)
 
 
+# ------------------------------------------------------- squads and rivals
+
+
+def club_squad_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Players kept, new and gone per club and year."""
+    return squads.squad_turnover(_clean_players(spark, folder))
+
+
+def player_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who changed clubs between game editions."""
+    return squads.player_transfers(_clean_players(spark, folder))
+
+
+def club_rival_comparison(spark: SparkSession, folder: str, club: str | None = None, rival: str | None = None) -> DataFrame:
+    """Two clubs' yearly averages side by side; by default those of the two largest clubs."""
+    if club is None or rival is None:
+        largest = largest_clubs(spark, folder, 2)
+        club, rival = club or largest[0], rival or largest[1]
+    return comparison.rival_comparison(merged_report(spark, folder), club, rival)
+
+
+def club_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every club's place among the clubs of its year, and the skill in which it lags most."""
+    return comparison.standings(_merged(spark, folder))
+
+
+# ------------------------------------------------------------------ repair
+
+
+def _money_rows(spark, folder):
+    known = _editions(spark, folder).select("roster_id").distinct()
+    return pages.player_rows(_page_rows(spark, folder)).join(known, "roster_id", "left_semi")
+
+
+def landed_country_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed player's intended year and the ranking of their country, however it is written."""
+    matched = repair.match_countries(_clean_players(spark, folder), _editions(spark, folder), landed_rankings(spark, folder))
+    return matched.select("row_index", "nationality", "year", "country_id", "rank", "confederation")
+
+
+def landed_money_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed player's value and wage in euros."""
+    restored = repair.restore_units(_clean_players(spark, folder), _money_rows(spark, folder))
+    return restored.select("row_index", "value_euros", "wage_euros")
+
+
+def repaired_team_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly squad averages from repaired player rows, which are written with their totals."""
+    root = _layout(spark, folder, "repaired").root
+    landed = _clean_players(spark, folder)
+    once = landed.dropDuplicates([c for c in landed.columns if c != "row_index"])
+    matched = repair.match_countries(once, _editions(spark, folder), landed_rankings(spark, folder))
+    players = write_and_read(spark, repair.restore_units(matched, _money_rows(spark, folder)), f"{root}/players")
+    return repair.repaired_report(write_and_read(spark, repair.repaired_totals(players), f"{root}/totals"))
+
+
 # ------------------------------------------------------------- monitoring
 
 
@@ -487,7 +538,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 def edition_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per edition: expected and usable pages, extracted, distinct and landed rows."""
     listing, editions = _listing(spark, folder), _editions(spark, folder)
-    extracted = pages.extract_players(listing, editions)
+    extracted = pages.extract_players(_page_rows(spark, folder), editions)
     return monitoring.edition_coverage(
         editions,
         pages.page_manifest(editions),

@@ -1,61 +1,17 @@
-"""Serving: batch totals merged with speed-layer increments, lookups and reports.
-
-A batch refresh records the last message offset it covers next to the refreshed
-view; readers then merge only increments after that offset, because the refreshed
-view replaces the earlier ones.
-"""
+"""Lookups in the serving view."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import merge, report
-from ..streaming.speed_layer import SpeedLayer
-from .batch import BatchLayout
-
-
-def record_refresh_point(spark: SparkSession, layout: BatchLayout, applied_through: int | None) -> None:
-    """Record, with the batch view, the last message offset the refresh covers."""
-    spark.createDataFrame([(applied_through,)], "applied_through long").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{layout.root}/refresh_point")
-
-
-def refresh_point(spark: SparkSession, layout: BatchLayout) -> int | None:
-    """The offset recorded by the last refresh, or None when none was recorded."""
-    try:
-        row = spark.read.schema("applied_through long").json(f"{layout.root}/refresh_point").first()
-    except AnalysisException:
-        return None
-    return None if row is None else row["applied_through"]
-
-
-def merged_totals(
-    serving: DataFrame,
-    layer: SpeedLayer,
-    *,
-    after_offset: int | None = None,
-    stream_adds_country: bool = True,
-) -> DataFrame:
-    """Serving rows plus the speed layer's committed increments (only those after
-    ``after_offset`` when a refresh point is given)."""
-    stream = layer.key_totals() if after_offset is None else layer.increments(after_offset)
-    return merge.merge_totals(serving, stream, stream_adds_country=stream_adds_country)
-
-
-def merged_report(merged: DataFrame) -> DataFrame:
-    """Yearly averages of merged totals."""
-    return report.team_report(merged)
-
 
-def lookup(merged: DataFrame, club: str, year: int) -> DataFrame:
+def lookup(merged: DataFrame, club: str | None, year: int | None) -> DataFrame:
     """The merged totals of one club in one year (exact text match), or no row."""
     return merged.filter((F.col("club") == F.lit(club)) & (F.col("year") == F.lit(year)))
 
 
-def history(merged: DataFrame, club: str) -> DataFrame:
+def history(merged: DataFrame, club: str | None) -> DataFrame:
     """All yearly merged totals of one club, ascending year.  The club is compared as
     a whole value, so ``c II`` or ``c!x`` never match ``c``.
     """

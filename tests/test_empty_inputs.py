@@ -19,7 +19,7 @@ TABLES = (
 JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if not name.startswith("_") and fn.__module__ == jobs.__name__
-    and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     and inspect.signature(fn).return_annotation in ("DataFrame", jobs.DataFrame)
 )
 
@@ -38,6 +38,8 @@ COVERING = (
     "cells_pivot", "event_rejects", "speed_layer_stream", "submissions_to_report", "new_player_publish",
     "page_scrape_extract", "page_fetch_gaps", "money_parse", "rankings_archive_ingest",
     "quarantine_summary", "edition_coverage", "club_year_changes",
+    "club_squad_turnover", "player_transfers", "club_rival_comparison", "club_standings", "repaired_team_report",
+    "absorb_streamed_players",
 )
 
 
