@@ -6,25 +6,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.outputs import checkpoint
+
 # Largest side broadcast to every task.  Ranking lookups (countries x years), the
 # edition list and page lists stay far below it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast after counting it; beyond ``max_rows`` leave it to
-    a shuffle join (with adaptive skew handling) instead.
+    """Write ``small`` to the checkpoint folder, so that it is computed once, count it and mark it
+    for broadcast; beyond ``max_rows`` leave it to a shuffle join (with adaptive skew handling).
     """
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    written = checkpoint(small)
+    return F.broadcast(written) if written.count() <= max_rows else written
 
 
 def spread_for_cpu_work(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work (parsing pages or
     messages) when the input has fewer partitions than the session's parallelism,
     as a single large file does.  Inputs already split into enough partitions, as
-    large tables are, are left alone and cost no shuffle.  A streaming input is left
+    large tables are, are left alone and cost no shuffle.  Call it right behind a table's scan:
+    asking a frame for its partitions runs the shuffles before it.  A streaming input is left
     as it is; its micro-batches are spread when they are processed.
     """
     if df.isStreaming:

@@ -50,7 +50,9 @@ def _clean_rankings(spark, folder):
 
 
 def _batch(spark: SparkSession, folder: str) -> B.BatchView:
-    return B.build_batch_view(spark, landed_players(spark, folder), landed_rankings(spark, folder), _layout(spark, folder))
+    """The whole batch layer, written to a new folder, so readers of an earlier build finish undisturbed."""
+    layout = B.BatchLayout(fresh_folder(spark, f"batch-{_tag(folder)}"))
+    return B.build_batch_view(spark, landed_players(spark, folder), landed_rankings(spark, folder), layout)
 
 
 def _serving(spark: SparkSession, folder: str) -> DataFrame:
