@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.partitioning import bounded_broadcast
-from ..sources.outputs import checkpoint
 from .text_columns import add_columns
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -144,7 +143,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     within a block is one blank.  A null or empty page has an empty text.  A page whose url is
     null or has no host is judged by its elements alone.
     """
-    low = bounded_broadcast(checkpoint(unimportant_branches(pages)))
+    low = bounded_broadcast(unimportant_branches(pages))
     own = [c for c in pages.columns if c.lower() != "text"]
     joined = pages.select(*own, F.lower(F.regexp_extract("url", HOST, 1)).alias("_host")).join(low, F.col("_host") == F.col("site"), "left")
 

@@ -24,6 +24,8 @@ from .word_hashes import mix
 #: words are cut, which bounds the lattices and keeps their probabilities within a double's range.
 WORD = re.compile(rb" {0,16}[^ \n]{1,48}| {1,64}|\n")
 BLANK = "▁"
+#: Text whose lattices are in memory at once; they take about a hundred times as much.
+SLICE_BYTES = 1 << 20
 
 
 class PieceLattices:
@@ -63,7 +65,7 @@ class PieceLattices:
                 after[states[piece[: size - 1]] * 256 + piece[size - 1]] = state
         self.keys = np.array(sorted(after))
         self.next = np.array([after[k] for k in self.keys.tolist()])
-        self.state_piece = np.full(len(states), self.none, np.int32)
+        self.state_piece = np.full(len(states), self.none, np.min_scalar_type(self.none))
         for piece, number in pieces.items():
             self.state_piece[states[piece]] = number
 
@@ -89,7 +91,7 @@ class PieceLattices:
 
     def _find_pieces(self, byte: np.ndarray, alive: np.ndarray, level: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """By size and node: the piece of that many bytes that ends at the node."""
-        found = np.full((self.longest + 1, len(byte)), self.none, np.int32)
+        found = np.full((self.longest + 1, len(byte)), self.none, self.state_piece.dtype)
         place = np.repeat(np.arange(len(alive)), alive)
         rank = np.arange(len(byte)) - level[place]
         open_ = np.flatnonzero(place < lengths[rank])
@@ -179,7 +181,7 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", seed: int =
         return encode
 
     keyed = docs.withColumn("sampling_key", F.xxhash64(F.lit(seed), F.col(key)))
-    return add_columns(keyed, "pieces array<int>", start).drop("sampling_key")
+    return add_columns(keyed, "pieces array<int>", start, limit=SLICE_BYTES).drop("sampling_key")
 
 
 def join_pieces(encoded: DataFrame, model: str) -> DataFrame:
