@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..sources.outputs import checkpoint
 from .components import connected_components
-from .key_exchange import NO_ID, document_ids, exchange, grouped, packed, received
+from .key_exchange import NO_ID, document_ids, exchange, grouped, packed, received, to_bytes
 from .text_columns import text_bytes
 from .word_hashes import WordHasher, mix, ngrams, owners
 
@@ -136,7 +136,7 @@ def shared_keys(docs: DataFrame, threshold: int) -> DataFrame:
             sizes, rows = np.diff(starts), owners(starts)
             sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
             whole = sums[starts[1:]] - sums[starts[:-1]]
-            yield int(whole[0] % np.uint64(parts)), True, whole.tobytes(), ids.tobytes(), sizes.astype(np.uint32).tobytes()
+            yield int(whole[0] % np.uint64(parts)), True, to_bytes(whole), ids.tobytes(), sizes.astype(np.uint32).tobytes()
             keys, key_rows = [], []
             for row in np.flatnonzero((sizes > 0) & (sizes <= light)):
                 own = mix(subset_keys(shingles[starts[row] : starts[row + 1]], threshold)) | np.uint64(SUBSET_KEY)

@@ -18,6 +18,8 @@ from .text_columns import slices
 PACKED = "part int, settled boolean, keys binary, ids binary, counts binary"
 TYPES = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
 NAMES = ["part", "settled", "keys", "ids", "counts"]
+#: Keys travel without their highest byte.  Most of it shows in the partition they go to.
+KEY_BYTES = 7
 NO_ID = np.iinfo(np.int64).min  # stands for a null id while packed
 
 
@@ -43,6 +45,17 @@ def exchange(
     return chosen.mapInArrow(run, PACKED).repartitionById(parts, "part").mapInArrow(receive, schema)
 
 
+def to_bytes(keys: np.ndarray) -> bytes:
+    return np.ascontiguousarray(keys).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    """The keys, with 0 for their highest byte."""
+    keys = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
+    return keys.view(np.uint64).ravel()
+
+
 def packed_batch(rows: Iterator[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [[]] * len(NAMES)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TYPES)], names=NAMES)
@@ -67,14 +80,14 @@ def packed(
     for target, first, last in zip(present.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(keys)]):
         changes = np.flatnonzero(np.diff(rows[first:last], prepend=-1))
         counts = np.diff(changes, append=last - first).astype(np.uint32)
-        yield target, settled, keys[first:last].tobytes(), ids[rows[first:last][changes]].tobytes(), counts.tobytes()
+        yield target, settled, to_bytes(keys[first:last]), ids[rows[first:last][changes]].tobytes(), counts.tobytes()
 
 
 def received(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
     """The packed rows as arrays: settled, keys, ids, counts."""
     for batch in batches:
         for settled, keys, ids, counts in zip(*(batch.column(name).to_pylist() for name in NAMES[1:])):
-            yield settled, np.frombuffer(keys, np.uint64), np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)
+            yield settled, from_bytes(keys), np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)
 
 
 def grouped(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

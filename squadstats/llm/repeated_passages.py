@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .key_exchange import NO_ID, PACKED, document_ids, exchange, grouped, packed, packed_batch, received
+from .key_exchange import KEY_BYTES, NO_ID, PACKED, document_ids, exchange, from_bytes, grouped, packed, packed_batch, received, to_bytes
 from .text_columns import add_columns, text_bytes
 from .word_hashes import WordHasher, mix, ngrams, owners
 
@@ -45,8 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             for row, repeated in enumerate(part.column("repeated_windows").to_pylist()):
                 own = data[bounds[row] : bounds[row + 1]].tobytes().split()
                 if repeated:
-                    known = np.frombuffer(repeated, np.uint64)
-                    at = np.flatnonzero(np.isin(windows[starts[row] : starts[row + 1] - window + 1], known))
+                    own_windows = from_bytes(to_bytes(windows[starts[row] : starts[row + 1] - window + 1]))
+                    at = np.flatnonzero(np.isin(own_windows, from_bytes(repeated)))
                     changes = np.zeros(len(own) + 1, np.int64)
                     changes[at] += 1
                     changes[at + window] -= 1
@@ -120,7 +120,7 @@ def by_document(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     """A row for each id, with its keys as bytes."""
     order = np.argsort(ids, kind="stable")
     present, firsts = np.unique(ids[order], return_index=True)
-    offsets = np.append(firsts, len(keys)).astype(np.int32) * np.int32(8)
-    data = pa.py_buffer(np.ascontiguousarray(keys[order]))
+    offsets = np.append(firsts, len(keys)).astype(np.int32) * np.int32(KEY_BYTES)
+    data = pa.py_buffer(to_bytes(keys[order]))
     windows = pa.Array.from_buffers(pa.binary(), len(present), [None, pa.py_buffer(offsets), data])
     return pa.RecordBatch.from_arrays([pa.array(present), windows], names=["repeated_in", "repeated_windows"])
