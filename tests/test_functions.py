@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from squadstats.functions import money
 from squadstats.functions.averages import dash_if_null, money_average, rounded_average
