@@ -12,19 +12,24 @@ threshold.  Finding the links follows the size of the sets:
 The boundary between them is where listing subsets begins to cost more than scanning lists.
 Sets that agree on enough keys form families, and within a family the sets themselves are
 compared.  Documents that merely share a passage agree on few blocks and form no family.
+
+Agreement is counted with the smallest document on each list.  Where common passages fill a
+document, many others may stand between it and its partner, so documents that agree with others on
+many blocks look for partners once more, by keys that only similar sets have in common.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.partitioning import bounded_broadcast
 from ..sources.outputs import checkpoint
 from .components import connected_components
 from .key_exchange import NO_ID, document_ids, exchange, grouped, packed, received, to_bytes
@@ -39,11 +44,16 @@ SPARE_BLOCKS = 16
 #: Share of its blocks on which a pair must agree for a place in one family.  Linked pairs agree
 #: on a third or more; pairs that share a passage, on a few hundredths.
 FAMILY_SHARE = 0.125
+#: Hashes in a key that only similar sets have in common: each agrees with a chance equal to the
+#: similarity.  There are as many keys as leave a linked pair a chance of MISSED to have none in common.
+KEY_HASHES = 10
+MISSED = 1e-8
 #: Cost of scanning an inverted list, in subsets listed.
 SCAN_COST = 8
 #: Documents of a family that are compared at once; larger families are compared part by part.
 FAMILY_PART = 1000
-SUBSET_KEY = 31  # the key kinds below it are size classes
+SUBSET_KEY = 31  # a key that suffices for a place in one family; the kinds below it are size classes
+AGREEMENTS = "a long, b long, share double, size long"
 
 
 class ShingleSets:
@@ -158,6 +168,37 @@ def shared_keys(docs: DataFrame, threshold: int) -> DataFrame:
 
         return send
 
+    return exchange(docs, start, agreements(threshold), AGREEMENTS)
+
+
+def similar_keys(docs: DataFrame, threshold: int) -> DataFrame:
+    """Rows of the first kind of ``shared_keys``, from keys that only similar sets have in common."""
+    count = ceil(log(MISSED) / log1p(-((threshold / 100) ** KEY_HASHES)))
+    multipliers = np.random.default_rng(20240307).integers(1, 1 << 63, (count, KEY_HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def start():
+        sets = ShingleSets()
+
+        def send(part: pa.RecordBatch, parts: int) -> Iterator[tuple]:
+            ids = document_ids(part)
+            shingles, starts = sets(part.column("text"))
+            rows = np.flatnonzero((np.diff(starts) > 0) & (ids != NO_ID))
+            if not len(rows):
+                return
+            keys = np.zeros((len(rows), count), np.uint64)
+            for place, own in enumerate(multipliers):
+                for multiplier in own:
+                    keys[:, place] = mix(keys[:, place] + np.minimum.reduceat(shingles * multiplier, starts[rows]))
+            yield from packed(keys.ravel() | np.uint64(SUBSET_KEY), np.repeat(rows, count), ids, parts)
+
+        return send
+
+    return exchange(docs, start, agreements(threshold), AGREEMENTS)
+
+
+def agreements(threshold: int):
+    """A function that turns the keys and sets received into the rows that ``shared_keys`` describes."""
+
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["a", "b", "share", "size"]
         keys, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
@@ -180,7 +221,7 @@ def shared_keys(docs: DataFrame, threshold: int) -> DataFrame:
         columns = [pa.array(own[firsts]), pa.array(smallest[firsts]), pa.array(np.add.reduceat(weight, firsts)), pa.nulls(len(firsts), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return exchange(docs, start, receive, "a long, b long, share double, size long")
+    return receive
 
 
 def compared(threshold: int):
@@ -227,13 +268,18 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """
     found = checkpoint(shared_keys(docs, threshold))
     sets = found.where("share is null").select(F.col("a").alias("doc_id"), F.col("b").alias("whole"), "size")
-    agreeing = found.where("a != b and share is not null").groupBy("a", "b").agg(F.sum("share").alias("share"))
-    families = connected_components(agreeing.where(F.col("share") >= FAMILY_SHARE).select("a", "b"))
-    members = sets.where("size > 0").join(families, F.col("doc_id") == F.col("node"))
     # Of documents with equal sets, one is compared for all.
-    distinct = members.groupBy("component", "whole", "size").agg(F.min("doc_id").alias("first"))
-    copies = members.join(distinct, ["component", "whole", "size"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    links = checkpoint(copies.where("a != b").union(compared_families(docs, distinct, threshold)))
+    known = sets.where(F.col("size") > 0).where(F.col("doc_id") != int(NO_ID))
+    distinct = checkpoint(known.groupBy("whole", "size").agg(F.min("doc_id").alias("first")))
+    copies = known.join(distinct, ["whole", "size"]).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    agreeing = checkpoint(found.where("a != b and share is not null").groupBy("a", "b").agg(F.sum("share").alias("share")))
+    crowded = agreeing.groupBy("a").agg(F.sum("share").alias("share")).where(F.col("share") >= FAMILY_SHARE)
+    again = bounded_broadcast(crowded.join(distinct, F.col("a") == F.col("first"), "left_semi").select("a"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    similar = similar_keys(texts.join(again, F.col("doc_id") == F.col("a"), "left_semi"), threshold).where("a != b")
+    families = connected_components(agreeing.where(F.col("share") >= FAMILY_SHARE).select("a", "b").union(similar.select("a", "b")))
+    members = distinct.join(families, F.col("first") == F.col("node")).select("component", "first")
+    links = checkpoint(copies.union(compared_families(docs, members, threshold)))
     groups = connected_components(links)
     return sets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         F.nullif("doc_id", F.lit(int(NO_ID))).alias("doc_id"),

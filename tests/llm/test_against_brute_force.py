@@ -1,5 +1,6 @@
 """Operators on word sequences, compared with the plainest program that gives their result."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -153,6 +154,16 @@ def test_a_large_family_is_compared_in_parts(spark, monkeypatch):
     assert rows(jaccard_groups.similar_groups(frame)) == expected_groups(texts)
 
 
+def test_near_copies_among_common_passages(spark):
+    chance = random.Random(5)
+    passages = [[f"w{chance.randrange(5000)}" for _ in range(25)] for _ in range(30)]
+    texts = [sum(chance.sample(passages, 3), []) for _ in range(1500)]
+    texts += [[*text[:40], "changed", *text[41:]] for text in chance.sample(texts, 300)]
+    docs = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = jaccard_groups.similar_groups(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert rows(found) == Counter(expected_groups(docs))
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     texts = {tuple(r) for r in docs.collect()}
     smallest = {d for d, _, component in expected_groups([tuple(r) for r in docs.collect()]) if d == component}
