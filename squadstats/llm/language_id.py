@@ -8,13 +8,16 @@ its filter lets through by chance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text_columns import add_columns, share, text_bytes
+from ..sources.outputs import checkpoint
+from .text_columns import add_columns, share, slices, text_bytes
 
 UNDETERMINED = "und"
 #: Texts of each language that the filters are learned from, about.
@@ -45,42 +48,27 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, bounds
 
 
+def slots_of(found: np.ndarray) -> list[np.ndarray]:
+    """The slots that n-grams have in the table of filters."""
+    return [found.astype(np.uint32) * np.uint32(m) >> np.uint32(32 - SLOT_BITS) for m in MULTIPLIERS]
+
+
 class LanguageFilters:
-    """The table of filters, learned from texts by language."""
-
-    def __init__(self, texts: dict[str, list[str]]) -> None:
-        self.languages = sorted(texts, key=lambda x: (-len(texts[x]), x))
-        if len(self.languages) > 64:
-            raise ValueError("a slot has bits for 64 languages")
-        kinds, frequencies = [], []
-        for language in self.languages:
-            kind, count = np.unique(grams(pa.array(texts[language], pa.string()))[0], return_counts=True)
-            count = np.where(kind == 0, 0, count)
-            kinds.append(kind)
-            frequencies.append(count / max(count.sum(), 1))
-        every = np.unique(np.concatenate([np.empty(0, np.uint32), *kinds]))
-        most = np.zeros(len(every))
-        for kind, frequency in zip(kinds, frequencies):
-            at = np.searchsorted(every, kind)
-            most[at] = np.maximum(most[at], frequency)
-        self.slots = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << max(len(self.languages), 1)) - 1))
-        for bit, (kind, frequency) in enumerate(zip(kinds, frequencies)):
-            own = kind[(frequency > 0) & (frequency >= LEAST_SHARE * most[np.searchsorted(every, kind)])]
-            for slot in self._slots(own):
-                self.slots[slot] |= self.slots.dtype.type(1 << bit)
-        filled = [np.mean((self.slots >> self.slots.dtype.type(b)) & self.slots.dtype.type(1)) for b in range(len(self.languages))]
+    """The filters of all languages: ``slots`` has a bit for each language in each slot."""
+
+    def __init__(self, languages: list[str], slots: np.ndarray) -> None:
+        self.languages = languages
+        self.slots = slots.astype(np.min_scalar_type((1 << max(len(languages), 1)) - 1))
+        filled = [np.mean((self.slots >> self.slots.dtype.type(b)) & self.slots.dtype.type(1)) for b in range(len(languages))]
         #: Chance that a filter has an n-gram which its language lacks.
         self.false_rates = np.array(filled) ** len(MULTIPLIERS)
 
-    def _slots(self, found: np.ndarray):
-        return [found * np.uint32(m) >> np.uint32(32 - SLOT_BITS) for m in MULTIPLIERS]
-
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text, and the share of its n-grams that the language has."""
         found, bounds = grams(texts)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        one, other = self._slots(found)
+        one, other = slots_of(found)
         present = self.slots[one] & self.slots[other]
         present[found == 0] = 0
         totals = between(found != 0, bounds)
@@ -98,20 +86,61 @@ def between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """(language, gram, n): how often the texts (language, text) of each language have each n-gram."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for language in pc.unique(part.column("language")).to_pylist():
+                    own = part.filter(pc.equal(part.column("language"), language))
+                    found = grams(own.column("text"))[0]
+                    kinds, counts = np.unique(found[found != 0], return_counts=True)
+                    columns = [pa.array(np.full(len(kinds), language, np.int32)), pa.array(kinds.astype(np.int64)), pa.array(counts)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["language", "gram", "n"])
+
+    return texts.mapInArrow(run, "language int, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
+
+
+def filled_slots(known: DataFrame) -> DataFrame:
+    """(slot, languages): the slots of the n-grams of ``known`` (gram, languages), with the bits of all languages there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slot in slots_of(batch.column("gram").to_numpy()):
+                yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), batch.column("languages")], names=["slot", "languages"])
+
+    return known.mapInArrow(run, "slot long, languages long").groupBy("slot").agg(F.bit_or("languages").alias("languages"))
+
+
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
     """Filters for each value of ``lang`` in ``labelled`` (doc_id, text, lang), learned from about
     ``sample`` texts of each.  Rows are chosen by a hash of doc_id; those with a null are left out.
+
+    N-grams are counted and compared where the texts are.  The driver gets the filled slots, a
+    million at most, however long the texts.
     """
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return LanguageFilters({})
-    rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, sample / n) * 2**31))])
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    languages = sorted(sizes, key=lambda x: (-sizes[x], x))
+    if len(languages) > 64:
+        raise ValueError("a slot has bits for 64 languages")
+    slots = np.zeros(1 << SLOT_BITS, np.uint64)
+    if not languages:
+        return LanguageFilters(languages, slots)
+    rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, sample / n) * 2**31))])
+    places = F.create_map(*[F.lit(x) for place, lang in enumerate(languages) for x in (lang, place)])
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < rates[F.col("lang")])
-    texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in chosen.select("lang", F.col("text").cast("string")).collect():
-        texts[row[0]].append(row[1])
-    return LanguageFilters({lang: own for lang, own in texts.items() if own})
+    counts = checkpoint(gram_counts(chosen.select(places[F.col("lang")].alias("language"), F.col("text").cast("string").alias("text"))))
+    totals = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("total")))  # a row for each language
+    frequency = F.struct((F.col("n") / F.col("total")).alias("share"), F.expr("shiftleft(1L, language)").alias("bit"))
+    shares = counts.join(totals, "language").groupBy("gram").agg(F.collect_list(frequency).alias("shares"))
+    least = LEAST_SHARE * F.array_max("shares")["share"]
+    frequent = F.filter("shares", lambda x: x["share"] >= least)
+    bits = F.aggregate(frequent, F.lit(0).cast("long"), lambda all_, x: all_.bitwiseOR(x["bit"]))
+    filled = filled_slots(shares.select("gram", bits.alias("languages"))).toArrow()
+    slots[filled.column("slot").to_numpy()] = filled.column("languages").to_numpy().view(np.uint64)
+    return LanguageFilters(languages, slots)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
