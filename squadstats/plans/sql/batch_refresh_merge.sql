@@ -1,174 +1,2 @@
-WITH
-players AS (
-  SELECT
-    nationality || year AS country_year,
-    CASE WHEN regexp_full_match(trim(row_index), '[+-]?[0-9]+') THEN TRY_CAST(trim(row_index) AS BIGINT) END AS row_index,
-    id,
-    name,
-    CASE WHEN regexp_full_match(trim(age), '[+-]?[0-9]+') THEN TRY_CAST(trim(age) AS INTEGER) END AS age,
-    nationality,
-    CASE WHEN regexp_full_match(trim(overall), '[+-]?[0-9]+') THEN TRY_CAST(trim(overall) AS INTEGER) END AS overall,
-    CASE WHEN regexp_full_match(trim(potential), '[+-]?[0-9]+') THEN TRY_CAST(trim(potential) AS INTEGER) END AS potential,
-    club,
-    CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(value) AS DECIMAL(18,4)) END AS value,
-    CASE WHEN regexp_full_match(trim(wage), '[+-]?[0-9]+') THEN TRY_CAST(trim(wage) AS INTEGER) END AS wage,
-    CASE WHEN regexp_full_match(trim(pac), '[+-]?[0-9]+') THEN TRY_CAST(trim(pac) AS INTEGER) END AS pac,
-    CASE WHEN regexp_full_match(trim(sho), '[+-]?[0-9]+') THEN TRY_CAST(trim(sho) AS INTEGER) END AS sho,
-    CASE WHEN regexp_full_match(trim(pas), '[+-]?[0-9]+') THEN TRY_CAST(trim(pas) AS INTEGER) END AS pas,
-    CASE WHEN regexp_full_match(trim(dri), '[+-]?[0-9]+') THEN TRY_CAST(trim(dri) AS INTEGER) END AS dri,
-    CASE WHEN regexp_full_match(trim(def), '[+-]?[0-9]+') THEN TRY_CAST(trim(def) AS INTEGER) END AS def,
-    CASE WHEN regexp_full_match(trim(phy), '[+-]?[0-9]+') THEN TRY_CAST(trim(phy) AS INTEGER) END AS phy,
-    game_version,
-    CASE WHEN regexp_full_match(trim(year), '[+-]?[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS year
-  FROM scraped_players
-  WHERE club IS NOT NULL AND club NOT IN ('', '111648', '113974', '114912')
-),
-rankings AS (
-  SELECT
-    country_full || substr(rank_date, 1, 4) AS country_year,
-    CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS INTEGER) END AS id,
-    CASE WHEN regexp_full_match(trim(rank), '[+-]?[0-9]+') THEN TRY_CAST(trim(rank) AS INTEGER) END AS rank,
-    country_full AS nationality,
-    country_abrv,
-    CASE WHEN regexp_full_match(trim(total_points), '[+-]?[0-9]+') THEN TRY_CAST(trim(total_points) AS INTEGER) END AS total_points,
-    CASE WHEN regexp_full_match(trim(previous_points), '[+-]?[0-9]+') THEN TRY_CAST(trim(previous_points) AS INTEGER) END AS previous_points,
-    CASE WHEN regexp_full_match(trim(rank_change), '[+-]?[0-9]+') THEN TRY_CAST(trim(rank_change) AS INTEGER) END AS rank_change,
-    confederation,
-    CASE WHEN regexp_full_match(trim(substr(rank_date, 1, 4)), '[+-]?[0-9]+') THEN TRY_CAST(trim(substr(rank_date, 1, 4)) AS INTEGER) END AS year
-  FROM ranking_releases
-),
-best AS (
-  SELECT country_year, rank, confederation, year
-  FROM (
-    SELECT country_year, rank, confederation, year,
-           row_number() OVER (PARTITION BY country_year ORDER BY rank, confederation) AS pick
-    FROM rankings
-    WHERE rank IS NOT NULL
-  )
-  WHERE pick = 1
-),
-enriched AS (
-  SELECT p.country_year, p.name, p.age, p.nationality, p.club, p.value, p.wage, p.overall,
-         p.potential, p.pac, p.sho, p.pas, p.dri, p.def, p.phy, p.game_version,
-         b.rank, b.confederation, b.year
-  FROM players p
-  JOIN best b ON p.country_year = b.country_year
-),
-totals AS (
-  SELECT
-    club || '!' || CAST(year AS VARCHAR) AS team_year,
-    club,
-    year,
-    CAST(count(*) AS BIGINT) AS num_players,
-    CAST(sum(wage) AS BIGINT) AS sum_wages_thousands,
-    CAST(round_even(sum(value), 0) AS BIGINT) AS sum_player_values_millions,
-    CAST(sum(overall) AS BIGINT) AS overall_ratings,
-    CAST(sum(potential) AS BIGINT) AS potential_ratings,
-    CAST(sum(pac) AS BIGINT) AS pace_ratings,
-    CAST(sum(sho) AS BIGINT) AS shooting_ratings,
-    CAST(sum(pas) AS BIGINT) AS passing_ratings,
-    CAST(sum(dri) AS BIGINT) AS dribbling_ratings,
-    CAST(sum(def) AS BIGINT) AS defending_ratings,
-    CAST(sum(phy) AS BIGINT) AS physical_ratings,
-    CAST(count(*) FILTER (WHERE confederation = 'UEFA') AS BIGINT) AS num_european_players,
-    CAST(count(*) FILTER (WHERE confederation = 'AFC') AS BIGINT) AS num_asian_players,
-    CAST(count(*) FILTER (WHERE confederation = 'CONMEBOL') AS BIGINT) AS num_samerican_players,
-    CAST(count(*) FILTER (WHERE confederation = 'CONCACAF') AS BIGINT) AS num_namerican_players,
-    CAST(count(*) FILTER (WHERE confederation = 'CAF') AS BIGINT) AS num_african_players,
-    CAST(count(*) FILTER (WHERE confederation = 'OFC') AS BIGINT) AS num_oceania_players,
-    CAST(sum(rank) AS BIGINT) AS country_ratings,
-    'GAME ' || lpad(CAST((year + 1) % 100 AS VARCHAR), 2, '0') AS game_version
-  FROM enriched
-  GROUP BY club, year
-),
-serving AS (
-  SELECT club, team_year, year, num_players, sum_wages_thousands AS wages_money,
-         sum_player_values_millions AS values_money, overall_ratings, potential_ratings, pace_ratings, shooting_ratings, passing_ratings, dribbling_ratings, defending_ratings, physical_ratings,
-         num_european_players, num_asian_players, num_samerican_players, num_namerican_players, num_african_players, num_oceania_players, country_ratings, game_version
-  FROM totals
-),
-parsed AS (
-  SELECT msg_offset, value, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS doc
-  FROM player_messages
-),
-fields AS (
-  SELECT
-    msg_offset,
-    value,
-    coalesce(json_type(doc) = 'OBJECT', false) AS is_object,
-    CASE WHEN json_type(doc, '$.team_year') = 'VARCHAR' THEN doc ->> '$.team_year' END AS team_year_text,
-    coalesce(json_type(doc, '$.european') IN ('BOOLEAN', 'NULL'), true) AND coalesce(json_type(doc, '$.african') IN ('BOOLEAN', 'NULL'), true) AND coalesce(json_type(doc, '$.namerican') IN ('BOOLEAN', 'NULL'), true) AND coalesce(json_type(doc, '$.samerican') IN ('BOOLEAN', 'NULL'), true) AND coalesce(json_type(doc, '$.asian') IN ('BOOLEAN', 'NULL'), true) AND coalesce(json_type(doc, '$.oceania') IN ('BOOLEAN', 'NULL'), true) AS flags_ok,
-    coalesce(CASE WHEN json_type(doc, '$.european') = 'BOOLEAN' THEN CAST(doc ->> '$.european' AS BOOLEAN) END, false) AS european,
-      coalesce(CASE WHEN json_type(doc, '$.african') = 'BOOLEAN' THEN CAST(doc ->> '$.african' AS BOOLEAN) END, false) AS african,
-      coalesce(CASE WHEN json_type(doc, '$.namerican') = 'BOOLEAN' THEN CAST(doc ->> '$.namerican' AS BOOLEAN) END, false) AS namerican,
-      coalesce(CASE WHEN json_type(doc, '$.samerican') = 'BOOLEAN' THEN CAST(doc ->> '$.samerican' AS BOOLEAN) END, false) AS samerican,
-      coalesce(CASE WHEN json_type(doc, '$.asian') = 'BOOLEAN' THEN CAST(doc ->> '$.asian' AS BOOLEAN) END, false) AS asian,
-      coalesce(CASE WHEN json_type(doc, '$.oceania') = 'BOOLEAN' THEN CAST(doc ->> '$.oceania' AS BOOLEAN) END, false) AS oceania,
-    CASE WHEN json_type(doc, '$.potential') = 'VARCHAR' AND regexp_full_match(doc ->> '$.potential', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.potential' AS BIGINT) END AS potential,
-      CASE WHEN json_type(doc, '$.overall') = 'VARCHAR' AND regexp_full_match(doc ->> '$.overall', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.overall' AS BIGINT) END AS overall,
-      CASE WHEN json_type(doc, '$.pace') = 'VARCHAR' AND regexp_full_match(doc ->> '$.pace', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.pace' AS BIGINT) END AS pace,
-      CASE WHEN json_type(doc, '$.defending') = 'VARCHAR' AND regexp_full_match(doc ->> '$.defending', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.defending' AS BIGINT) END AS defending,
-      CASE WHEN json_type(doc, '$.shooting') = 'VARCHAR' AND regexp_full_match(doc ->> '$.shooting', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.shooting' AS BIGINT) END AS shooting,
-      CASE WHEN json_type(doc, '$.passing') = 'VARCHAR' AND regexp_full_match(doc ->> '$.passing', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.passing' AS BIGINT) END AS passing,
-      CASE WHEN json_type(doc, '$.dribbling') = 'VARCHAR' AND regexp_full_match(doc ->> '$.dribbling', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.dribbling' AS BIGINT) END AS dribbling,
-      CASE WHEN json_type(doc, '$.physical') = 'VARCHAR' AND regexp_full_match(doc ->> '$.physical', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.physical' AS BIGINT) END AS physical,
-      CASE WHEN json_type(doc, '$.wages') = 'VARCHAR' AND regexp_full_match(doc ->> '$.wages', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.wages' AS BIGINT) END AS wages,
-      CASE WHEN json_type(doc, '$.country') = 'VARCHAR' AND regexp_full_match(doc ->> '$.country', '[+-]?[0-9]+') THEN TRY_CAST(doc ->> '$.country' AS BIGINT) END AS country
-  FROM parsed
-),
-decoded AS (
-  SELECT
-    *,
-    CASE
-      WHEN NOT is_object THEN 'json'
-      WHEN NOT coalesce(regexp_full_match(team_year_text, '(?s)(.+)!([0-9]{4})'), false) THEN 'key'
-      WHEN NOT (potential IS NOT NULL AND overall IS NOT NULL AND pace IS NOT NULL AND defending IS NOT NULL AND shooting IS NOT NULL AND passing IS NOT NULL AND dribbling IS NOT NULL AND physical IS NOT NULL AND wages IS NOT NULL AND country IS NOT NULL AND flags_ok) THEN 'number'
-    END AS reason,
-    regexp_extract(team_year_text, '(?s)^(.+)!([0-9]{4})$', 1) AS club,
-    TRY_CAST(regexp_extract(team_year_text, '(?s)^(.+)!([0-9]{4})$', 2) AS INTEGER) AS year
-  FROM fields
-),
-refresh AS (
-  SELECT (min(msg_offset) + max(msg_offset)) // 2 AS applied_through FROM player_messages
-),
-deltas AS (
-  SELECT msg_offset, club, year, CAST(1 AS BIGINT) AS num_players, wages AS wages_money,
-         overall AS overall_ratings, potential AS potential_ratings, pace AS pace_ratings, shooting AS shooting_ratings, passing AS passing_ratings, dribbling AS dribbling_ratings, defending AS defending_ratings, physical AS physical_ratings,
-         CAST(european AS BIGINT) AS num_european_players, CAST(asian AS BIGINT) AS num_asian_players, CAST(samerican AS BIGINT) AS num_samerican_players, CAST(namerican AS BIGINT) AS num_namerican_players, CAST(african AS BIGINT) AS num_african_players, CAST(oceania AS BIGINT) AS num_oceania_players,
-         country AS country_ratings
-  FROM (SELECT * FROM decoded WHERE msg_offset > (SELECT applied_through FROM refresh))
-  WHERE reason IS NULL
-),
-both_sides AS (
-  SELECT club, year, num_players, wages_money, overall_ratings, potential_ratings, pace_ratings, shooting_ratings, passing_ratings, dribbling_ratings, defending_ratings, physical_ratings, num_european_players, num_asian_players, num_samerican_players, num_namerican_players, num_african_players, num_oceania_players, country_ratings, values_money, game_version FROM serving
-  UNION ALL BY NAME
-  SELECT club, year, num_players, wages_money, overall_ratings, potential_ratings, pace_ratings, shooting_ratings, passing_ratings, dribbling_ratings, defending_ratings, physical_ratings, num_european_players, num_asian_players, num_samerican_players, num_namerican_players, num_african_players, num_oceania_players, country_ratings FROM deltas
-),
-merged AS (
-  SELECT
-    club || '!' || CAST(year AS VARCHAR) AS team_year,
-    club,
-    year,
-    CAST(sum(num_players) AS BIGINT) AS num_players,
-    CAST(sum(wages_money) AS BIGINT) AS wages_money,
-    CAST(sum(values_money) AS BIGINT) AS values_money,
-    CAST(sum(overall_ratings) AS BIGINT) AS overall_ratings,
-    CAST(sum(potential_ratings) AS BIGINT) AS potential_ratings,
-    CAST(sum(pace_ratings) AS BIGINT) AS pace_ratings,
-    CAST(sum(shooting_ratings) AS BIGINT) AS shooting_ratings,
-    CAST(sum(passing_ratings) AS BIGINT) AS passing_ratings,
-    CAST(sum(dribbling_ratings) AS BIGINT) AS dribbling_ratings,
-    CAST(sum(defending_ratings) AS BIGINT) AS defending_ratings,
-    CAST(sum(physical_ratings) AS BIGINT) AS physical_ratings,
-    CAST(sum(num_european_players) AS BIGINT) AS num_european_players,
-    CAST(sum(num_asian_players) AS BIGINT) AS num_asian_players,
-    CAST(sum(num_samerican_players) AS BIGINT) AS num_samerican_players,
-    CAST(sum(num_namerican_players) AS BIGINT) AS num_namerican_players,
-    CAST(sum(num_african_players) AS BIGINT) AS num_african_players,
-    CAST(sum(num_oceania_players) AS BIGINT) AS num_oceania_players,
-    CAST(sum(country_ratings) AS BIGINT) AS country_ratings,
-    coalesce(max(game_version), 'GAME ' || lpad(CAST((year + 1) % 100 AS VARCHAR), 2, '0')) AS game_version
-  FROM both_sides
-  GROUP BY club, year
-)
+-- steps: players, rankings, best, enriched, totals, serving, parsed, fields, decoded, refresh, all_deltas=deltas, deltas=deltas_after_refresh, both_sides, merged
 SELECT team_year, club, year, num_players, wages_money, values_money, overall_ratings, potential_ratings, pace_ratings, shooting_ratings, passing_ratings, dribbling_ratings, defending_ratings, physical_ratings, num_european_players, num_asian_players, num_samerican_players, num_namerican_players, num_african_players, num_oceania_players, country_ratings, game_version FROM merged

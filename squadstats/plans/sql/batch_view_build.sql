@@ -1,90 +1,2 @@
-WITH
-players AS (
-  SELECT
-    nationality || year AS country_year,
-    CASE WHEN regexp_full_match(trim(row_index), '[+-]?[0-9]+') THEN TRY_CAST(trim(row_index) AS BIGINT) END AS row_index,
-    id,
-    name,
-    CASE WHEN regexp_full_match(trim(age), '[+-]?[0-9]+') THEN TRY_CAST(trim(age) AS INTEGER) END AS age,
-    nationality,
-    CASE WHEN regexp_full_match(trim(overall), '[+-]?[0-9]+') THEN TRY_CAST(trim(overall) AS INTEGER) END AS overall,
-    CASE WHEN regexp_full_match(trim(potential), '[+-]?[0-9]+') THEN TRY_CAST(trim(potential) AS INTEGER) END AS potential,
-    club,
-    CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(value) AS DECIMAL(18,4)) END AS value,
-    CASE WHEN regexp_full_match(trim(wage), '[+-]?[0-9]+') THEN TRY_CAST(trim(wage) AS INTEGER) END AS wage,
-    CASE WHEN regexp_full_match(trim(pac), '[+-]?[0-9]+') THEN TRY_CAST(trim(pac) AS INTEGER) END AS pac,
-    CASE WHEN regexp_full_match(trim(sho), '[+-]?[0-9]+') THEN TRY_CAST(trim(sho) AS INTEGER) END AS sho,
-    CASE WHEN regexp_full_match(trim(pas), '[+-]?[0-9]+') THEN TRY_CAST(trim(pas) AS INTEGER) END AS pas,
-    CASE WHEN regexp_full_match(trim(dri), '[+-]?[0-9]+') THEN TRY_CAST(trim(dri) AS INTEGER) END AS dri,
-    CASE WHEN regexp_full_match(trim(def), '[+-]?[0-9]+') THEN TRY_CAST(trim(def) AS INTEGER) END AS def,
-    CASE WHEN regexp_full_match(trim(phy), '[+-]?[0-9]+') THEN TRY_CAST(trim(phy) AS INTEGER) END AS phy,
-    game_version,
-    CASE WHEN regexp_full_match(trim(year), '[+-]?[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS year
-  FROM scraped_players
-  WHERE club IS NOT NULL AND club NOT IN ('', '111648', '113974', '114912')
-),
-rankings AS (
-  SELECT
-    country_full || substr(rank_date, 1, 4) AS country_year,
-    CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS INTEGER) END AS id,
-    CASE WHEN regexp_full_match(trim(rank), '[+-]?[0-9]+') THEN TRY_CAST(trim(rank) AS INTEGER) END AS rank,
-    country_full AS nationality,
-    country_abrv,
-    CASE WHEN regexp_full_match(trim(total_points), '[+-]?[0-9]+') THEN TRY_CAST(trim(total_points) AS INTEGER) END AS total_points,
-    CASE WHEN regexp_full_match(trim(previous_points), '[+-]?[0-9]+') THEN TRY_CAST(trim(previous_points) AS INTEGER) END AS previous_points,
-    CASE WHEN regexp_full_match(trim(rank_change), '[+-]?[0-9]+') THEN TRY_CAST(trim(rank_change) AS INTEGER) END AS rank_change,
-    confederation,
-    CASE WHEN regexp_full_match(trim(substr(rank_date, 1, 4)), '[+-]?[0-9]+') THEN TRY_CAST(trim(substr(rank_date, 1, 4)) AS INTEGER) END AS year
-  FROM ranking_releases
-),
-best AS (
-  SELECT country_year, rank, confederation, year
-  FROM (
-    SELECT country_year, rank, confederation, year,
-           row_number() OVER (PARTITION BY country_year ORDER BY rank, confederation) AS pick
-    FROM rankings
-    WHERE rank IS NOT NULL
-  )
-  WHERE pick = 1
-),
-enriched AS (
-  SELECT p.country_year, p.name, p.age, p.nationality, p.club, p.value, p.wage, p.overall,
-         p.potential, p.pac, p.sho, p.pas, p.dri, p.def, p.phy, p.game_version,
-         b.rank, b.confederation, b.year
-  FROM players p
-  JOIN best b ON p.country_year = b.country_year
-),
-totals AS (
-  SELECT
-    club || '!' || CAST(year AS VARCHAR) AS team_year,
-    club,
-    year,
-    CAST(count(*) AS BIGINT) AS num_players,
-    CAST(sum(wage) AS BIGINT) AS sum_wages_thousands,
-    CAST(round_even(sum(value), 0) AS BIGINT) AS sum_player_values_millions,
-    CAST(sum(overall) AS BIGINT) AS overall_ratings,
-    CAST(sum(potential) AS BIGINT) AS potential_ratings,
-    CAST(sum(pac) AS BIGINT) AS pace_ratings,
-    CAST(sum(sho) AS BIGINT) AS shooting_ratings,
-    CAST(sum(pas) AS BIGINT) AS passing_ratings,
-    CAST(sum(dri) AS BIGINT) AS dribbling_ratings,
-    CAST(sum(def) AS BIGINT) AS defending_ratings,
-    CAST(sum(phy) AS BIGINT) AS physical_ratings,
-    CAST(count(*) FILTER (WHERE confederation = 'UEFA') AS BIGINT) AS num_european_players,
-    CAST(count(*) FILTER (WHERE confederation = 'AFC') AS BIGINT) AS num_asian_players,
-    CAST(count(*) FILTER (WHERE confederation = 'CONMEBOL') AS BIGINT) AS num_samerican_players,
-    CAST(count(*) FILTER (WHERE confederation = 'CONCACAF') AS BIGINT) AS num_namerican_players,
-    CAST(count(*) FILTER (WHERE confederation = 'CAF') AS BIGINT) AS num_african_players,
-    CAST(count(*) FILTER (WHERE confederation = 'OFC') AS BIGINT) AS num_oceania_players,
-    CAST(sum(rank) AS BIGINT) AS country_ratings,
-    'GAME ' || lpad(CAST((year + 1) % 100 AS VARCHAR), 2, '0') AS game_version
-  FROM enriched
-  GROUP BY club, year
-),
-serving AS (
-  SELECT club, team_year, year, num_players, sum_wages_thousands AS wages_money,
-         sum_player_values_millions AS values_money, overall_ratings, potential_ratings, pace_ratings, shooting_ratings, passing_ratings, dribbling_ratings, defending_ratings, physical_ratings,
-         num_european_players, num_asian_players, num_samerican_players, num_namerican_players, num_african_players, num_oceania_players, country_ratings, game_version
-  FROM totals
-)
+-- steps: players, rankings, best, enriched, totals, serving
 SELECT team_year, year, num_players, wages_money, values_money, overall_ratings, potential_ratings, pace_ratings, shooting_ratings, passing_ratings, dribbling_ratings, defending_ratings, physical_ratings, num_european_players, num_asian_players, num_samerican_players, num_namerican_players, num_african_players, num_oceania_players, country_ratings, game_version FROM serving

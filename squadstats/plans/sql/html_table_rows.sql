@@ -1,17 +1,2 @@
-WITH
-bodies AS (
-  SELECT page_id, url, status,
-         regexp_extract(html, '(?is)<tbody(?:[\s/][^>]*)?>(.*?)(?:</tbody\s*>|$)', 1) AS body
-  FROM listing_pages
-  WHERE html IS NOT NULL AND regexp_matches(html, '(?i)<tbody[\s>/]')
-),
-rows AS (
-  SELECT page_id, url, status, CAST(pos - 2 AS INTEGER) AS row_pos,
-         CAST(len(string_split_regex(piece, '(?i)<td[\s>/]')) - 1 AS INTEGER) AS n_cells
-  FROM (
-    SELECT page_id, url, status, unnest(parts) AS piece, generate_subscripts(parts, 1) AS pos
-    FROM (SELECT page_id, url, status, string_split_regex(body, '(?i)<tr[\s>/]') AS parts FROM bodies)
-  )
-  WHERE pos > 1
-)
+-- steps: bodies, rows
 SELECT page_id, row_pos, n_cells FROM rows

@@ -1,21 +1,4 @@
-WITH
-manifest AS (
-  SELECT roster_id, CAST(61 * i AS INTEGER) AS page_offset, label, year,
-         'https://ratings.example.org/players?r=' || roster_id || '&set=true&offset=' || CAST(61 * i AS VARCHAR) AS url
-  FROM editions, range(300) AS r(i)
-),
-fetches AS (
-  SELECT page_id, url, fetched_at, status,
-         coalesce(status = 200 AND html IS NOT NULL AND regexp_matches(html, '(?i)<tbody[\s>/]'), false) AS usable
-  FROM listing_pages
-)
-, per_url AS (
-  SELECT url, CAST(count(*) AS BIGINT) AS attempts,
-         arg_max(status, (fetched_at, page_id)) AS last_status,
-         bool_or(usable) AS any_usable
-  FROM fetches
-  GROUP BY url
-)
+-- steps: manifest, fetches, per_url
 SELECT m.roster_id, m.page_offset, m.url, coalesce(p.attempts, 0) AS attempts, p.last_status
 FROM manifest m
 LEFT JOIN per_url p ON m.url = p.url

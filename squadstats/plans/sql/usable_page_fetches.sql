@@ -1,9 +1,4 @@
-WITH
-fetches AS (
-  SELECT page_id, url, fetched_at, status,
-         coalesce(status = 200 AND html IS NOT NULL AND regexp_matches(html, '(?i)<tbody[\s>/]'), false) AS usable
-  FROM listing_pages
-)
+-- steps: fetches
 SELECT url, page_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
        regexp_extract(url, '[?&]r=([^&#]*)', 1) AS roster_id,
        CAST(regexp_extract(url, '[?&]offset=([^&#]*)', 1) AS INTEGER) AS page_offset
