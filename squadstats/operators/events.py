@@ -114,16 +114,16 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def valid_events(decoded: DataFrame) -> DataFrame:
-    """Typed records of the messages that can be applied."""
+def valid_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed records of the messages that can be applied, and the columns named in ``keep``."""
     return decoded.filter(F.col("reason").isNull()).select(
-        "msg_offset", "club", "year", *EVENT_FLAGS, *EVENT_MEASURES
+        "msg_offset", "club", "year", *EVENT_FLAGS, *EVENT_MEASURES, *keep
     )
 
 
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """Messages that cannot be applied, unchanged, with the first reason found."""
-    return decoded.filter(F.col("reason").isNotNull()).select("msg_offset", "value", "reason")
+def rejected_messages(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages that cannot be applied, unchanged, with the first reason found and the columns named in ``keep``."""
+    return decoded.filter(F.col("reason").isNotNull()).select("msg_offset", "value", "reason", *keep)
 
 
 def status_lines(decoded: DataFrame) -> DataFrame:
@@ -133,9 +133,10 @@ def status_lines(decoded: DataFrame) -> DataFrame:
     )
 
 
-def event_deltas(events: DataFrame) -> DataFrame:
+def event_deltas(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Counter increments of each valid message: one player, one per set flag, and the
-    ten measures added to their sums.  Flags are independent of each other.
+    ten measures added to their sums.  Flags are independent of each other.  Columns named in
+    ``keep`` follow unchanged.
     """
     by_field = {r.event_field: r.total for r in RATINGS}
     return events.select(
@@ -145,7 +146,8 @@ def event_deltas(events: DataFrame) -> DataFrame:
         *[F.col(field).alias(total) for field, total in by_field.items()],
         *[F.col(r.event_flag).cast("long").alias(r.total) for r in REGIONS],
         F.col("country").alias("country_ratings"),
-    ).select(*DELTA_COLUMNS)
+        *keep,
+    ).select(*DELTA_COLUMNS, *keep)
 
 
 def stream_totals(deltas: DataFrame) -> DataFrame:

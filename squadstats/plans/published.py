@@ -1,8 +1,8 @@
 """Published versions of the serving view.
 
 Each version is written whole into a folder of its own; then a small record names the folder and
-the last message offset that the version counts.  Readers take the newest record, so they see a
-complete version with the right offset, and those who read an earlier one finish undisturbed.
+the last message that the version counts in each partition of the topic.  Readers take the newest record, so they see a
+complete version with the right offsets, and those who read an earlier one finish undisturbed.
 The location is the caller's: under a lasting path, a later application finds the view there.
 """
 
@@ -16,34 +16,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import merge
+from ..streaming.offsets import STORED_PLACE, Place, by_partition, is_after, with_partition
 
-RECORD = "version long, folder string, applied_offset long"
+RECORD = f"version long, folder string, applied {STORED_PLACE}"
 
 
 class PublishedView:
-    """The serving view at ``root``: totals per club and year, up to a message offset."""
+    """The serving view at ``root``: totals per club and year, up to a place in the topic."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _latest(self) -> tuple[str, int | None] | None:
+    def _latest(self) -> tuple[str, dict[int, int]] | None:
         try:
             records = self.spark.read.schema(RECORD).json(f"{self.root}/records")
         except AnalysisException:
             return None
         row = records.orderBy(F.desc("version")).first()
-        return None if row is None else (row["folder"], row["applied_offset"])
+        return None if row is None else (row["folder"], dict(map(tuple, row["applied"])))
 
-    def publish(self, serving: DataFrame, applied_offset: int | None) -> DataFrame:
+    def publish(self, serving: DataFrame, applied: Place) -> DataFrame:
         """Write ``serving`` sorted by club and year as the newest version and return it.
 
-        ``applied_offset`` is the last message that it counts; with null it counts none.
+        ``applied`` is the offset of the last message that it counts, or has one for each
+        partition of the topic; with None it counts none.
         """
         folder = f"version-{uuid.uuid4().hex}"
         serving.orderBy("club", "year").write.parquet(f"{self.root}/{folder}")
         version = time.time_ns()
-        record = self.spark.createDataFrame([(version, folder, applied_offset)], RECORD)
+        record = self.spark.createDataFrame([(version, folder, list(by_partition(applied).items()))], RECORD)
         record.coalesce(1).write.json(f"{self.root}/records/v={version}")
         return self.spark.read.parquet(f"{self.root}/{folder}")
 
@@ -52,21 +54,23 @@ class PublishedView:
         latest = self._latest()
         return None if latest is None else self.spark.read.parquet(f"{self.root}/{latest[0]}")
 
-    def applied_offset(self) -> int | None:
+    def applied_offset(self, partition: int = 0) -> int | None:
+        """The last message of a partition that the newest version counts, or None."""
         latest = self._latest()
-        return None if latest is None else latest[1]
+        return None if latest is None else latest[1].get(partition)
 
     def serve(self, increments: DataFrame) -> DataFrame:
         """The newest version and the ``increments`` (with msg_offset) of later messages, merged."""
         folder, applied = self._latest()
-        later = increments if applied is None else increments.filter(F.col("msg_offset") > applied)
+        later = with_partition(increments).filter(is_after(applied))
         return merge.merge_totals(self.spark.read.parquet(f"{self.root}/{folder}"), later)
 
-    def absorb(self, increments: DataFrame, through: int) -> DataFrame:
-        """Publish a version that also counts the messages after the newest version's offset up to
+    def absorb(self, increments: DataFrame, through: Place) -> DataFrame:
+        """Publish a version that also counts the messages after the newest version's up to
         ``through``, and return it.  With no such messages the newest version stays.
         """
-        applied = self.applied_offset()
-        if applied is not None and through <= applied:
+        applied = self._latest()[1]
+        ahead = {p: offset for p, offset in by_partition(through).items() if p not in applied or offset > applied[p]}
+        if not ahead:
             return self.rows()
-        return self.publish(self.serve(increments.filter(F.col("msg_offset") <= through)), through)
+        return self.publish(self.serve(with_partition(increments).filter(~is_after(ahead))), applied | ahead)

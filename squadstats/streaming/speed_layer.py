@@ -16,8 +16,8 @@ checkpoint (also under the state folder) makes a stop and restart resume where i
 stopped.  Batch ids restart with a new checkpoint, so one state folder belongs to one
 checkpoint; a replay uses a new state folder.
 
-Serving reads the per-key sums; the per-message increments keep ``msg_offset`` so a
-reader can merge exactly the messages after a batch refresh point, reading only the
+Serving reads the per-key sums; the per-message increments keep ``msg_offset`` and the
+message's partition of the topic, so a reader can merge exactly the messages after a batch refresh point, reading only the
 batches that hold such messages.  There is no event-time window or watermark: ``year`` is a key, and a
 message for any year counts whenever it arrives.
 """
@@ -36,19 +36,21 @@ from .._shipping import print_lines
 from ..operators import events as E
 from ..operators.partitioning import spread_for_cpu_work
 from ..schemas import MESSAGE_SCHEMA
+from .offsets import PARTITION, STORED_PLACE, Place, is_after, with_partition
 
 #: Micro-batches after which the key totals are folded into one table.
 COMPACT_EVERY = 500
 
 _DELTA_SCHEMA = T.StructType(
     [T.StructField("msg_offset", T.LongType()), T.StructField("club", T.StringType()), T.StructField("year", T.IntegerType())]
-    + [T.StructField(c, T.LongType()) for c in E.DELTA_COLUMNS[3:]]
+    + [T.StructField(c, T.LongType()) for c in E.DELTA_COLUMNS[3:]] + [T.StructField(PARTITION, T.IntegerType())]
 )
 _KEY_TOTALS_SCHEMA = T.StructType(
     _DELTA_SCHEMA.fields[1:3] + [T.StructField(c, T.DecimalType(38, 0)) for c in E.DELTA_COLUMNS[3:]]
 )
 _REJECT_SCHEMA = T.StructType(
-    [T.StructField("msg_offset", T.LongType()), T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())]
+    [T.StructField("msg_offset", T.LongType()), T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()),
+     T.StructField(PARTITION, T.IntegerType())]
 )
 
 
@@ -95,6 +97,7 @@ class SpeedLayer:
             .load()
         )
         return raw.select(
+            F.col("partition").alias(PARTITION),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").alias("created_at"),
             F.col("value").cast("string").alias("value"),
@@ -124,18 +127,18 @@ class SpeedLayer:
     def _apply_batch(self, batch: DataFrame, batch_id: int, status_lines: bool) -> None:
         if self._committed(batch_id):
             return
-        decoded = E.decode_messages(spread_for_cpu_work(batch)).persist()
+        decoded = E.decode_messages(spread_for_cpu_work(with_partition(batch)), keep=(PARTITION,)).persist()
         try:
-            deltas = E.event_deltas(E.valid_events(decoded))
+            deltas = E.event_deltas(E.valid_events(decoded, (PARTITION,)), (PARTITION,))
             deltas.write.mode("overwrite").parquet(f"{self.increments_path}/batch={batch_id}")
             E.summed_deltas(deltas).select(*_KEY_TOTALS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
                 f"{self.key_totals_path}/batch={batch_id}"
             )
-            E.rejected_messages(decoded).write.mode("overwrite").parquet(f"{self.rejects_path}/batch={batch_id}")
+            E.rejected_messages(decoded, (PARTITION,)).write.mode("overwrite").parquet(f"{self.rejects_path}/batch={batch_id}")
             if status_lines:
                 print_lines(E.status_lines(decoded), "line")
-            highest = decoded.agg(F.max("msg_offset")).first()[0]
-            marker = self.spark.createDataFrame([(batch_id, highest)], "batch_id long, max_offset long")
+            highest = [tuple(r) for r in decoded.groupBy(PARTITION).agg(F.max("msg_offset")).collect()]  # a row for each partition of the topic
+            marker = self.spark.createDataFrame([(batch_id, highest)], f"batch_id long, highest {STORED_PLACE}")
             marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/batch={batch_id}")
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
                 self.compact()
@@ -165,23 +168,23 @@ class SpeedLayer:
         query.awaitTermination()
 
     # ---------------------------------------------------------------- readers
-    def _committed_batches(self, after_offset: int | None = None, after_batch: int | None = None,
+    def _committed_batches(self, after_offset: Place = None, after_batch: int | None = None,
                            up_to_batch: int | None = None) -> DataFrame | None:
         """Committed batch ids; with ``after_offset``, only batches holding a later
         message; ``after_batch`` and ``up_to_batch`` bound the batch ids."""
         try:
-            commits = self.spark.read.schema("batch_id long, max_offset long, batch long").json(self.commits_path)
+            commits = self.spark.read.schema(f"batch_id long, highest {STORED_PLACE}, batch long").json(self.commits_path)
         except AnalysisException:
             return None
         if after_offset is not None:
-            commits = commits.filter(F.col("max_offset") > F.lit(after_offset))
+            commits = commits.filter(F.exists("highest", lambda last: is_after(after_offset, last.getField)))
         if after_batch is not None:
             commits = commits.filter(F.col("batch") > F.lit(after_batch))
         if up_to_batch is not None:
             commits = commits.filter(F.col("batch") <= F.lit(up_to_batch))
         return commits.select("batch")
 
-    def _read_committed(self, path: str, schema: T.StructType, after_offset: int | None = None,
+    def _read_committed(self, path: str, schema: T.StructType, after_offset: Place = None,
                         after_batch: int | None = None, up_to_batch: int | None = None) -> DataFrame:
         commits = self._committed_batches(after_offset, after_batch, up_to_batch)
         if commits is None:
@@ -202,15 +205,16 @@ class SpeedLayer:
         row = record.orderBy(F.desc("generation")).first()
         return None if row is None else (row["generation"], row["through_batch"])
 
-    def increments(self, after_offset: int | None = None) -> DataFrame:
-        """Committed per-message increments, optionally only after a message offset.
+    def increments(self, after_offset: Place = None) -> DataFrame:
+        """Committed per-message increments, optionally only after a message offset, or after
+        one for each partition of the topic.
 
         Batches whose highest offset is not after ``after_offset`` are pruned by
         their commit marker, so their folders are not read at all.
         """
         deltas = self._read_committed(self.increments_path, _DELTA_SCHEMA, after_offset)
         if after_offset is not None:
-            deltas = deltas.filter(F.col("msg_offset") > F.lit(after_offset))
+            deltas = deltas.filter(is_after(after_offset))
         return deltas
 
     def key_totals(self) -> DataFrame:
@@ -262,7 +266,7 @@ class SpeedLayer:
         """Committed rejected messages with their reason."""
         return self._read_committed(self.rejects_path, _REJECT_SCHEMA)
 
-    def totals(self, after_offset: int | None = None) -> DataFrame:
+    def totals(self, after_offset: Place = None) -> DataFrame:
         """Running totals per (club, year): from the per-key sums, or, after a refresh
         offset, from the per-message increments later than it."""
         if after_offset is None:

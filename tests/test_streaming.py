@@ -2,7 +2,11 @@
 
 import uuid
 
-from squadstats.operators import events
+from pyspark.sql import types as T
+
+from squadstats.operators import events, merge
+from squadstats.plans import jobs
+from squadstats.plans.published import PublishedView
 from squadstats.schemas import MESSAGE_SCHEMA
 from squadstats.streaming import topic
 from squadstats.streaming.speed_layer import SpeedLayer
@@ -55,6 +59,34 @@ def test_batches_and_restart_count_each_message_once(spark, tmp_path):
     assert after == _expected(spark, [msgs])
 
 
+def test_equal_offsets_in_two_partitions(spark, small, tmp_path):
+    """Offsets are unique only within a partition, so a refresh cuts each partition by its own."""
+    schema = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("topic_partition", T.IntegerType())])
+    batches = [  # invented messages; the third partition begins late
+        [(*_message(i, "Hot FC", 2010 + p), p) for p in (0, 1) for i in range(5)],
+        [(*_message(i, "Hot FC", 2010 + p), p) for p in (0, 1) for i in range(5, 8)] + [(*_message(0, "New FC", 2012), 2)],
+    ]
+    layer = SpeedLayer(spark, str(tmp_path / "state"))
+    for batch_id, batch in enumerate(batches):
+        layer._apply_batch(spark.createDataFrame(batch, schema), batch_id, False)
+    counted = {0: 6, 1: 2}
+    later = [m[:3] for b in batches for m in b if m[0] > counted.get(m[3], -1)]
+    assert sorted(tuple(r) for r in layer.totals(after_offset=counted).collect()) == _expected(spark, [later])
+
+    def rows(df):
+        return sorted(map(repr, df.collect()))
+
+    serving, increments = jobs._serving(spark, small), layer.increments()
+    everything = rows(merge.merge_totals(serving, increments))
+    view = PublishedView(spark, str(tmp_path / "view"))
+    view.publish(serving, None)
+    for through in (counted, {1: 4}, {0: 5, 2: 0}, {0: 7, 1: 7}):
+        view.absorb(increments, through)
+        assert rows(view.serve(increments)) == everything
+    assert [view.applied_offset(p) for p in range(4)] == [7, 7, 0, None]
+    assert rows(view.rows()) == everything
+
+
 def test_rerun_batch_is_applied_once(spark, tmp_path):
     layer = SpeedLayer(spark, str(tmp_path / "state"))
     batch = spark.createDataFrame(BATCHES[0], MESSAGE_SCHEMA)
@@ -114,8 +146,6 @@ def test_state_registry_switches_without_deleting(spark, tmp_path):
 
 
 def test_replay_serves_the_merged_totals(spark, small):
-    from squadstats.plans import jobs
-
     merged = sorted(tuple(r) for r in jobs.merged_team_totals(spark, small).collect())
     assert merged == sorted(tuple(r) for r in jobs.stream_replay_rebuild(spark, small).collect())
 
