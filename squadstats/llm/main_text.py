@@ -3,13 +3,15 @@
 Pages of a site share its frame.  Merging their element trees shows, for each branch, how its
 content varies: an advert or notice repeats from page to page, an article doesn't.  The entropy
 of a branch's contents is its importance; branches of low importance are removed from each page,
-as are those whose element or name says that they are no article text.
+as are those whose element or name says that they are no article text.  Pages of a site with the
+same text count once, so that copies don't make an article look like a frame.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -106,29 +108,35 @@ class PageTree(HTMLParser):
 
 
 def branch_contents(pages: DataFrame) -> DataFrame:
-    """(host, branch, content): a row for each named branch of each page, with a hash of its text."""
+    """(host, page, branch, content): a row for each named branch of each page, with a hash of its
+    text; ``page`` is a hash of the whole page's text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, branches, contents = [], [], []
+            hosts, page_ids, branches, contents = [], [], [], []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 texts: dict[str, list[str]] = {}
-                for branch, text in PageTree(html).text_blocks():
+                blocks = PageTree(html).text_blocks()
+                for branch, text in blocks:
                     if not branch.endswith(("/article", "/main")) and branch:
                         texts.setdefault(branch, []).append(text)
+                page = blake2b("\n".join(text for _, text in blocks).encode(), digest_size=8).digest()
                 hosts += [host] * len(texts)
+                page_ids += [int.from_bytes(page, "little", signed=True)] * len(texts)
                 branches += texts
                 contents += map("\n".join, texts.values())
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (hosts, branches, contents)], names=["host", "branch", "content"])
+            columns = [pa.array(hosts, pa.string()), pa.array(page_ids, pa.int64()), pa.array(branches, pa.string()), pa.array(contents, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "page", "branch", "content"])
 
     read = pages.select(F.regexp_extract("url", HOST, 1).alias("host"), "html").where("host != '' and html is not null")
-    found = read.mapInArrow(run, "host string, branch string, content string")
-    return found.select(F.lower("host").alias("host"), "branch", F.xxhash64("content").alias("content"))
+    found = read.mapInArrow(run, "host string, page long, branch string, content string")
+    return found.select(F.lower("host").alias("host"), "page", "branch", F.xxhash64("content").alias("content"))
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """(site, branches): the branches of each site whose contents vary little between its pages."""
-    counts = branch_contents(pages).groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
+    counts = branch_contents(pages).distinct().groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
     # With n of N pages having a content, the entropy is log N - sum(n log n) / N.
     merged = counts.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
     importance = 1 - F.col("repeated") / (F.col("pages") * F.log("pages"))
