@@ -10,6 +10,7 @@ same text count once, so that copies don't make an article look like a frame.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -31,6 +32,10 @@ FRAME_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related reply replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Names that say what a page has or lacks, not what an element is.
+QUALIFIED = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
+#: Elements that hold the page or its article, whatever their names say.
+PAGE = frozenset(("html", "body", "main"))
 #: Elements that end an open paragraph.
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 #: Contents of a branch are worth removing below this entropy, as a share of the greatest possible.
@@ -44,15 +49,18 @@ class PageTree(HTMLParser):
     """Blocks of a page's text, each with the branch it is in.
 
     A branch is named by its elements that have a class or id, or hold sections.  Text outside
-    the first ``article`` or ``main`` is left out if the page has one.
+    the first ``article`` or ``main`` is left out if the page has one.  An element whose name marks
+    it as a frame is kept if it is around the page's article.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # element, branch, is it removed
-        self.blocks: list[tuple[str, bool, str]] = []  # branch, inside main, text
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # element, branch, is it removed, frames around it
+        self.blocks: list[tuple[str, int, tuple[int, ...], str]] = []  # branch, its article, frames around it, text
+        self.frames = 0  # elements that their names mark
+        self.articles: list[tuple[int, ...]] = [()]  # frames around each article or main; the first stands for none
+        self.within = [0]  # the open ones
         self.parts: list[str] = []
-        self.inside = 0
         self.feed(html)
         self.close()
         self.end_block()
@@ -61,7 +69,8 @@ class PageTree(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.blocks.append((self.open[-1][1] if self.open else "", self.inside > 0, text))
+            _, branch, _, frames = self.open[-1] if self.open else ("", "", False, ())
+            self.blocks.append((branch, self.within[-1], frames, text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE or tag in VOID:
@@ -73,27 +82,38 @@ class PageTree(HTMLParser):
                 return
         else:
             self.end_block()
-            if tag in CLOSES_P and any(element == "p" for element, _, _ in self.open):
+            if tag in CLOSES_P and any(element == "p" for element, *_ in self.open):
                 self.handle_endtag("p")
-        _, branch, removed = self.open[-1] if self.open else ("", "", False)
+        _, branch, removed, frames = self.open[-1] if self.open else ("", "", False, ())
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         if names or tag in ("section", "article", "main"):
             branch = f"{branch}/{tag}.{names}" if names else f"{branch}/{tag}"
-        removed = removed or tag in FRAME or not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
-        self.inside += tag in MAIN
-        self.open.append((tag, branch, removed))
+        marked = bool(names) and tag not in PAGE and not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", QUALIFIED.sub("", names.lower())))
+        if marked and tag == "article":  # one in another is a comment or the like
+            marked = any(element == "article" for element, *_ in self.open)
+        removed = removed or tag in FRAME or marked and tag in INLINE
+        if marked and not removed:
+            self.frames += 1
+            frames += (self.frames,)
+        if tag in MAIN:
+            self.within.append(len(self.articles))
+            self.articles.append(frames)
+        self.open.append((tag, branch, removed, frames))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if all(element != tag for element, _, _ in self.open):
+        if all(element != tag for element, *_ in self.open):
             return
         if tag not in INLINE:
             self.end_block()
         while True:
+            if self.open[-1][3]:
+                self.end_block()
             element = self.open.pop()[0]
-            self.inside -= element in MAIN
+            if element in MAIN:
+                self.within.pop()
             if element == tag:
                 return
 
@@ -103,8 +123,34 @@ class PageTree(HTMLParser):
 
     def text_blocks(self) -> list[tuple[str, str]]:
         """Branch and text of each block that may be article text."""
-        main = any(inside for _, inside, _ in self.blocks)
-        return [(branch, text) for branch, inside, text in self.blocks if inside or not main]
+        around = self.around_article()
+        blocks = [(branch, article, text) for branch, article, frames, text in self.blocks if around.issuperset(frames)]
+        main = any(article for _, article, _ in blocks)
+        return [(branch, text) for branch, article, text in blocks if article or not main]
+
+    def around_article(self) -> set[int]:
+        """Elements with the name of a frame that are around the page's article.
+
+        That is the longest ``article`` or ``main``, if it has more text than all that is in no
+        frame.  On a page without these elements, whose text is all in frames, the longest are around it.
+        """
+        if not any(frames for _, _, frames, _ in self.blocks):
+            return set()
+        sizes: Counter[int] = Counter()
+        if len(self.articles) > 1:
+            free = sum(len(text) for _, article, frames, text in self.blocks if article and not frames)
+            for _, article, frames, text in self.blocks:
+                if article and frames == self.articles[article]:
+                    sizes[article] += len(text)
+            longest = max(sizes, key=sizes.__getitem__, default=0)
+            return set(self.articles[longest]) if sizes[longest] > free else set()
+        around: set[int] = set()
+        while not any(around.issuperset(frames) for _, _, frames, _ in self.blocks):
+            sizes.clear()
+            for _, _, frames, text in self.blocks:
+                sizes[next(f for f in frames if f not in around)] += len(text)
+            around.add(max(sizes, key=sizes.__getitem__))
+        return around
 
 
 def branch_contents(pages: DataFrame) -> DataFrame:
