@@ -26,8 +26,8 @@ SLOT_BITS = 20
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77)
 #: A language has an n-gram if it is this frequent there, against where it is most frequent.
 LEAST_SHARE = 0.2
-#: Texts of which a smaller share of n-grams is in any language are in none of them.
-LEAST_SCORE = 0.2
+#: A text is in a language if its score is at least this part of what the language's own texts have in the middle.
+LEAST_OF_OWN = 0.75
 #: For each byte: ASCII letters in lower case, a blank for all else in ASCII, others as they are.
 PLAIN = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256)], np.uint8)
 
@@ -54,10 +54,14 @@ def slots_of(found: np.ndarray) -> list[np.ndarray]:
 
 
 class LanguageFilters:
-    """The filters of all languages: ``slots`` has a bit for each language in each slot."""
+    """The filters of all languages: ``slots`` has a bit for each language in each slot.
+
+    ``least`` has the least score of a text in each language.
+    """
 
     def __init__(self, languages: list[str], slots: np.ndarray) -> None:
         self.languages = languages
+        self.least = np.zeros(len(languages))
         self.slots = slots.astype(np.min_scalar_type((1 << max(len(languages), 1)) - 1))
         filled = [np.mean((self.slots >> self.slots.dtype.type(b)) & self.slots.dtype.type(1)) for b in range(len(languages))]
         #: Chance that a filter has an n-gram which its language lacks.
@@ -65,9 +69,23 @@ class LanguageFilters:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text, and the share of its n-grams that the language has."""
-        found, bounds = grams(texts)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        best, score, _ = self.compare(texts)
+        return [self.languages[b] for b in best.tolist()], score
+
+    def known(self, texts: pa.Array) -> np.ndarray:
+        """Is each text in one of the languages?  The score of a text with n n-grams may be less
+        by two standard errors, 1 / sqrt(n) at most; one without n-grams is too short to tell and counts as known.
+        """
+        if not self.languages:
+            return np.zeros(len(texts), bool)
+        best, score, totals = self.compare(texts)
+        return (totals == 0) | (score + 1 / np.sqrt(np.maximum(totals, 1)) >= self.least[best])
+
+    def compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place of each text's language, the text's score there and its number of n-grams."""
+        found, bounds = grams(texts)
         one, other = slots_of(found)
         present = self.slots[one] & self.slots[other]
         present[found == 0] = 0
@@ -76,8 +94,7 @@ class LanguageFilters:
         chance = self.false_rates[:, None]
         true = np.clip((counts - totals * chance) / (1 - chance), 0, None)
         best = true.argmax(axis=0)
-        score = np.clip(true.max(axis=0) / np.maximum(totals, 1), 0, 1)
-        return [self.languages[b] for b in best.tolist()], score
+        return best, np.clip(true.max(axis=0) / np.maximum(totals, 1), 0, 1), totals
 
 
 def between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -118,7 +135,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter
     ``sample`` texts of each.  Rows are chosen by a hash of doc_id; those with a null are left out.
 
     N-grams are counted and compared where the texts are.  The driver gets the filled slots, a
-    million at most, however long the texts.
+    million at most, however long the texts.  The least score of each language follows from
+    the scores of the texts it was learned from.
     """
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -140,7 +158,11 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter
     bits = F.aggregate(frequent, F.lit(0).cast("long"), lambda all_, x: all_.bitwiseOR(x["bit"]))
     filled = filled_slots(shares.select("gram", bits.alias("languages"))).toArrow()
     slots[filled.column("slot").to_numpy()] = filled.column("languages").to_numpy().view(np.uint64)
-    return LanguageFilters(languages, slots)
+    filters = LanguageFilters(languages, slots)
+    scored = identify_languages(chosen.select("lang", "text"), filters).where("lang = lang_pred").groupBy("lang")
+    own = {r["lang"]: r["own"] for r in scored.agg(F.percentile_approx("score", 0.5).alias("own")).collect()}
+    filters.least = np.array([LEAST_OF_OWN * own.get(lang, 1.0) for lang in languages])
+    return filters
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -168,7 +190,13 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     })
 
 
-def in_known_languages(docs: DataFrame, filters: LanguageFilters, least_score: float = LEAST_SCORE) -> DataFrame:
+def in_known_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``docs`` without texts that have no letter or are in none of the languages."""
-    found = identify_languages(docs, filters)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(*docs.columns)
+    shared = share(docs, filters)
+
+    def start():
+        known = shared().known
+        return lambda part: [pa.array(known(part.column("text")))]
+
+    found = add_columns(docs, "_known boolean", start)
+    return found.where(F.col("_known") & F.col("text").rlike(r"\p{L}")).select(*docs.columns)
