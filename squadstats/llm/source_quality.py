@@ -7,6 +7,9 @@ condemn a small source; documents of a source that fails too often go with it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 8
 LEAST_WORDS = 20
-MOST_REPEATED = 30  # per cent of a document's words
+MOST_REPEATED = 30  # per cent of a document's words, or of its lines
 #: A source goes when this share of its documents is expected to fail a rule.
 MOST_FAILING = 0.6
 #: The prior is worth this many documents at least and at most, however much the sources differ.
 PRIOR_WORTH = 2.0, 1000.0
-RULES = "too_short", "repetitive"
+BASE_RULES = "too_short", "repetitive"
+RULES = *BASE_RULES, "symbols", "same_lines"
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -40,6 +44,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "doc_id", "source", "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("words") >= WINDOW, F.sort_array(windows)).alias("windows"),
     )
@@ -75,6 +80,8 @@ def failing_sources(judged: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame) -> DataFrame:
     """A row for each row of ``docs`` (doc_id, text, source): its measures, ``base_failed`` (it
     has under 20 words, or over 30 % of them repeat) and ``kept`` (neither it nor its source fails).
+    A document also fails if it has more symbols than words, or if two or more lines, and over 30 %
+    of all, equal earlier ones.
 
     ``n_words``, ``word_chars`` (characters in words) and ``n_symbols`` count over the whole text.
     ``n_dup_lines`` counts lines with a word that equal an earlier line; ``n_repeat_words``, words
@@ -84,10 +91,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     judged = checkpoint(measured(docs).withColumns({
         "too_short": F.col("n_words") < LEAST_WORDS,
         "repetitive": 100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"),
+        "symbols": F.col("n_symbols") > F.col("n_words"),
+        "same_lines": (F.col("n_dup_lines") > 1) & (100 * F.col("n_dup_lines") > MOST_REPEATED * F.col("n_lines")),
     }))
     joined = judged.join(failing_sources(judged), F.col("source") == F.col("failing_source"), "left")
-    failed = F.col("too_short") | F.col("repetitive")
+    base_failed, failed = (reduce(or_, map(F.col, rules)) for rules in (BASE_RULES, RULES))
     return joined.select(
         "doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & F.col("failing_source").isNull()).alias("kept"),
+        base_failed.alias("base_failed"), (~failed & F.col("failing_source").isNull()).alias("kept"),
     )

@@ -203,5 +203,16 @@ def test_bad_sources_go_with_all_their_documents(spark):
     assert not kept[1000] and kept[1001] and not kept[1002] and kept[1003] and all(kept[100 + s * 50 + i] for s in range(9) for i in range(30))
 
 
+def test_sources_of_symbols_or_repeated_lines_go(spark):
+    good = " ".join(f"g{i}" for i in range(50))
+    symbols = " ".join(f"s{i}$$" for i in range(50))  # made up, as are the lines below
+    lines = "\n".join(f"Read more\nnews {i} of {i}" for i in range(20))
+    texts = [(s * 100 + i, text, f"s{s}") for s, text in enumerate([symbols, lines] + [good] * 8) for i in range(40)]
+    texts += [(2000, good, "s0"), (2001, good, "s1"), (2002, symbols, "s5"), (2003, lines, None), (2004, f"Title\n{good}\nTitle", "s5")]
+    judged = source_quality.judge_documents(spark.createDataFrame(texts, "doc_id long, text string, source string"))
+    assert judged.where("base_failed").isEmpty()
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == {s * 100 + i for s in range(2, 10) for i in range(40)} | {2004}
+
+
 def test_white_space():
     assert [c for c in range(256) if WHITE_SPACE[c]] == [9, 10, 11, 12, 13, 32]
