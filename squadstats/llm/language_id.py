@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-One table holds the filters of all languages: bit l of a slot belongs to language l.  Looking up
+One table holds the filters of 64 languages: bit l of a slot belongs to language l.  Looking up
 an n-gram takes the slots its hashes name and keeps the bits they share: the languages that have
-it.  A text's language is the one whose bit is set for most of its n-grams, less those that
+it.  More languages have more tables.  A text's language is the one whose bit is set for most of its n-grams, less those that
 its filter lets through by chance.
 """
 
@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 #: Texts of each language that the filters are learned from, about.
 SAMPLE = 1500
 SLOT_BITS = 20
+#: Languages in a table.
+WORD_BITS = 64
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77)
 #: A language has an n-gram if it is this frequent there, against where it is most frequent.
 LEAST_SHARE = 0.2
@@ -54,7 +56,7 @@ def slots_of(found: np.ndarray) -> list[np.ndarray]:
 
 
 class LanguageFilters:
-    """The filters of all languages: ``slots`` has a bit for each language in each slot.
+    """The filters of all languages: ``slots`` has a row for every 64, with a bit for each in each slot.
 
     ``least`` has the least score of a text in each language.
     """
@@ -62,8 +64,9 @@ class LanguageFilters:
     def __init__(self, languages: list[str], slots: np.ndarray) -> None:
         self.languages = languages
         self.least = np.zeros(len(languages))
-        self.slots = slots.astype(np.min_scalar_type((1 << max(len(languages), 1)) - 1))
-        filled = [np.mean((self.slots >> self.slots.dtype.type(b)) & self.slots.dtype.type(1)) for b in range(len(languages))]
+        self.sizes = [min(WORD_BITS, len(languages) - first) for first in range(0, len(languages), WORD_BITS)]
+        self.slots = [table.astype(np.min_scalar_type((1 << size) - 1)) for table, size in zip(slots, self.sizes)]
+        filled = [np.mean(bit) for table, size in zip(self.slots, self.sizes) for bit in bits_of(table, size)]
         #: Chance that a filter has an n-gram which its language lacks.
         self.false_rates = np.array(filled) ** len(MULTIPLIERS)
 
@@ -87,16 +90,23 @@ class LanguageFilters:
         """The place of each text's language, the text's score there and its number of n-grams."""
         found, bounds = grams(texts)
         one, other = slots_of(found)
-        present = self.slots[one] & self.slots[other]
-        present[found == 0] = 0
         totals = between(found != 0, bounds)
-        counts = np.array([between((present >> present.dtype.type(b)) & present.dtype.type(1), bounds) for b in range(len(self.languages))])
+        counts = []
+        for table, size in zip(self.slots, self.sizes):
+            present = table[one] & table[other]
+            present[found == 0] = 0
+            counts += [between(bit, bounds) for bit in bits_of(present, size)]
         chance = self.false_rates[:, None]
-        true = np.clip((counts - totals * chance) / (1 - chance), 0, None)
+        true = np.clip((np.array(counts) - totals * chance) / (1 - chance), 0, None)
         best = true.argmax(axis=0)
         return best, np.clip(true.max(axis=0) / np.maximum(totals, 1), 0, 1), totals
 
 
+def bits_of(values: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """The lowest bit of all values, then the next, ``count`` in all."""
+    return ((values >> values.dtype.type(b)) & values.dtype.type(1) for b in range(count))
+
+
 def between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the values of each text."""
     sums = np.append(0, np.cumsum(values, dtype=np.int64))
@@ -120,14 +130,15 @@ def gram_counts(texts: DataFrame) -> DataFrame:
 
 
 def filled_slots(known: DataFrame) -> DataFrame:
-    """(slot, languages): the slots of the n-grams of ``known`` (gram, languages), with the bits of all languages there."""
+    """(slot, table, languages): the slots of the n-grams of ``known`` (gram, table, languages), with the bits of all languages there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slot in slots_of(batch.column("gram").to_numpy()):
-                yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), batch.column("languages")], names=["slot", "languages"])
+                columns = [pa.array(slot.astype(np.int64)), batch.column("table"), batch.column("languages")]
+                yield pa.RecordBatch.from_arrays(columns, names=["slot", "table", "languages"])
 
-    return known.mapInArrow(run, "slot long, languages long").groupBy("slot").agg(F.bit_or("languages").alias("languages"))
+    return known.mapInArrow(run, "slot long, table int, languages long").groupBy("slot", "table").agg(F.bit_or("languages").alias("languages"))
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
@@ -135,15 +146,14 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter
     ``sample`` texts of each.  Rows are chosen by a hash of doc_id; those with a null are left out.
 
     N-grams are counted and compared where the texts are.  The driver gets the filled slots, a
-    million at most, however long the texts.  The least score of each language follows from
+    million at most for every 64 languages, however long the texts.  The least score of each language follows from
     the scores of the texts it was learned from.
     """
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
-    if len(languages) > 64:
-        raise ValueError("a slot has bits for 64 languages")
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
+    tables = -(-len(languages) // WORD_BITS)
+    slots = np.zeros((tables, 1 << SLOT_BITS), np.uint64)
     if not languages:
         return LanguageFilters(languages, slots)
     rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, sample / n) * 2**31))])
@@ -151,13 +161,16 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < rates[F.col("lang")])
     counts = checkpoint(gram_counts(chosen.select(places[F.col("lang")].alias("language"), F.col("text").cast("string").alias("text"))))
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("total")))  # a row for each language
-    frequency = F.struct((F.col("n") / F.col("total")).alias("share"), F.expr("shiftleft(1L, language)").alias("bit"))
+    frequency = F.struct((F.col("n") / F.col("total")).alias("share"), "language")
     shares = counts.join(totals, "language").groupBy("gram").agg(F.collect_list(frequency).alias("shares"))
     least = LEAST_SHARE * F.array_max("shares")["share"]
     frequent = F.filter("shares", lambda x: x["share"] >= least)
-    bits = F.aggregate(frequent, F.lit(0).cast("long"), lambda all_, x: all_.bitwiseOR(x["bit"]))
-    filled = filled_slots(shares.select("gram", bits.alias("languages"))).toArrow()
-    slots[filled.column("slot").to_numpy()] = filled.column("languages").to_numpy().view(np.uint64)
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), x["language"] % WORD_BITS)
+    in_table = lambda x, table: x["language"].between(table * WORD_BITS, (table + 1) * WORD_BITS - 1)
+    merge = lambda table: lambda all_, x: F.when(in_table(x, table), all_.bitwiseOR(bit(x))).otherwise(all_)
+    bits = F.array(*[F.aggregate(frequent, F.lit(0).cast("long"), merge(table)) for table in range(tables)])
+    filled = filled_slots(shares.select("gram", F.posexplode(bits).alias("table", "languages")).where("languages != 0")).toArrow()
+    slots[filled.column("table").to_numpy(), filled.column("slot").to_numpy()] = filled.column("languages").to_numpy().view(np.uint64)
     filters = LanguageFilters(languages, slots)
     scored = identify_languages(chosen.select("lang", "text"), filters).where("lang = lang_pred").groupBy("lang")
     own = {r["lang"]: r["own"] for r in scored.agg(F.percentile_approx("score", 0.5).alias("own")).collect()}
