@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, decontamination, jaccard_groups, language_id, main_text, repeated_passages, secret_scan, segmentation, source_quality, token_counts
+from . import (
+    chat, decontamination, exact_copies, jaccard_groups, language_id, lexical_search, main_text, repeated_passages, secret_scan, segmentation,
+    source_divergence, source_quality, token_counts,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -102,3 +105,19 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies."""
     return jaccard_groups.similar_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def exact_copies_marked(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group with the same text, and how many the group has."""
+    marked = exact_copies.mark_copies(read_table(spark, folder, "documents"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from other sources', and which terms set it apart."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))

@@ -28,6 +28,14 @@ def share(df: DataFrame, value: Any) -> Callable[[], Any]:
     return lambda: pickle.loads(sent.value)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as make it a name that ``df`` lacks."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column, and the offset at which each text starts (and the last ends).
     A null counts as an empty text.
