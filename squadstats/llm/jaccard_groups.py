@@ -15,7 +15,8 @@ compared.  Documents that merely share a passage agree on few blocks and form no
 
 Agreement is counted with the smallest document on each list.  Where common passages fill a
 document, many others may stand between it and its partner, so documents that agree with others on
-many blocks look for partners once more, by keys that only similar sets have in common.
+many blocks look for partners once more, by keys that only similar sets have in common.  Small sets
+have few blocks, of which even a linked pair may share only one, so any agreement sends them there.
 """
 
 from __future__ import annotations
@@ -41,9 +42,12 @@ THRESHOLD = 80  # per cent
 #: Blocks beyond those that a linked pair's differences can touch: with them, the chance that
 #: such a pair agrees on no block that holds a shingle is below one in a hundred million.
 SPARE_BLOCKS = 16
-#: Share of its blocks on which a pair must agree for a place in one family.  Linked pairs agree
-#: on a third or more; pairs that share a passage, on a few hundredths.
+#: Share of its blocks on which a pair must agree for a place in one family.  Pairs that merely share
+#: a passage agree on a few hundredths.
 FAMILY_SHARE = 0.125
+#: From this size on, a linked pair agrees on twice FAMILY_SHARE of its 129 or more blocks (on 40 % on
+#: average), with the same certainty as that of SPARE_BLOCKS.
+SURE_SIZE = 256
 #: Hashes in a key that only similar sets have in common: each agrees with a chance equal to the
 #: similarity.  There are as many keys as leave a linked pair a chance of MISSED to have none in common.
 KEY_HASHES = 10
@@ -274,7 +278,8 @@ def similar_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     copies = known.join(distinct, ["whole", "size"]).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     agreeing = checkpoint(found.where("a != b and share is not null").groupBy("a", "b").agg(F.sum("share").alias("share")))
     crowded = agreeing.groupBy("a").agg(F.sum("share").alias("share")).where(F.col("share") >= FAMILY_SHARE)
-    again = bounded_broadcast(crowded.join(distinct, F.col("a") == F.col("first"), "left_semi").select("a"))
+    small = agreeing.select(F.explode(F.array("a", "b")).alias("a")).distinct().join(distinct.where(F.col("size") < SURE_SIZE), F.col("a") == F.col("first"), "left_semi")
+    again = bounded_broadcast(crowded.join(distinct, F.col("a") == F.col("first"), "left_semi").select("a").union(small).distinct())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     similar = similar_keys(texts.join(again, F.col("doc_id") == F.col("a"), "left_semi"), threshold).where("a != b")
     families = connected_components(agreeing.where(F.col("share") >= FAMILY_SHARE).select("a", "b").union(similar.select("a", "b")))

@@ -28,7 +28,7 @@ MOST_TERMS = 50
 #: Text that a task counts at once; more text means fewer rows to send.
 COUNTED_BYTES = 16 << 20
 #: Shares of terms in sources that a task compares at once.
-COMPARED = 2_000_000
+COMPARED = 200_000
 GROUP = ["lang", "source"]
 
 

@@ -164,6 +164,20 @@ def test_near_copies_among_common_passages(spark):
     assert rows(found) == Counter(expected_groups(docs))
 
 
+def test_short_pairs_behind_shared_phrases(spark):
+    # A short text, the same with three words more, and two smaller ids that quote a phrase from both.
+    chance, texts, expected = random.Random(9), [], Counter()
+    for case in range(8000):
+        own = [f"c{case}w{i}" for i in range(19)]
+        for place in range(2):
+            first = 7 * place
+            quoting = own[first : first + 9] + [f"c{case}q{place}w{i}" for i in range(8)]
+            texts.append((10 * case + place, " ".join(quoting)))
+        texts += [(10 * case + 2, " ".join(own[:16])), (10 * case + 3, " ".join(own))]
+        expected += expected_groups(texts[-4:])
+    assert rows(jaccard_groups.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))) == expected
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     texts = {tuple(r) for r in docs.collect()}
     smallest = {d for d, _, component in expected_groups([tuple(r) for r in docs.collect()]) if d == component}
