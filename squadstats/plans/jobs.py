@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .._shipping import print_lines
-from ..operators import cells, comparison, enrich, events, ingest, merge, monitoring, pages, ranking, repair, report, squads, totals
+from ..operators import cells, comparison, enrich, events, ingest, merge, monitoring, nations, pages, ranking, repair, report, shortlist, squads, totals
 from ..operators.partitioning import spread_for_cpu_work
 from ..schemas import RANKING_FIELDS, all_text
 from ..sources import archives
@@ -522,6 +522,46 @@ def repaired_team_report(spark: SparkSession, folder: str) -> DataFrame:
     return repair.repaired_report(write_and_read(spark, repair.repaired_totals(players), f"{root}/totals"))
 
 
+# --------------------------------------------------- countries and markets
+
+
+def ranked_players(spark, folder):
+    """Clean players of ranked countries, with their edition's year and their country's ranking."""
+    matched = repair.match_countries(_clean_players(spark, folder), _editions(spark, folder), landed_rankings(spark, folder))
+    return matched.where("country_id is not null")
+
+
+def squad_rank_on_day(spark: SparkSession, folder: str, month: int = 10, day: int = 1) -> DataFrame:
+    """Each squad's average country ranking by the rankings in force on one day of the year."""
+    return nations.squad_ranks_on_day(ranked_players(spark, folder), landed_rankings(spark, folder), month, day)
+
+
+def national_elevens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's best eleven players against its ranking, year by year."""
+    columns = "country_id", "year", "nationality", "eleven", "average_overall", "rank", "strength_standing", "rank_standing", "difference"
+    return nations.national_elevens(ranked_players(spark, folder)).select(*columns)
+
+
+def country_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player under 21 per country and edition, beside the country's figures of the edition before."""
+    return nations.young_players(_clean_players(spark, folder))
+
+
+def player_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Where players come from: by country, confederation and the world, per year and in all."""
+    return nations.player_origins(ranked_players(spark, folder))
+
+
+def replacement_shortlist(spark: SparkSession, folder: str, club: str | None = None, edition: str | None = None, most: int = 5) -> DataFrame:
+    """For each player of a club, the cheapest players elsewhere who are at least as good.  By
+    default for the featured club, in the last edition.
+    """
+    players = _clean_players(spark, folder)
+    edition = edition or players.agg(F.max("game_version")).first()[0]
+    priced = repair.restore_units(players.where(F.col("game_version") == F.lit(edition)), _money_rows(spark, folder))
+    return shortlist.replacements(priced, club or featured_club(spark, folder), most)
+
+
 # ------------------------------------------------------------- monitoring
 
 
