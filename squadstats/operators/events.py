@@ -1,7 +1,7 @@
 """New-player messages: encoding form submissions, decoding and validating messages,
 and turning valid ones into counter increments.
 
-Decoding runs on the JVM: ``try_parse_json`` builds a variant and
+Decoding runs on the JVM: ``from_json`` gives each field as a variant and
 ``schema_of_variant`` tells a JSON string from a number, boolean or null, so the
 checks need no Python.
 """
@@ -25,9 +25,9 @@ DELTA_COLUMNS = (
 )
 
 
-def encode_submissions(submissions: DataFrame) -> DataFrame:
+def encode_submissions(submissions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One JSON message per distinct submission: ``submission_id``, ``submitted_at``,
-    ``value``.
+    ``value``, and the columns named in ``keep``.
 
     ``team_year`` is present only when team and year are both given.  A checkbox is
     true when it holds any non-empty text.  Measures are sent as the submitted text,
@@ -39,12 +39,55 @@ def encode_submissions(submissions: DataFrame) -> DataFrame:
     record = F.struct(key.alias("team_year"), *flags, *[F.col(m).cast("string").alias(m) for m in EVENT_MEASURES])
     return (
         submissions.dropDuplicates(["submission_id"])
-        .select("submission_id", "submitted_at", F.to_json(record).alias("value"))
+        .select("submission_id", "submitted_at", F.to_json(record).alias("value"), *keep)
     )
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$.{name}", "variant")
+FIELDS = ("team_year", *EVENT_FLAGS, *EVENT_MEASURES)
+#: Only what the JSON standard allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``msg_offset``, ``value``, the columns named in ``keep``, ``is_object`` (whether the text is
+    exactly one JSON object), and each known field as a variant ``v_<field>``.
+
+    Unknown fields are skipped, and of a repeated field the last counts.  The text is parsed once per
+    message: ``inline`` over a one-element array turns the parsed document into a plain column, so
+    the optimizer cannot copy the parse into every field check or filter.
+    """
+    # The parser stops after the first value.  Only text that is exactly one value is read both as
+    # the one field of an object and as the one element of an array.
+    fields = ", ".join(f"{f} variant" for f in FIELDS)
+    framed = F.from_json(F.concat(F.lit('{"d":'), "value", F.lit("}")), f"d struct<{fields}>", STRICT_JSON)
+    listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<struct<d string>>", STRICT_JSON)
+    once = F.inline(F.array(F.struct(framed["d"].alias("doc"), listed.isNotNull().alias("one_value"))))
+    return messages.select("msg_offset", "value", *keep, once).select(
+        "msg_offset", "value", *keep,
+        F.coalesce(F.col("one_value") & F.col("doc").isNotNull(), F.lit(False)).alias("is_object"),
+        *[F.col(f"doc.{f}").alias(f"v_{f}") for f in FIELDS])
+
+
+def _kinds() -> dict[str, Column]:
+    return {f: F.schema_of_variant(F.col(f"v_{f}")) for f in FIELDS}
+
+
+def _text(field: str) -> Column:
+    return F.try_variant_get(F.col(f"v_{field}"), "$", "string")
+
+
+def message_contents(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``msg_offset``, ``content`` and the columns named in ``keep``: ``content`` is the message that
+    :func:`encode_submissions` writes for the same values, however this one is written, and null if
+    it writes none such.
+    """
+    kinds = _kinds()
+    encoded = F.lit(True)
+    for f in FIELDS:
+        encoded &= kinds[f].isNull() | kinds[f].isin("VOID", "BOOLEAN" if f in EVENT_FLAGS else "STRING")
+    flags = [F.coalesce(F.try_variant_get(F.col(f"v_{f}"), "$", "boolean"), F.lit(False)).alias(f) for f in EVENT_FLAGS]
+    record = F.struct(_text("team_year").alias("team_year"), *flags, *[_text(m).alias(m) for m in EVENT_MEASURES])
+    return parse_messages(messages, keep).select("msg_offset", F.when(F.col("is_object") & encoded, F.to_json(record)).alias("content"), *keep)
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,38 +96,18 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     Output: ``msg_offset``, ``value``, ``reason`` (null for valid messages, else
     ``json``, ``key`` or ``number``), ``team_year_text``, the typed fields, and the
     input columns named in ``keep`` unchanged.
-
-    The text is parsed once per message: ``inline`` over a one-element array turns
-    the parsed document into a plain column, so the optimizer cannot copy the parse
-    into every field check or filter, and the checks run in generated code.
     """
-    fields = ("team_year", *EVENT_FLAGS, *EVENT_MEASURES)
-    # The parser stops after the first value.  Only text that is exactly one value is read both as
-    # the one field of an object and as the one element of an array.
-    framed = F.try_parse_json(F.concat(F.lit('{"d":'), "value", F.lit("}")))
-    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
-    parsed = messages.select(
-        "msg_offset", "value", *keep,
-        F.inline(F.array(F.struct(framed.alias("framed"), listed.isNotNull().alias("one_value")))),
-    ).select("msg_offset", "value", *keep, "one_value", F.try_variant_get("framed", "$.d", "variant").alias("doc"))
-    # Each top-level field as its own small variant, plus the document's type.
-    parts = parsed.select(
-        "msg_offset", "value", *keep,
-        "one_value",
-        F.schema_of_variant(F.col("doc")).alias("doc_type"),
-        *[_field(F.col("doc"), f).alias(f"v_{f}") for f in fields],
-    )
-    kinds = {f: F.schema_of_variant(F.col(f"v_{f}")) for f in fields}
-    one_object = F.col("one_value") & F.col("doc_type").startswith("OBJECT")
-    key_text = F.when(kinds["team_year"] == "STRING", F.try_variant_get(F.col("v_team_year"), "$", "string"))
+    parts = parse_messages(messages, keep)
+    kinds = _kinds()
+    key_text = F.when(kinds["team_year"] == "STRING", _text("team_year"))
 
     def measure(name: str) -> Column:
-        raw = F.when(kinds[name] == "STRING", F.try_variant_get(F.col(f"v_{name}"), "$", "string"))
+        raw = F.when(kinds[name] == "STRING", _text(name))
         return F.when(raw.rlike(STRICT_INTEGER_TEXT), raw.try_cast("bigint"))
 
     typed = parts.select(
         "msg_offset", "value", *keep,
-        F.coalesce(one_object, F.lit(False)).alias("is_object"),
+        "is_object",
         key_text.alias("team_year_text"),
         *[(kinds[f].isNull() | kinds[f].isin("BOOLEAN", "VOID")).alias(f"ok_{f}") for f in EVENT_FLAGS],
         *[F.coalesce(F.try_variant_get(F.col(f"v_{f}"), "$", "boolean"), F.lit(False)).alias(f) for f in EVENT_FLAGS],

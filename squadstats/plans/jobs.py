@@ -24,7 +24,10 @@ from ..sources.csv_files import read_csv, write_csv
 from ..sources.outputs import fresh_folder, job_folder, work_root, write_and_read, write_table
 from ..sources.tables import landed_players, landed_rankings, read_table, table_path
 from ..streaming import topic
+from ..streaming.batches import stored_stream
+from ..streaming.resent import ResentPlayers
 from ..streaming.speed_layer import SpeedLayer, StateRegistry
+from ..streaming.submissions import DeliveryWatch, SubmissionBursts
 from . import batch as B
 from . import scrape as S
 from . import serving as V
@@ -61,9 +64,9 @@ def _serving(spark: SparkSession, folder: str) -> DataFrame:
     return totals.serving_rows(totals.team_totals(enrich.enrich_players(_clean_players(spark, folder), best)), keep_club=True)
 
 
-def _messages_glob(folder: str) -> str:
-    """The stored message table as a one-file glob (file streams need a glob or folder)."""
-    path = table_path(folder, "player_messages")
+def _table_glob(folder: str, table: str = "player_messages") -> str:
+    """A stored table as a one-file glob (file streams need a glob or folder)."""
+    path = table_path(folder, table)
     head, _, name = path.rpartition("/")
     return f"{head}/[{name[0]}]{name[1:]}"
 
@@ -71,7 +74,7 @@ def _messages_glob(folder: str) -> str:
 def _speed_layer(spark: SparkSession, folder: str, name: str) -> SpeedLayer:
     """A speed layer with new state that has applied the whole stored topic as a stream."""
     layer = SpeedLayer(spark, f"{fresh_folder(spark, name)}/state")
-    layer.run_available(layer.folder_source(_messages_glob(folder)))
+    layer.run_available(layer.folder_source(_table_glob(folder)))
     return layer
 
 
@@ -379,6 +382,29 @@ def submissions_to_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.team_report(merge.merge_totals(_serving(spark, folder), layer.key_totals()))
 
 
+def submission_bursts(spark: SparkSession, folder: str, gap: int = 600) -> DataFrame:
+    """Bursts of form submissions for one team, less than ``gap`` seconds apart, read as a stream."""
+    watch = SubmissionBursts(spark, fresh_folder(spark, "bursts"), gap)
+    watch.start(stored_stream(spark, _table_glob(folder, "form_submissions"))).awaitTermination()
+    return watch.bursts()
+
+
+def undelivered_submissions(spark: SparkSession, folder: str, limit: int = 3600) -> DataFrame:
+    """Submissions whose message did not reach the topic within ``limit`` seconds, from both as streams."""
+    watch = DeliveryWatch(spark, fresh_folder(spark, "delivery"), limit)
+    streams = [stored_stream(spark, _table_glob(folder, table)) for table in ("form_submissions", "player_messages")]
+    for query in watch.start(*streams):
+        query.awaitTermination()
+    return watch.undelivered()
+
+
+def withdraw_resent_players(spark: SparkSession, folder: str) -> DataFrame:
+    """What to add to the totals so that every player sent more than once counts once."""
+    resent = ResentPlayers(spark, fresh_folder(spark, "resent"))
+    resent.start(stored_stream(spark, _table_glob(folder))).awaitTermination()
+    return resent.corrections()
+
+
 # ----------------------------------------------------------------- pages
 
 

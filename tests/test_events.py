@@ -29,6 +29,10 @@ CASES = [
     ("{" + MEASURES + "}", "key"),
     ('{"team_year":"A!2010",' + MEASURES + "} trailing", "json"),
     ('{"team_year":"A!2010",', "json"),
+    ('{"note":1,"note":{"a":1,"a":2},"team_year":"A!2010",' + MEASURES + "}", None),
+    ('{"team_year":"A","team_year":"A!2010",' + MEASURES + "}", None),
+    ('{"team_year":"A!2010",' + MEASURES + '},"more":{}', "json"),
+    ("{'team_year':'A!2010'}", "json"),
     ("[1, 2]", "json"),
     ("null", "json"),
     ("", "json"),
@@ -45,7 +49,7 @@ def test_reasons(spark):
 def test_valid_fields(spark):
     msgs = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(CASES)], "msg_offset long, value string")
     valid = {r["msg_offset"]: r for r in events.valid_events(events.decode_messages(msgs)).collect()}
-    assert sorted(valid) == [0, 1, 2, 3, 11]
+    assert sorted(valid) == [0, 1, 2, 3, 11, 21, 22]
     assert (valid[1]["club"], valid[1]["year"]) == ("Go!Ahead Tessel", 2012)
     assert valid[2]["club"] == "Fútbol"
     assert (valid[3]["european"], valid[3]["asian"], valid[3]["african"]) == (False, True, False)
