@@ -74,13 +74,23 @@ def build_batch_view(
     layout: BatchLayout,
     fmt: str = DEFAULT_FORMAT,
 ) -> BatchView:
-    """Run the whole batch layer and return the written tables.
+    """Run the whole batch layer on landed rows and return the written tables."""
+    players = write_and_read(spark, ingest.clean_players(landed_players), layout.players, fmt)
+    return build_from_players(spark, players, landed_rankings, layout, fmt)
+
+
+def build_from_players(
+    spark: SparkSession,
+    players: DataFrame,
+    landed_rankings: DataFrame,
+    layout: BatchLayout,
+    fmt: str = DEFAULT_FORMAT,
+) -> BatchView:
+    """Run the batch layer on a stored table of typed players and return the written tables.
 
-    Writes typed players, typed rankings, best ranks, team totals, the club
-    directory, and the serving rows ordered by club then year.  The serving table
+    Writes typed rankings, best ranks, team totals, the club directory, and the serving rows ordered by club then year.  The serving table
     keeps a ``club`` column beside ``team_year`` so readers filter on it directly.
     """
-    players = write_and_read(spark, ingest.clean_players(landed_players), layout.players, fmt)
     rankings = write_and_read(spark, ingest.clean_rankings(landed_rankings), layout.rankings, fmt)
     best = write_and_read(spark, ranking.best_rank(rankings), layout.best_rank, fmt)
     team_totals = write_and_read(spark, totals.team_totals(enrich.enrich_players(players, best)), layout.team_totals, fmt)
@@ -97,6 +107,30 @@ def build_batch_view(
     )
 
 
+def write_editions(players: DataFrame, path: str) -> None:
+    """Write typed players to the table at ``path``, a folder for each edition that they have.  These
+    replace the edition's earlier rows; all other editions stay as they are.
+    """
+    players.write.mode("overwrite").partitionBy("game_version").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def reload_edition(spark: SparkSession, path: str, edition: str, scraped: DataFrame, landed_rankings: DataFrame, layout: BatchLayout) -> BatchView:
+    """Replace ``edition`` in the players table at ``path`` (see :func:`write_editions`) by ``scraped``
+    rows of the same columns, and build the batch view from it at ``layout``.
+
+    The new view is built first and the table changed last, so a reload that fails changes neither.
+    Without scraped rows nothing is replaced.
+    """
+    stored = spark.read.schema(scraped.schema).parquet(path)
+    fresh = write_and_read(spark, scraped.where(F.col("game_version") == F.lit(edition)), f"{layout.root}/reloaded")
+    if fresh.isEmpty():
+        return build_from_players(spark, stored, landed_rankings, layout)
+    others = stored.where(~F.col("game_version").eqNullSafe(F.lit(edition)))
+    view = build_from_players(spark, others.unionByName(fresh), landed_rankings, layout)
+    write_editions(fresh, path)
+    return view
+
+
 def serving_without_club(serving: DataFrame) -> DataFrame:
     """Published serving rows in their 21-column layout."""
     return serving.drop("club")

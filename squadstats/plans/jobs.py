@@ -52,12 +52,6 @@ def _clean_rankings(spark, folder):
     return ingest.clean_rankings(landed_rankings(spark, folder))
 
 
-def _batch(spark: SparkSession, folder: str) -> B.BatchView:
-    """The whole batch layer, written to a new folder, so readers of an earlier build finish undisturbed."""
-    layout = B.BatchLayout(fresh_folder(spark, f"batch-{_tag(folder)}"))
-    return B.build_batch_view(spark, landed_players(spark, folder), landed_rankings(spark, folder), layout)
-
-
 def _serving(spark: SparkSession, folder: str) -> DataFrame:
     """Serving rows computed from the tables of ``folder``; nothing is written."""
     best = ranking.best_rank(_clean_rankings(spark, folder))
@@ -183,9 +177,44 @@ def team_totals_compat(spark: SparkSession, folder: str) -> DataFrame:
     return totals.team_totals(players_enriched_compat(spark, folder), decimal_label=True)
 
 
+def published_view(spark: SparkSession, folder: str) -> PublishedView:
+    """The batch view of ``folder``'s tables.  Its place does not depend on the application, so a later one finds it."""
+    return PublishedView(spark, f"{work_root(spark)}/squadstats/batch/{_tag(folder)}")
+
+
 def batch_view_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole batch layer; returns the published serving rows."""
-    return B.serving_without_club(_batch(spark, folder).serving)
+    """The whole batch layer; publishes its serving rows as the newest view and returns them."""
+    layout = B.BatchLayout(fresh_folder(spark, f"batch-{_tag(folder)}"))
+    B.build_batch_view(spark, landed_players(spark, folder), landed_rankings(spark, folder), layout)
+    return B.serving_without_club(published_view(spark, folder).adopt(layout.serving, None))
+
+
+def edition_reload(spark: SparkSession, folder: str, edition: str | None = None) -> DataFrame:
+    """Replace an edition (by default the last) in the players table by its scraped pages, and publish
+    the batch view with it.
+    """
+    editions = _editions(spark, folder)
+    edition = edition or editions.agg(F.max("label")).first()[0]
+    root = fresh_folder(spark, f"reload-{_tag(folder)}")
+    players = _clean_players(spark, folder)
+    B.write_editions(players, f"{root}/players_by_edition")
+    scraped = S.scrape_pages(_page_rows(spark, folder), editions, legacy=True).where(F.col("game_version") == F.lit(edition))
+    S.land_players_csv(spark, scraped, f"{root}/players_csv")
+    landed = ingest.clean_players(S.read_landed_players_csv(spark, f"{root}/players_csv")).select(*players.columns)
+    layout = B.BatchLayout(f"{root}/view")
+    B.reload_edition(spark, f"{root}/players_by_edition", edition, landed, landed_rankings(spark, folder), layout)
+    return B.serving_without_club(published_view(spark, folder).adopt(layout.serving, None))
+
+
+def published_club_report(spark: SparkSession, folder: str, club: str | None = None) -> DataFrame:
+    """A club's yearly report looked up in the published batch view, which is built if there is none,
+    plus the players streamed since.  It shows the tables as they were when the view was published.
+    """
+    view = published_view(spark, folder)
+    if view.folder() is None:
+        batch_view_build(spark, folder)
+    club = club or featured_club(spark, folder)
+    return V.history(report.team_report(view.serve(event_deltas(spark, folder), club)), club)
 
 
 def team_directory(spark: SparkSession, folder: str) -> DataFrame:

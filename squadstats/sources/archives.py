@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 from itertools import islice
@@ -40,12 +41,26 @@ UNPACKED_SCHEMA = T.StructType(
 )
 
 
+#: A line put behind each CSV, which an unclosed quote swallows.
+END = "\0"
+
+
 def _csv_lines(data: bytes) -> Iterator[list[str]]:
-    """Data lines of one CSV member, header and blank lines dropped, fields as written."""
-    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8", newline="")
+    """Data lines of one CSV member and a line END, header and blank lines dropped, fields as written."""
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(io.BytesIO(data + b"\n" + END.encode()), encoding="utf-8", newline="")
     lines = (fields for fields in csv.reader(text, delimiter=",", quotechar='"', doublequote=True) if fields)
-    next(lines, None)
-    return lines
+    first = next(lines)
+    return lines if first != [END] else iter([first])
+
+
+def _check_end(data: bytes) -> None:
+    """Raise if the CSV can't be read up to its end."""
+    last = None
+    for last in _csv_lines(data):
+        pass
+    if last != [END]:
+        raise ValueError("a quote is not closed")
 
 
 def _members(content: bytes) -> list[tuple[str | None, bytes]]:
@@ -64,18 +79,20 @@ def _members(content: bytes) -> list[tuple[str | None, bytes]]:
 
 def _unpack_one(name: str, fetched_at, content: bytes) -> Iterator[tuple]:
     """A row for each data line; a problem instead for a line without nine fields, or for an
-    archive that can't be unpacked and decoded completely.
+    archive that can't be unpacked and read completely.
     """
     no_fields = [None] * len(RANKING_FIELDS)
     try:
         members = _members(content)
         for _, data in members:
-            data.decode("utf-8")
+            _check_end(data)
     except Exception as err:  # whatever is wrong with it, the other archives are read
         yield (name, None, None, *no_fields, fetched_at, f"{type(err).__name__}: {err}")
         return
     for member, data in members:
         for line_no, fields in enumerate(_csv_lines(data), start=1):
+            if fields == [END]:
+                continue
             if len(fields) == len(no_fields):
                 yield (name, member, line_no, *fields, fetched_at, None)
             else:

@@ -2,7 +2,7 @@
 
 Whitespace is kept exactly as written; Spark's CSV writer trims it unless told not to.
 Quoted fields may span lines, so reads parse each file as a whole (``multiLine``);
-a Spark-written landing has one file per partition, so the read stays parallel.
+a landing has files of a bounded number of rows, so the read stays parallel.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: A file is read by one task, so none may hold more rows than this.
+ROWS_PER_FILE = 1_000_000
+
 _OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -23,7 +26,7 @@ _OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder, replacing earlier files."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs follow the tables they are given, published views keep their offset, and odd messages and totals are harmless."""
 
-import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -18,15 +18,19 @@ def rows(df):
 
 @pytest.mark.parametrize("name", ["merged_team_totals", "speed_layer_stream", "stream_only_keys", "batch_refresh_merge", "cells_pivot"])
 def test_a_replaced_table_is_followed(spark, small, data_dir, tmp_path, name):
-    folder = tmp_path / "tables"
-    shutil.copytree(small, folder)
+    # Tables are links into the given folders, so that a replaced one needs no write access to them.
+    folder, other = tmp_path / "tables", tmp_path / "other"
+    replaced = ("player_messages", "scraped_players", "ranking_releases")
+    for target in (folder, other):
+        target.mkdir()
+        for table in Path(small).glob("*.parquet"):
+            source = data_dir / "odd" / table.name if target == other and table.stem in replaced else table
+            (target / table.name).symlink_to(source)
     job = getattr(jobs, name)
     job(spark, str(folder)).collect()
-    for table in ("player_messages", "scraped_players"):
-        shutil.copyfile(data_dir / "odd" / f"{table}.parquet", folder / f"{table}.parquet")
-        shutil.copyfile(data_dir / "odd" / "ranking_releases.parquet", folder / "ranking_releases.parquet")
-    other = tmp_path / "other"
-    shutil.copytree(folder, other)
+    for table in replaced:
+        (folder / f"{table}.parquet").unlink()
+        (folder / f"{table}.parquet").symlink_to(data_dir / "odd" / f"{table}.parquet")
     spark.catalog.clearCache()
     assert rows(job(spark, str(folder))) == rows(job(spark, str(other)))
 
