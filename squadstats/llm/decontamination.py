@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.outputs import checkpoint
-from .text_columns import add_columns, share, text_bytes
+from .text_columns import add_columns, free_name, share, text_bytes, unwrapped, wrapped
 
 WINDOW = 10
 #: Words of items in one automaton (some hundred bytes a word); more items are taken in turn.
@@ -149,18 +149,20 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, automato
     texts have no words; items without an id or words are never found.
     """
     own = [c for c in docs.columns if c.lower() not in ("n_words", "hits", "hit_items")]
-    none = F.array().cast("array<int>"), F.array().cast("array<string>")
-    found = docs.select(*own, none[0].alias("earlier_hits"), none[1].alias("earlier_items"))
+    earlier = free_name(docs, "earlier_hits"), free_name(docs, "earlier_items")
+    found = docs.select(*own, F.array().cast("array<int>").alias(earlier[0]), F.array().cast("array<string>").alias(earlier[1]))
     first = True
     for block in item_blocks(items, automaton_words):
         if not first:  # so that only one automaton at a time is in memory
-            found = checkpoint(found.select(*own, F.col("hits").alias("earlier_hits"), F.col("hit_items").alias("earlier_items")))
+            found = checkpoint(found.select(*own, F.col("hits").alias(earlier[0]), F.col("hit_items").alias(earlier[1])))
         first = False
-        found = add_columns(found, "n_words long, hits array<int>, hit_items array<string>", finder(share(docs, ItemAutomaton(block, window))))
+        found = add_columns(found, "n_words long, hits array<int>, hit_items array<string>", finder(share(docs, ItemAutomaton(block, window)), earlier))
     return found.select(*own, "n_words", "hits", "hit_items")
 
 
-def finder(shared: Callable[[], ItemAutomaton]):
+def finder(shared: Callable[[], ItemAutomaton], columns: tuple[str, str]):
+    """What ``find_items`` adds, joined with the hits and items in ``columns``."""
+
     def start():
         automaton = shared()
         words, shortest = automaton.words, automaton.shortest
@@ -168,7 +170,7 @@ def finder(shared: Callable[[], ItemAutomaton]):
         def find(part: pa.RecordBatch) -> list[pa.Array]:
             data, bounds = text_bytes(part.column("text"))
             counts, hits, items = [], [], []
-            earlier = zip(part.column("earlier_hits").to_pylist(), part.column("earlier_items").to_pylist())
+            earlier = zip(*(part.column(name).to_pylist() for name in columns))
             for first, last, (spans, ids) in zip(bounds[:-1].tolist(), bounds[1:].tolist(), earlier):
                 own = data[first:last].tobytes().translate(FOLDED).split()
                 counts.append(len(own))
@@ -212,7 +214,7 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, most_c
     """``docs`` without the passages of ``items``: each is cut out of ``text``, from its first
     word to the end of its last.  A document with more than ``most_covered`` of its words in such passages goes.
     """
-    found = find_items(docs, items, window)
+    found = find_items(wrapped(docs), items, window)
     kept = found.where(hit_words() <= F.col("n_words") * most_covered)
 
     def start():
@@ -227,4 +229,4 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, most_c
 
         return cut
 
-    return add_columns(kept, "text string", start).select(*docs.columns)
+    return unwrapped(add_columns(kept, "text string", start), docs)

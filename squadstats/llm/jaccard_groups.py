@@ -34,7 +34,7 @@ from ..operators.partitioning import bounded_broadcast
 from ..sources.outputs import checkpoint
 from .components import connected_components
 from .key_exchange import NO_ID, document_ids, exchange, grouped, packed, received, to_bytes
-from .text_columns import text_bytes
+from .text_columns import free_name, text_bytes
 from .word_hashes import WordHasher, mix, ngrams, owners
 
 SHINGLE = 5
@@ -313,5 +313,6 @@ def one_of_each_group(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     smaller doc_id.  Of rows with the same doc_id and text, one stays.  Documents without a
     doc_id are linked with nothing.
     """
-    dropped = similar_groups(docs, threshold).where("component_id < doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti").dropDuplicates(["doc_id", "text"])
+    name = free_name(docs, "dropped_id")
+    dropped = similar_groups(docs, threshold).where("component_id < doc_id").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti").dropDuplicates(["doc_id", "text"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.outputs import checkpoint
-from .text_columns import add_columns, share, slices, text_bytes
+from .text_columns import add_columns, free_name, share, slices, text_bytes
 
 UNDETERMINED = "und"
 #: Texts of each language that the filters are learned from, about.
@@ -211,5 +211,6 @@ def in_known_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         known = shared().known
         return lambda part: [pa.array(known(part.column("text")))]
 
-    found = add_columns(docs, "_known boolean", start)
-    return found.where(F.col("_known") & F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    verdict = free_name(docs, "known")
+    found = add_columns(docs, f"{verdict} boolean", start)
+    return found.where(F.col(verdict) & F.col("text").rlike(r"\p{L}")).select(*docs.columns)

@@ -31,10 +31,12 @@ def held_out() -> Column:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """A sampled segmentation of each document into pieces."""
+    """A sampled segmentation of each document into pieces, and whether they give back its text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     encoded = segmentation.sample_pieces(docs, tokenizer_file(PIECE_MODEL))
-    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    decoded = segmentation.join_pieces(encoded, tokenizer_file(PIECE_MODEL))
+    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", restored.alias("restored"))
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .key_exchange import KEY_BYTES, NO_ID, PACKED, document_ids, exchange, from_bytes, grouped, packed, packed_batch, received, to_bytes
-from .text_columns import add_columns, text_bytes
+from .text_columns import add_columns, free_name, text_bytes
 from .word_hashes import WordHasher, mix, ngrams, owners
 
 WINDOW = 13
@@ -32,7 +32,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     other.  A document without a doc_id keeps all its words and affects none.
     """
     found = repeated_windows(docs, window)
-    joined = docs.drop("repeated_in", "repeated_windows").join(found, F.col("doc_id") == F.col("repeated_in"), "left")
+    owner, hashes = (free_name(docs, name) for name in found.columns)
+    joined = docs.join(found.toDF(owner, hashes), F.col("doc_id") == F.col(owner), "left")
 
     def start():
         hasher = WordHasher()
@@ -42,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             words, starts = hasher(data, bounds)
             windows = ngrams(words, window)
             texts, removed = [], np.zeros(len(part), np.int64)
-            for row, repeated in enumerate(part.column("repeated_windows").to_pylist()):
+            for row, repeated in enumerate(part.column(hashes).to_pylist()):
                 own = data[bounds[row] : bounds[row + 1]].tobytes().split()
                 if repeated:
                     own_windows = from_bytes(to_bytes(windows[starts[row] : starts[row + 1] - window + 1]))

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .text_columns import add_columns, text_bytes
+from .text_columns import add_columns, free_name, text_bytes
 from .word_hashes import mix
 
-#: No piece crosses the start of a blank that follows another character, or a line end.  Longer
-#: words are cut, which bounds the lattices and keeps their probabilities within a double's range.
-WORD = re.compile(rb" {0,16}[^ \n]{1,48}| {1,64}|\n")
+#: No piece crosses the start of a blank that follows another character, or a line end.  Text without
+#: blanks is cut between characters after a thousand bytes, which bounds the steps over a lattice.
+WORD = re.compile(rb" {0,16}[^ \n]{1,1024}(?![\x80-\xBF])| {1,64}|[^ ]")
 BLANK = "▁"
 #: Text whose lattices are in memory at once; they take about a hundred times as much.
 SLICE_BYTES = 1 << 20
@@ -86,8 +86,8 @@ class PieceLattices:
         level = np.cumsum(alive) - alive
         byte = np.concatenate([np.zeros(alive[0], np.uint8)] + [data[begins[:n] + p] for p, n in enumerate(alive[1:])])
         found = self._find_pieces(byte, alive, level, lengths)
-        reached = self._forward(found, alive, level)
-        return self._backward(found, reached, level, rank[kind], lengths, seeds)
+        reached, scale = self._forward(found, alive, level)
+        return self._backward(found, reached, scale, level, rank[kind], lengths, seeds)
 
     def _find_pieces(self, byte: np.ndarray, alive: np.ndarray, level: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """By size and node: the piece of that many bytes that ends at the node."""
@@ -109,21 +109,31 @@ class PieceLattices:
             found[size, node[known]] = self.state_piece[state]
         return found
 
-    def _forward(self, found: np.ndarray, alive: np.ndarray, level: np.ndarray) -> np.ndarray:
-        """For each node, the sum over all ways to it of their pieces' weights, multiplied."""
-        reached = np.zeros(found.shape[1])
+    def _forward(self, found: np.ndarray, alive: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the sum over all ways to it of their pieces' weights, multiplied, and the
+        power of two by which it is scaled up.  So long words stay within a double's range.
+        """
+        reached, scale = np.zeros(found.shape[1]), np.zeros(found.shape[1], np.int32)
         reached[: alive[0]] = 1
         for place in range(1, len(alive)):
             own = slice(level[place], level[place] + alive[place])
             for size in range(1, min(place, self.longest) + 1):
                 before = level[place - size]
                 reached[own] += reached[before : before + alive[place]] * self.weights[found[size, own]]
-        return reached
-
-    def _backward(self, found, reached, level, rank, lengths, seeds) -> tuple[np.ndarray, np.ndarray]:
+            if place > self.longest:
+                scale[own] = scale[level[place - 1] : level[place - 1] + alive[place]]
+            if place % self.longest == 0:  # all nodes that a later piece can start from get the same scale
+                up = -np.frexp(reached[own])[1]
+                for before in level[place - self.longest + 1 : place + 1]:
+                    near = slice(before, before + alive[place])
+                    reached[near] = np.ldexp(reached[near], up)
+                    scale[near] += up
+        return reached, scale
+
+    def _backward(self, found, reached, scale, level, rank, lengths, seeds) -> tuple[np.ndarray, np.ndarray]:
         """Draw each word's pieces from its end to its start."""
         place, word = lengths[rank], np.arange(len(rank))
-        counts, steps = np.zeros(len(rank), np.int64), []
+        counts, steps, scaled = np.zeros(len(rank), np.int64), [], scale.any()
         while len(word):
             node = level[place] + rank[word]
             left = (mix(seeds[word] + np.uint64(len(steps))) >> np.uint64(32)) * 2.0**-32 * reached[node]
@@ -132,7 +142,10 @@ class PieceLattices:
             for size in range(1, self.longest + 1):
                 open_ = open_[place[open_] >= size]
                 before = level[place[open_] - size] + rank[word[open_]]
-                left[open_] -= reached[before] * self.weights[found[size, node[open_]]]
+                ways = reached[before]
+                if scaled:
+                    ways = np.ldexp(ways, scale[node[open_]] - scale[before])
+                left[open_] -= ways * self.weights[found[size, node[open_]]]
                 taken = left[open_] < 0
                 drawn[open_[taken]] = size
                 open_ = open_[~taken]
@@ -159,6 +172,7 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", seed: int =
     """
     with open(model, "rb") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
+    row_key = free_name(docs, "row_key")
 
     def start():
         lattices = PieceLattices(content.value, sharpness)
@@ -172,7 +186,7 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", seed: int =
                 counts.append(len(own))
             ends = np.cumsum(counts)
             place = np.arange(len(words)) - np.repeat(ends - counts, counts)
-            keys = part.column("sampling_key").to_numpy(zero_copy_only=False).view(np.uint64)
+            keys = part.column(row_key).to_numpy(zero_copy_only=False).view(np.uint64)
             seeds = mix(np.repeat(mix(keys), counts) + place.astype(np.uint64))
             pieces, per_word = lattices.sample(words, seeds)
             offsets = np.append(0, np.cumsum(per_word))[np.append(0, ends)]
@@ -180,8 +194,8 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", seed: int =
 
         return encode
 
-    keyed = docs.withColumn("sampling_key", F.xxhash64(F.lit(seed), F.col(key)))
-    return add_columns(keyed, "pieces array<int>", start, limit=SLICE_BYTES).drop("sampling_key")
+    keyed = docs.withColumn(row_key, F.xxhash64(F.lit(seed), F.col(key)))
+    return add_columns(keyed, "pieces array<int>", start, limit=SLICE_BYTES).drop(row_key)
 
 
 def join_pieces(encoded: DataFrame, model: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
@@ -36,6 +37,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """``docs`` as two columns, its ``text`` and all of each ``row``, beside which columns of any name can be added."""
+    return docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+
+
+def unwrapped(df: DataFrame, docs: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``docs`` that it was ``wrapped`` from, and its present ``text``."""
+    return df.select(*[F.col("text").alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column, and the offset at which each text starts (and the last ends).
     A null counts as an empty text.
