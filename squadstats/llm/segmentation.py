@@ -25,7 +25,7 @@ from .word_hashes import mix
 WORD = re.compile(rb" {0,16}[^ \n]{1,1024}(?![\x80-\xBF])| {1,64}|[^ ]")
 BLANK = "▁"
 #: Text whose lattices are in memory at once; they take about a hundred times as much.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 class PieceLattices:
