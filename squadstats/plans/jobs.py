@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .._shipping import print_lines
-from ..operators import cells, comparison, enrich, events, ingest, merge, monitoring, nations, pages, ranking, repair, report, shortlist, squads, totals
+from ..operators import cells, comparison, enrich, events, forecast, ingest, merge, monitoring, nations, pages, ranking, repair, report, shortlist, squads, totals
 from ..operators.partitioning import spread_for_cpu_work
 from ..schemas import RANKING_FIELDS, all_text
 from ..sources import archives
@@ -607,6 +607,12 @@ def player_origins(spark: SparkSession, folder: str) -> DataFrame:
     return nations.player_origins(ranked_players(spark, folder))
 
 
+def player_rating_forecast(spark: SparkSession, folder: str, edition: str | None = None) -> DataFrame:
+    """Every player's rating in an edition (by default the last), forecast from earlier ones alone."""
+    players = _clean_players(spark, folder)
+    return forecast.forecast_ratings(players, edition or players.agg(F.max("game_version")).first()[0] or "")
+
+
 def replacement_shortlist(spark: SparkSession, folder: str, club: str | None = None, edition: str | None = None, most: int = 5) -> DataFrame:
     """For each player of a club, the cheapest players elsewhere who are at least as good.  By
     default for the featured club, in the last edition.
