@@ -135,7 +135,8 @@ def source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     lacking = sized.select(*GROUP, every.alias("block"), F.lit(None).cast("string").alias("term"), F.coalesce(
         F.when(F.col("terms") > 0, share(F.lit(0), "total", "terms")), F.lit(0)).alias("p"))
     halves = present.union(lacking).groupBy("lang", "block").applyInArrow(distances, "lang string, source string, item string, value long")
-    summed = halves.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    # Blocks may name the two sources of a pair in either order.
+    summed = halves.groupBy("lang", F.least("source", "item").alias("source"), F.greatest("source", "item").alias("item")).agg(F.sum("value").alias("value"))
     both = F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
     pairs = summed.select("lang", "value", both.alias("pair")).select("lang", "pair.source", F.lit("pair").alias("part"), "pair.item", "value")
     return ranked(pairs)
