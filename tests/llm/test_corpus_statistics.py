@@ -138,9 +138,9 @@ def expected_divergence(texts, least):
                     yield lang, source, part, item, value, rank
 
 
-@pytest.mark.parametrize("block", [10, source_divergence.COMPARED])
+@pytest.mark.parametrize("block", [700, source_divergence.COMPARED])
 def test_source_divergence(spark, small, block, monkeypatch):
-    monkeypatch.setattr(source_divergence, "COMPARED", block * 1000 if block == 10 else block)
+    monkeypatch.setattr(source_divergence, "COMPARED", block)
     odd = [(None, "en", "src0"), ("The river", None, None), ("", "xx", "only"), ("", "xx", "other"), ("é ß É", "en", "")]
     docs = spark.read.parquet(f"{small}/documents.parquet").select("text", "lang", "source").union(spark.createDataFrame(odd, "text string, lang string, source string"))
     texts = [tuple(r) for r in docs.collect()]
