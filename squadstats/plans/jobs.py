@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .._shipping import print_lines
-from ..operators import cells, comparison, enrich, events, forecast, ingest, merge, monitoring, nations, pages, ranking, repair, report, shortlist, squads, totals
+from ..operators import cells, comparison, enrich, events, forecast, ingest, intervals, merge, monitoring, nations, pages, ranking, repair, report, shortlist, sketches, squads, totals
 from ..operators.partitioning import spread_for_cpu_work
 from ..schemas import RANKING_FIELDS, all_text
 from ..sources import archives
@@ -607,6 +607,21 @@ def player_origins(spark: SparkSession, folder: str) -> DataFrame:
     return nations.player_origins(ranked_players(spark, folder))
 
 
+def top_ten_stints(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+    """Players whose time at a club overlaps a time of their country among the first of the rankings."""
+    spells = intervals.top_spells(nations.ranks_by_release(landed_rankings(spark, folder)), places)
+    return intervals.stints_in_spells(intervals.club_stints(ranked_players(spark, folder)), spells)
+
+
+def distinct_players_over_years(spark: SparkSession, folder: str, years: int = 5) -> DataFrame:
+    """About how many different players each club had in each year and in the ``years`` years up to it,
+    from yearly sketches that are written as a table of their own.
+    """
+    dated = repair.match_countries(_clean_players(spark, folder), _editions(spark, folder), landed_rankings(spark, folder))
+    stored = write_and_read(spark, sketches.yearly_sketches(dated), f"{fresh_folder(spark, 'sketches')}/clubs")
+    return sketches.players_of_recent_years(stored, years)
+
+
 def player_rating_forecast(spark: SparkSession, folder: str, edition: str | None = None) -> DataFrame:
     """Every player's rating in an edition (by default the last), forecast from earlier ones alone."""
     players = _clean_players(spark, folder)
