@@ -32,9 +32,9 @@ def split_terms(texts: pa.Array, becomes: np.ndarray) -> tuple[pa.Array, np.ndar
     edges = bounds[:-1][bounds[:-1] < len(data)]
     first[edges] = inside[edges]  # a term ends with its text
     starts = np.flatnonzero(first)
-    before = np.cumsum(inside)
-    offsets = np.append(before[starts] - 1, before[-1] if len(data) else 0)
-    values = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])]
+    lengths = np.add.reduceat(inside, starts, dtype=np.int64) if len(starts) else starts
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int64)
+    values = [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]
     coded = pa.Array.from_buffers(pa.large_binary(), len(starts), values).dictionary_encode()
     rows = np.searchsorted(bounds, starts, "right") - 1
     return coded.dictionary.cast(pa.large_string()), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), rows
