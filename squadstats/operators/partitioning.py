@@ -3,22 +3,39 @@ over the cores before CPU-heavy parsing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.outputs import checkpoint
 
 # Largest side broadcast to every task.  Ranking lookups (countries x years), the
 # edition list and page lists stay far below it.
 DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Write ``small`` to the checkpoint folder, so that it is computed once, count it and mark it
-    for broadcast; beyond ``max_rows`` leave it to a shuffle join (with adaptive skew handling).
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Write ``small`` to the checkpoint folder, so that it is computed once, measure it and mark it
+    for broadcast; beyond ``max_rows`` or ``max_bytes`` leave it to a shuffle join (with adaptive
+    skew handling).
     """
     written = checkpoint(small)
-    return F.broadcast(written) if written.count() <= max_rows else written
+    rows, size = written.agg(F.count("*"), F.coalesce(F.sum(_row_bytes(written)), F.lit(0))).first()
+    return F.broadcast(written) if rows <= max_rows and size <= max_bytes else written
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: values of any length are measured, all others count as 8."""
+    size = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = F.to_json(F.struct(value))
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            continue
+        size += F.coalesce(F.octet_length(value), F.lit(0))
+    return size
 
 
 def spread_for_cpu_work(df: DataFrame) -> DataFrame:

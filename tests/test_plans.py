@@ -2,6 +2,7 @@
 and served lists come back in key order."""
 
 from squadstats.operators import enrich, ingest, ranking
+from squadstats.operators.partitioning import bounded_broadcast
 from squadstats.plans import jobs, serving
 from squadstats.plans.batch import BatchLayout, build_batch_view
 from squadstats.sources.tables import landed_players, landed_rankings
@@ -37,3 +38,18 @@ def test_history_excludes_clubs_that_only_start_with_the_name(spark, small):
     merged = jobs.merged_team_totals(spark, small)
     names = {r["club"] for r in serving.history(merged, club).select("club").collect()}
     assert names == {club}
+
+
+def test_only_small_sides_are_broadcast(spark):
+    rows = spark.range(100)
+    side = rows.selectExpr("id", "repeat('x', 1000) as text", "array(repeat('y', 1000)) as texts", "cast(null as string) as nothing")
+    hinted = lambda df: "BroadcastHashJoin" in rows.join(df, "id")._jdf.queryExecution().toString()
+    with_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert hinted(bounded_broadcast(side))
+        assert not hinted(bounded_broadcast(side, max_rows=99))
+        assert not hinted(bounded_broadcast(side, max_bytes=200_000))
+        assert hinted(bounded_broadcast(side, max_bytes=250_000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_limit)
