@@ -68,8 +68,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """(repeated_in, repeated_windows): the hashes of a document's windows that a document with a smaller id has too.
 
     A slice sends a window only for the smallest id it has seen with it; for its other
-    documents the window is settled.  So a window that is in a third of all documents reaches
-    the receiving task once for each slice, not once for each document.  What is found goes back packed, by document.
+    documents the window is settled, and goes where the document's other findings go.  So a window
+    that is in a third of all documents reaches its own task once for each slice, not once for each
+    document.  What is found there goes back packed, by document.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -87,7 +88,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             open_ = np.ones(len(windows), bool)
             open_[places] = own == smallest
             yield from packed(windows[open_], rows[open_], ids, parts)
-            yield from packed(windows[~open_], rows[~open_], ids, parts, settled=True)
+            yield from packed(windows[~open_], rows[~open_], ids, parts, settled=True, spread=mix(ids.view(np.uint64))[rows[~open_]])
 
         return send
 
