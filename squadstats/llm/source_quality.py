@@ -61,19 +61,35 @@ def shrunk(failed: Column, n: Column, mean: float, worth: float) -> Column:
     return (failed + mean * worth) / (n + worth)
 
 
+def prior_worth(mean: float, variance: float | None, chance: float | None) -> float:
+    """How many documents the prior is worth, from the mean and variance of the sources' rates and the
+    mean of 1/n over sources of n documents.
+
+    If sources truly differ by a share of mean * (1 - mean), their rates vary by
+    mean * (1 - mean) * (chance + share * (1 - chance)).
+    """
+    least, most = PRIOR_WORTH
+    if not variance or chance >= 1 or not 0 < mean < 1:
+        return most
+    share = (variance / (mean * (1 - mean)) - chance) / (1 - chance)
+    return most if share <= 0 else min(max(1 / share - 1, least), most)
+
+
 def failing_sources(judged: DataFrame) -> DataFrame:
     """Sources (failing_source) with a rule that too many of their documents are expected to fail.
 
-    The prior of each rule has the mean and the variance of the sources' own rates.
+    The prior of each rule has the mean of the sources' own rates, and their variance less what
+    chance adds to it: the rate of a source with few documents says little about the source.
     """
     counts = judged.where("source is not null").groupBy("source").agg(F.count("*").alias("n"), *[F.count_if(rule).alias(rule) for rule in RULES])
     rates = [F.col(rule) / F.col("n") for rule in RULES]
-    spread = counts.agg(*[f(rate).alias(f"{kind}_{rule}") for rule, rate in zip(RULES, rates) for kind, f in (("mean", F.avg), ("variance", F.var_pop))]).first()
+    measures = [f(rate).alias(f"{kind}_{rule}") for rule, rate in zip(RULES, rates) for kind, f in (("mean", F.avg), ("variance", F.var_samp))]
+    spread = counts.agg(F.avg(1 / F.col("n")).alias("chance"), *measures).first()
     fails = F.lit(False)
     for rule in RULES:
-        mean, variance = spread[f"mean_{rule}"] or 0.0, spread[f"variance_{rule}"] or 0.0
-        worth = mean * (1 - mean) / variance - 1 if variance else PRIOR_WORTH[1]
-        fails |= shrunk(F.col(rule), F.col("n"), mean, min(max(worth, PRIOR_WORTH[0]), PRIOR_WORTH[1])) > MOST_FAILING
+        mean = spread[f"mean_{rule}"] or 0.0
+        worth = prior_worth(mean, spread[f"variance_{rule}"], spread["chance"])
+        fails |= shrunk(F.col(rule), F.col("n"), mean, worth) > MOST_FAILING
     return counts.where(fails).select(F.col("source").alias("failing_source"))
 
 

@@ -228,5 +228,40 @@ def test_sources_of_symbols_or_repeated_lines_go(spark):
     assert {r["doc_id"] for r in judged.where("kept").collect()} == {s * 100 + i for s in range(2, 10) for i in range(40)} | {2004}
 
 
+def test_small_sources_are_judged_by_the_rest(spark):
+    # Made-up sources of one or a few documents that fail by chance, four in ten: none is worse than the others.
+    seeded = random.Random(5)
+    sizes = [(f"small {i}", 1 + i % 3) for i in range(600)] + [("unlucky", 7)]
+    texts = lambda source, n: [source == "unlucky" and at < 6 or source != "unlucky" and seeded.random() < 0.4 for at in range(n)]
+    rows = [(source, short, False, False, False) for source, n in sizes for short in texts(source, n)]
+    judged = spark.createDataFrame(rows, "source string, too_short boolean, repetitive boolean, symbols boolean, same_lines boolean")
+    assert source_quality.failing_sources(judged).count() == 0
+    # Where large sources are either good or bad, a bad one goes.
+    rows = [(f"large {i}", i % 4 == 0 and at < 45, False, False, False) for i in range(20) for at in range(50)]
+    judged = spark.createDataFrame(rows, judged.schema)
+    assert {r[0] for r in source_quality.failing_sources(judged).collect()} == {f"large {i}" for i in range(0, 20, 4)}
+
+
+def test_a_common_window_is_spread_by_document(spark, monkeypatch):
+    # Made-up documents that all hold one passage.
+    passage = " ".join(f"shared{i}" for i in range(13))
+    docs = spark.createDataFrame([(i, f"own{i} {passage} end{i}") for i in range(2000)], "doc_id long, text string").coalesce(1)
+    sent = {}
+
+    def keep(docs, start, receive, schema):
+        batch = docs.toArrow().combine_chunks().to_batches()[0]
+        for part, _, _, ids, _ in start()(batch, 8):
+            sent[part] = sent.get(part, 0) + len(ids) // 8
+        raise StopIteration
+
+    monkeypatch.setattr(repeated_passages, "exchange", keep)
+    try:
+        repeated_passages.repeated_windows(docs, 13)
+    except StopIteration:
+        pass
+    # Every document also sends its two windows of its own.
+    assert max(sent.values()) < 2 * sorted(sent.values())[len(sent) // 2]
+
+
 def test_white_space():
     assert [c for c in range(256) if WHITE_SPACE[c]] == [9, 10, 11, 12, 13, 32]
