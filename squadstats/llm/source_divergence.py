@@ -25,32 +25,56 @@ LEAST_DOCS = 30
 ADDED = 5
 SHARES_OF = 1_000_000_000
 MOST_TERMS = 50
-#: Text that a task counts at once; more text means fewer rows to send.
-COUNTED_BYTES = 16 << 20
+#: Bytes of counts that a task gathers before it passes them on; more means fewer rows to send.
+GATHERED_BYTES = 32 << 20
 #: Shares of terms in sources that a task compares at once.
 COMPARED = 200_000
 GROUP = ["lang", "source"]
 
 
+def counted(part: pa.RecordBatch, becomes: np.ndarray) -> pa.Table:
+    """Each term's occurrences in the texts of ``part``, and texts with it, by group."""
+    terms, codes, rows = split_terms(part.column("text"), becomes)
+    langs, sources = (part.column(name).dictionary_encode() for name in GROUP)
+    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    rows, codes, n = tallied(codes, rows, len(terms))
+    pairs, places = np.unique(group[rows] * max(len(terms), 1) + codes, return_inverse=True)
+    group, codes = np.divmod(pairs, max(len(terms), 1))
+    return pa.table({
+        "lang": langs.dictionary.take(pa.array(group // len(sources.dictionary))),
+        "source": sources.dictionary.take(pa.array(group % len(sources.dictionary))),
+        "term": terms.take(pa.array(codes)).cast(pa.string()),
+        "n": pa.array(np.bincount(places, n, len(pairs)).astype(np.int64)),
+        "n_docs": pa.array(np.bincount(places, minlength=len(pairs))),
+    })
+
+
+def gathered(tables: Iterator[pa.Table], limit: int) -> Iterator[pa.Table]:
+    """The counts of ``tables`` in fewer rows: equal terms are added up until the distinct ones fill half of ``limit`` bytes."""
+    held: list[pa.Table] = []
+
+    def added_up() -> pa.Table:
+        sums = pa.concat_tables(held).group_by([*GROUP, "term"], use_threads=False).aggregate([("n", "sum"), ("n_docs", "sum")])
+        return pa.table({name: sums.column(name if name in (*GROUP, "term") else f"{name}_sum") for name in held[0].column_names})
+
+    for table in tables:
+        held.append(table)
+        if sum(t.nbytes for t in held) > limit:
+            held = [added_up()]
+            if held[0].nbytes > limit // 2:
+                yield held.pop()
+    if held:
+        yield added_up()
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, n_docs): each term's occurrences, and documents with it, by group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         becomes = term_bytes(digits=False)
-        for batch in batches:
-            for part in slices(batch, "text", COUNTED_BYTES):
-                terms, codes, rows = split_terms(part.column("text"), becomes)
-                langs, sources = (part.column(name).dictionary_encode() for name in GROUP)
-                group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-                rows, codes, n = tallied(codes, rows, len(terms))
-                pairs, places = np.unique(group[rows] * max(len(terms), 1) + codes, return_inverse=True)
-                group, codes = np.divmod(pairs, max(len(terms), 1))
-                columns = [
-                    langs.dictionary.take(pa.array(group // len(sources.dictionary))), sources.dictionary.take(pa.array(group % len(sources.dictionary))),
-                    terms.take(pa.array(codes)).cast(pa.string()),
-                    pa.array(np.bincount(places, n, len(pairs)).astype(np.int64)), pa.array(np.bincount(places, minlength=len(pairs))),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=[*GROUP, "term", "n", "n_docs"])
+        parts = (counted(part, becomes) for batch in batches for part in slices(batch, "text"))
+        for table in gathered(parts, GATHERED_BYTES):
+            yield from table.to_batches()
 
     found = docs.mapInArrow(run, "lang string, source string, term string, n long, n_docs long")
     return found.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))

@@ -138,9 +138,10 @@ def expected_divergence(texts, least):
                     yield lang, source, part, item, value, rank
 
 
-@pytest.mark.parametrize("block", [700, source_divergence.COMPARED])
-def test_source_divergence(spark, small, block, monkeypatch):
+@pytest.mark.parametrize("block, gathered", [(700, 0), (source_divergence.COMPARED, 200_000), (source_divergence.COMPARED, source_divergence.GATHERED_BYTES)])
+def test_source_divergence(spark, small, block, gathered, monkeypatch):
     monkeypatch.setattr(source_divergence, "COMPARED", block)
+    monkeypatch.setattr(source_divergence, "GATHERED_BYTES", gathered)
     odd = [(None, "en", "src0"), ("The river", None, None), ("", "xx", "only"), ("", "xx", "other"), ("é ß É", "en", "")]
     docs = spark.read.parquet(f"{small}/documents.parquet").select("text", "lang", "source").union(spark.createDataFrame(odd, "text string, lang string, source string"))
     texts = [tuple(r) for r in docs.collect()]
@@ -148,5 +149,17 @@ def test_source_divergence(spark, small, block, monkeypatch):
     assert rows(source_divergence.source_divergence(crowded)) == Counter(expected_divergence(texts, 30))
 
 
+def test_gathered_counts_add_up():
+    parts = [source_divergence.pa.table({"lang": ["a"] * 3, "source": ["s", "s", "t"], "term": ["x", f"y{i % 4}", "x"], "n": [i, 1, 2], "n_docs": [1, 1, 1]}) for i in range(50)]
+    for limit in (0, 500, 1 << 20):
+        found = defaultdict(lambda: [0, 0])
+        tables = list(source_divergence.gathered(iter(parts), limit))
+        for row in (row for table in tables for row in table.to_pylist()):
+            found[row["source"], row["term"]][0] += row["n"]
+            found[row["source"], row["term"]][1] += row["n_docs"]
+        assert found == {("s", "x"): [1225, 50], ("t", "x"): [100, 50], **{("s", f"y{k}"): [len(range(k, 50, 4))] * 2 for k in range(4)}}
+    assert [table.num_rows for table in tables] == [6]
+
+
 def test_source_divergence_of_nothing(spark):
     assert source_divergence.source_divergence(spark.createDataFrame([], "text string, lang string, source string")).isEmpty()
