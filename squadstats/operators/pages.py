@@ -70,14 +70,18 @@ def page_manifest(editions: DataFrame, pages: int = PAGES, stride: int = STRIDE,
     )
 
 
-def _is_readable():
-    """A fetch extraction can read: status 200 and a body with a ``tbody``."""
-    return (F.col("status") == 200) & F.col("html").isNotNull() & F.coalesce(H.has_tbody("html"), F.lit(False))
+def _unreadable():
+    """Why extraction cannot read a fetch, or null: it needs status 200 and a body with a ``tbody``."""
+    return (
+        F.when(~F.col("status").eqNullSafe(200), F.lit("status"))
+        .when(F.col("html").isNull(), F.lit("empty"))
+        .when(~H.has_tbody("html"), F.lit("no_table"))
+    )
 
 
 def _fetch_flags(listing: DataFrame) -> DataFrame:
     """Per fetch, without the page body: whether it is usable."""
-    return listing.select("page_id", "url", "fetched_at", "status", _is_readable().alias("usable"))
+    return listing.select("page_id", "url", "fetched_at", "status", _unreadable().isNull().alias("usable"))
 
 
 def usable_fetches(listing: DataFrame) -> DataFrame:
@@ -134,19 +138,22 @@ def parsed_rows(listing: DataFrame) -> DataFrame:
 
     The HTML is read and parsed in a single pass, where it is stored; everything
     downstream works on these rows.  A page whose table body has no rows keeps one
-    row with a null ``row_pos``, so it still counts as that url's latest fetch.
+    row with a null ``row_pos``, so it still counts as that url's latest fetch.  A fetch that
+    cannot be read keeps one row too, which says why in ``unreadable``.
     Columns: page metadata, ``row_pos``, ``n_cells``, the player fields (value and
     wage in both readings) and the money texts.  The result is written as a table, of
     which the fetch choice reads three columns, and the extraction the others.
     """
-    pages = spread_for_cpu_work(listing.filter(_is_readable())).select(
-        "page_id", "url", "fetched_at",
+    unreadable = _unreadable()
+    bodies = listing.select("page_id", "url", "fetched_at", unreadable.alias("unreadable"), F.when(unreadable.isNull(), F.col("html")).alias("html"))
+    pages = spread_for_cpu_work(bodies).select(
+        "page_id", "url", "fetched_at", "unreadable",
         url_parameter("url", "r").alias("roster_id"),
         parse_integer(url_parameter("url", "offset")).alias("page_offset"),
         F.posexplode_outer(H.table_rows(H.first_tbody("html"))).alias("row_pos", "tr"),
     )
     with_cells = pages.select(
-        "page_id", "url", "fetched_at", "roster_id", "page_offset",
+        "page_id", "url", "fetched_at", "unreadable", "roster_id", "page_offset",
         F.col("row_pos").cast("int").alias("row_pos"),
         H.count_cells("tr").cast("int").alias("n_cells"),
         F.when(H.count_cells("tr") >= MIN_CELLS, H.row_cells("tr")).alias("cells"),
@@ -156,7 +163,7 @@ def parsed_rows(listing: DataFrame) -> DataFrame:
     cell1_link = H.first_tag(cells[1], "a")
     cell1_img = H.first_tag(cells[1], "img")
     texts = with_cells.select(
-        "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells",
+        "page_id", "url", "fetched_at", "unreadable", "roster_id", "page_offset", "row_pos", "n_cells",
         H.attribute(cell0_img, "id").alias("raw_id"),
         H.attribute(cell1_link, "data-tooltip").alias("raw_name"),
         H.attribute(cell1_img, "title").alias("raw_nationality"),
@@ -165,7 +172,7 @@ def parsed_rows(listing: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.array(*[cells[i] for i in SHORT_CELLS]), H.without_tags), CELL_BREAK, "").alias("raw_short"),
     )
     decoded = texts.select(
-        "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells",
+        "page_id", "url", "fetched_at", "unreadable", "roster_id", "page_offset", "row_pos", "n_cells",
         H.unescape("raw_id").alias("id"), H.unescape("raw_name").alias("name"), H.unescape("raw_nationality").alias("nationality"),
         H.unescape("raw_club").alias("club"),
         F.transform(F.split(H.unescape("raw_short"), CELL_BREAK), H.without_whitespace).alias("short"),
@@ -173,7 +180,7 @@ def parsed_rows(listing: DataFrame) -> DataFrame:
     short = {field: F.when(F.col("n_cells") >= MIN_CELLS, F.col("short")[i]) for i, field in enumerate(SHORT_FIELDS)}
     split = decoded.select("*", short["value"].alias("value_text"), short["wage"].alias("wage_text"))
     typed = split.select(
-        "page_id", "url", "fetched_at", "roster_id", "page_offset", "row_pos", "n_cells", "id", "name", "nationality",
+        "page_id", "url", "fetched_at", "unreadable", "roster_id", "page_offset", "row_pos", "n_cells", "id", "name", "nationality",
         *[parse_integer(short[f]).alias(f) for f in ("age", "overall", "potential")],
         "club", "value_text", "wage_text",
         money.value_in_millions("value_text").alias("value_millions"),
@@ -191,7 +198,8 @@ def latest_fetch_rows(rows: DataFrame) -> DataFrame:
     fetched very often costs one partial row per task.
     """
     pick = (
-        rows.groupBy("url")
+        rows.filter(F.col("unreadable").isNull())
+        .groupBy("url")
         .agg(F.max(F.struct("fetched_at", "page_id")).alias("pick"))
         .select("url", F.col("pick.page_id").alias("page_id"))
     )
@@ -273,17 +281,7 @@ def number_players(players: DataFrame) -> DataFrame:
     )
 
 
-def page_rejects(listing: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Stored pages that cannot be read, and short rows of the readable ones, which
-    :func:`parsed_rows` has."""
-    reason = (
-        F.when(F.col("status") != 200, F.lit("status"))
-        .when(F.col("html").isNull(), F.lit("empty"))
-        .when(~H.has_tbody("html"), F.lit("no_table"))
-    )
-    flagged = listing.select("page_id", "url", reason.alias("reason"))
-    bad_pages = flagged.filter(F.col("reason").isNotNull()).select(
-        "page_id", F.lit(None).cast("int").alias("row_pos"), "url", "reason"
-    )
-    short_rows = parsed.filter(F.col("n_cells") < MIN_CELLS).select("page_id", "row_pos", "url", F.lit("short_row").alias("reason"))
-    return bad_pages.unionByName(short_rows)
+def page_rejects(parsed: DataFrame) -> DataFrame:
+    """Stored pages that cannot be read, and short rows of the readable ones, from :func:`parsed_rows`."""
+    reason = F.coalesce("unreadable", F.when(F.col("n_cells") < MIN_CELLS, F.lit("short_row")))
+    return parsed.select("page_id", "row_pos", "url", reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -494,7 +494,7 @@ def page_scrape_extract(spark: SparkSession, folder: str) -> DataFrame:
     pages and rows that yield no player written as a rejects table."""
     root = _layout(spark, folder, "scrape").root
     parsed = _page_rows(spark, folder)
-    write_table(pages.page_rejects(_listing(spark, folder), parsed), f"{root}/rejects")
+    write_table(pages.page_rejects(parsed), f"{root}/rejects")
     return S.land_players_csv(spark, S.scrape_pages(parsed, _editions(spark, folder)), f"{root}/players_csv")
 
 
@@ -507,7 +507,7 @@ def page_scrape_extract_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages and rows that yield no player."""
-    return pages.page_rejects(_listing(spark, folder), _page_rows(spark, folder))
+    return pages.page_rejects(_page_rows(spark, folder))
 
 
 def pages_to_totals(spark: SparkSession, folder: str) -> DataFrame:

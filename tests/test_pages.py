@@ -216,7 +216,7 @@ def test_invented_page(spark):
     assert (stripped["value"], stripped["wage"]) == (Decimal("500"), 5)
     rows = [(r["row_pos"], r["n_cells"]) for r in pages.table_rows(listing).orderBy("row_pos").collect()]
     assert rows == [(0, 15), (1, 1), (2, 15)]
-    rejects = [(r["row_pos"], r["reason"]) for r in pages.page_rejects(listing, parsed).collect()]
+    rejects = [(r["row_pos"], r["reason"]) for r in pages.page_rejects(parsed).collect()]
     assert rejects == [(1, "short_row")]
 
 
