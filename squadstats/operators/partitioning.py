@@ -1,9 +1,9 @@
 """Where rows go: small sides broadcast after a size check, single-file inputs spread
-over the cores before CPU-heavy parsing."""
+over the cores before CPU-heavy parsing, running sums over ranges of rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,3 +52,22 @@ def spread_for_cpu_work(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def with_sum_before(df: DataFrame, groups: list[str], order: Column, amount: str, name: str) -> DataFrame:
+    """``df`` with the sum of ``amount`` over the rows of the same ``groups`` that come earlier in ``order``.
+
+    Rows are dealt into ranges.  Each task sums its own range, and what earlier ranges hold is
+    added, so a group of any size is spread over many tasks.  No two rows of a group may be equal in ``order``.
+    """
+    parted = df.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id())
+    ranges = checkpoint(parted)
+    none = F.lit(0).cast("long")
+    earlier = lambda window: F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), none)
+    sums = ranges.groupBy(*groups, "_range").agg(F.sum(amount).alias(amount))
+    starts = sums.select(*[F.col(g).alias(f"_{g}") for g in groups], F.col("_range").alias("_of"), earlier(Window.partitionBy(*groups).orderBy("_range")).alias("_start"))
+    same = F.col("_range") == F.col("_of")
+    for group in groups:
+        same &= F.col(group).eqNullSafe(F.col(f"_{group}"))
+    within = ranges.withColumn(name, earlier(Window.partitionBy(*groups, "_range").orderBy(order)))
+    return within.join(bounded_broadcast(starts), same).select(*df.columns, (F.col("_start") + F.col(name)).alias(name))
