@@ -95,7 +95,7 @@ def grouped(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     order = np.argsort(keys)
     keys = keys[order]
     same = keys[1:] == keys[:-1]
-    shared = np.append(same, False) | np.append(False, same)
+    shared = (np.append(same, False) | np.append(False, same))[: len(keys)]
     order, keys = order[shared], keys[shared]
     if not len(order):
         return order, ids[:0], ids[:0]
