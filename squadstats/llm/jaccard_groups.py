@@ -304,7 +304,7 @@ def compared_families(docs: DataFrame, members: DataFrame, threshold: int) -> Da
         F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda x: F.array(F.least(x, own), F.greatest(x, own)))).alias("pair"),
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    family = texts.join(placed, F.col("doc_id") == F.col("first")).select("doc_id", "text", "component", "pair")
+    family = texts.join(bounded_broadcast(placed), F.col("doc_id") == F.col("first")).select("doc_id", "text", "component", "pair")
     return family.groupBy("component", "pair").applyInArrow(compared(threshold), "a long, b long")
 
 
@@ -315,4 +315,8 @@ def one_of_each_group(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """
     name = free_name(docs, "dropped_id")
     dropped = similar_groups(docs, threshold).where("component_id < doc_id").select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti").dropDuplicates(["doc_id", "text"])
+    left = docs.join(bounded_broadcast(dropped), F.col("doc_id") == F.col(name), "left_anti")
+    # Only texts whose doc_id occurs again need to meet.
+    again = bounded_broadcast(docs.groupBy(F.col("doc_id").alias(name)).agg(F.count("*").alias("n")).where("n > 1").select(name))
+    same = F.col("doc_id").eqNullSafe(F.col(name))
+    return left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -184,6 +184,14 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert rows(jaccard_groups.one_of_each_group(docs)) == Counter(t for t in texts if t[0] in smallest)
 
 
+def test_rows_that_repeat_an_id_stay_once_for_each_text(spark):
+    texts = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words"), (2, "a b c d e f"), (None, "x y"), (None, "x y"), (None, None), (3, None), (3, None), (4, "z")]
+    docs = spark.createDataFrame([(*t, 0, 7) for t in texts], "doc_id long, text string, n int, dropped_id int")
+    left = jaccard_groups.one_of_each_group(docs)
+    assert left.columns == docs.columns
+    assert rows(left) == Counter({(*t, 0, 7): 1 for t in set(texts) if t[0] != 2})
+
+
 def expected_quality(text):
     text = text or ""
     own, lines = words(text), [x for x in text.split("\n") if words(x)]
