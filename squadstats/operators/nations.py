@@ -88,23 +88,47 @@ def young_players(players: DataFrame) -> DataFrame:
         "previous_young_players", "previous_average_potential")
 
 
+#: The areas and times by which origins are counted.
+ORIGIN_LEVELS = tuple((*area, *time) for area in (("confederation", "country_id"), ("confederation",), ()) for time in (("year",), ()))
+
+
+def _origin_groups(rows: DataFrame) -> list[Column]:
+    """The group of a row on each level; columns by which a level doesn't split are null."""
+    kinds = {c: rows.schema[c].dataType for c in ("confederation", "country_id", "year")}
+    return [
+        F.struct(F.lit(n).alias("level"), *[(F.col(c) if c in level else F.lit(None).cast(kind)).alias(c) for c, kind in kinds.items()])
+        for n, level in enumerate(ORIGIN_LEVELS)]
+
+
+def _members(matched: DataFrame, member: str, name: str) -> DataFrame:
+    """How many different values of ``member`` each group has, on every level.
+
+    All places of a member come together, which are no more than countries and years, so that it is
+    counted once in each of its groups.  Rows are dealt out before they are reduced: no task holds
+    more than its share, however large its part of the input or a single club is.
+    """
+    places = matched.select(member, "confederation", "country_id", "year").where(F.col(member).isNotNull())
+    once = places.repartition(member, "country_id", "year").distinct().repartition(member)
+    own = once.groupBy(member).agg(F.concat(*[F.collect_set(group) for group in _origin_groups(once)]).alias("groups"))
+    return own.select(F.explode("groups").alias("group")).groupBy("group").agg(F.count("*").alias(name))
+
+
 def player_origins(matched: DataFrame) -> DataFrame:
     """Players, clubs and average rating by country, by confederation and for the world, each for
     every year and for all years.  Columns by which a level doesn't split are null.
 
-    ``matched`` is first reduced to a row for each player, club, country and year, on which all six
-    levels are then counted in one pass.
+    Players, clubs and ratings are counted apart, each from the columns it needs.
     """
-    once = matched.dropDuplicates([c for c in matched.columns if c != "row_index"])
-    seen = once.groupBy("confederation", "country_id", "year", "id", "club").agg(
-        F.min("nationality").alias("nationality"), F.sum("overall").alias("overall"), F.count("overall").alias("rated"))
-    areas = ["confederation", "country_id"], ["confederation"], []
-    levels = [[F.col(c) for c in [*area, *time]] for area in areas for time in (["year"], [])]
-    split_by_country = F.grouping("country_id") == 0
-    return seen.groupingSets(levels, "confederation", "country_id", "year").agg(
-        F.when(split_by_country, F.min("nationality")).alias("nationality"),
-        F.count_distinct("id").alias("num_players"), F.count_distinct("club").alias("num_clubs"),
-        _ratio(F.sum("overall"), F.sum("rated")).alias("average_overall"))
+    once = matched.drop("row_index").repartition("id").distinct()
+    rated = once.groupBy("confederation", "country_id", "year", "nationality").agg(F.sum("overall").alias("overall"), F.count("overall").alias("rated"))
+    ratings = rated.select("*", F.explode(F.array(*_origin_groups(rated))).alias("group")).groupBy("group").agg(
+        F.min("nationality").alias("nationality"), _ratio(F.sum("overall"), F.sum("rated")).alias("average_overall"))
+    found = ratings.join(_members(matched, "id", "num_players"), "group", "left").join(_members(matched, "club", "num_clubs"), "group", "left")
+    counted = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("num_players", "num_clubs")]
+    split_by_country = F.col("group.level").isin([n for n, level in enumerate(ORIGIN_LEVELS) if "country_id" in level])
+    return found.select(
+        "group.confederation", "group.country_id", "group.year", F.when(split_by_country, F.col("nationality")).alias("nationality"),
+        *counted, "average_overall")
 
 
 def _ratio(total: Column, count: Column) -> Column:

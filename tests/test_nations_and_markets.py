@@ -128,6 +128,8 @@ def test_origins_count_each_level_by_itself(spark, matched):
     found = nations.player_origins(matched)
     assert rows(found.drop("nationality")) == Counter(expected)
     assert found.where("(nationality is null) != (country_id is null)").isEmpty()
+    # No task holds a copy of its rows for every level.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 PLAYER = "row_index long, id string, name string, club string, overall int, pac int, sho int, pas int, dri int, def int, phy int, value_euros decimal(24,4)"
