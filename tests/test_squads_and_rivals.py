@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from squadstats.operators import comparison, repair, squads
 from squadstats.plans import jobs
@@ -115,6 +116,13 @@ def test_money_units(spark):
         6: (0, 0), 7: (None, None), 8: (None, None), 9: (None, None)}
 
 
+def test_nearest_amount(spark):
+    known = [(-3, 1.0), (4, 2.0), (5, 3.0), (9, 4.0), (60, 5.0)]
+    for typical in (known, known[:1], known[1:3]):
+        found = spark.range(-10, 80).select("id", repair.nearest_amount(typical, F.col("id"))).collect()
+        assert {r[0]: r[1] for r in found} == {n: min(typical, key=lambda t: (abs(t[0] - n), t[0]))[1] for n in range(-10, 80)}
+
+
 def test_repaired_report_counts_repeated_rows_once(spark, small):
     matched = {r["row_index"]: r for r in jobs.landed_country_match(spark, small).collect()}
     euros = {r["row_index"]: r for r in jobs.landed_money_units(spark, small).collect()}
