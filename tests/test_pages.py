@@ -7,7 +7,9 @@ from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from squadstats.functions import html as H
 from squadstats.operators import pages
 from squadstats.plans import scrape
 
@@ -308,3 +310,19 @@ def test_cells_with_references_and_odd_attributes(spark):
     assert (row["id"], row["name"], row["nationality"], row["club"]) == ("7", "A > B & C", "Avalon", "Hill")
     assert (row["age"], row["overall"], row["potential"], row["phy"]) == (22, 71, 80, 61)
     assert (row["value_millions"], row["wage_thousands"]) == (Decimal("1.5"), 5)
+
+
+def test_pages_are_parsed_evenly_wherever_they_are_stored(spark):
+    stored = [(n, f"u?r=1&offset={n}", 200, PAGE) for n in range(64)]
+    listing = spark.createDataFrame(stored, "page_id long, url string, status int, html string").withColumn("fetched_at", F.current_timestamp())
+    # Many partitions, but all rows in one of them.
+    uneven = listing.coalesce(1).union(listing.limit(0).repartition(16))
+    tasks = pages.parsed_rows(uneven).groupBy(F.input_file_name()).agg(F.count_distinct("page_id").alias("n")).collect()
+    assert sum(t["n"] for t in tasks) == 64 and max(t["n"] for t in tasks) <= 16
+
+
+def test_first_table_body_ends_at_its_end_tag(spark):
+    # Invented pages: an end tag in other case and with a space, a like-named tag, and none at all.
+    texts = {"<TBODY class='a'>x<b>\n</TBODY >y</tbody>": "x<b>\n", "<tbody>a</tbodyx></tbody>b": "a</tbodyx>", "<tbody>a < b": "a < b", "<tbody></tbody>": "", "<tbodyx>": None}
+    frame = spark.createDataFrame([(t,) for t in texts], "html string")
+    assert {r[0]: r[1] for r in frame.select("html", H.first_tbody("html")).collect()} == texts
