@@ -7,10 +7,11 @@ from random import Random
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
-from squadstats.operators import as_of, nations, shortlist
+from squadstats.operators import as_of, ingest, nations, shortlist
 from squadstats.plans import jobs
-from squadstats.sources.tables import landed_rankings
+from squadstats.sources.tables import landed_players, landed_rankings
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -132,6 +133,14 @@ def test_origins_count_each_level_by_itself(spark, matched):
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_players_of_one_edition_are_dealt_out(spark, small):
+    landed = landed_players(spark, small)
+    edition = landed.agg({"game_version": "max"}).first()[0]
+    found = ingest.clean_players(landed.coalesce(1), edition=edition)
+    assert rows(found) == rows(ingest.clean_players(landed).where(found.game_version == edition))
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
 PLAYER = "row_index long, id string, name string, club string, overall int, pac int, sho int, pas int, dri int, def int, phy int, value_euros decimal(24,4)"
 
 
