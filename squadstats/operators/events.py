absorb_streamed_players: check each message's fields once

Symptom: absorb_streamed_players spent most of its CPU time on decoding new-player messages.
Evidence: The filter for valid messages was pushed below the decoded columns, so every field was read and checked a second time. The code generated for it was 18 KB in one method, above the 8 KB that the JVM compiles, and ran interpreted.
Fix: The reason for rejecting a message is a generated column, which the filter uses as it is. A measure is read in one step, from its JSON text.
Effect: at 1 GB of input CPU 994 -> 657 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 60 -> 27 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4789 -> 2695 s, shuffle 3.43 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 146 -> 65 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1153 -> 784 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 69 -> 34 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import team_year
-from ..functions.numbers import STRICT_INTEGER_TEXT
 from ..measures import EVENT_FLAGS, EVENT_MEASURES, RATINGS, REGIONS
 
 # A serving key in a message: at least one character, the last '!', four digits.
 MESSAGE_KEY = r"(?s)\A(.+)!([0-9]{4})\z"
+# A measure as JSON text: a string, which JSON puts in quotes, of a sign and digits without padding.
+QUOTED_INTEGER = r'\A"([+-]?[0-9]+)"\z'
 STATUS_PREFIX = "Updated speed layer for flight from "
 
 DELTA_COLUMNS = (
@@ -102,14 +103,13 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     key_text = F.when(kinds["team_year"] == "STRING", _text("team_year"))
 
     def measure(name: str) -> Column:
-        raw = F.when(kinds[name] == "STRING", _text(name))
-        return F.when(raw.rlike(STRICT_INTEGER_TEXT), raw.try_cast("bigint"))
+        return F.regexp_extract(F.to_json(F.col(f"v_{name}")), QUOTED_INTEGER, 1).try_cast("bigint")
 
     typed = parts.select(
         "msg_offset", "value", *keep,
         "is_object",
         key_text.alias("team_year_text"),
-        *[(kinds[f].isNull() | kinds[f].isin("BOOLEAN", "VOID")).alias(f"ok_{f}") for f in EVENT_FLAGS],
+        *[F.coalesce(kinds[f].isin("BOOLEAN", "VOID"), F.lit(True)).alias(f"ok_{f}") for f in EVENT_FLAGS],
         *[F.coalesce(F.try_variant_get(F.col(f"v_{f}"), "$", "boolean"), F.lit(False)).alias(f) for f in EVENT_FLAGS],
         *[measure(m).alias(m) for m in EVENT_MEASURES],
     )
@@ -124,10 +124,12 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         .when(~key_ok, F.lit("key"))
         .when(~numbers_ok, F.lit("number"))
     )
-    return typed.select(
+    # As in parse_messages, a generated column: a filter by reason then doesn't read every field again.
+    checked = typed.select("*", F.explode(F.array(reason)).alias("reason"))
+    return checked.select(
         "msg_offset",
         "value",
-        reason.alias("reason"),
+        "reason",
         "team_year_text",
         F.regexp_extract("team_year_text", MESSAGE_KEY, 1).alias("club"),
         F.regexp_extract("team_year_text", MESSAGE_KEY, 2).try_cast("int").alias("year"),

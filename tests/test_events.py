@@ -79,3 +79,20 @@ def test_encode_then_decode_round_trip(spark):
             bool(i % 2), False, False, True, False, True)
         assert (got["potential"], got["overall"], got["wages"], got["country"]) == (40 + i, 50 + i, i, 7)
     assert all(isinstance(json.loads(r["value"]), dict) for r in encoded.collect())
+
+
+def test_measures_are_strings_of_digits(spark):
+    # Invented messages: one measure written in several ways, and a message without text.
+    written = {'"\\u0036"': 6, '"+6"': 6, '"007"': 7, '"6\\n"': None, '"\\"6\\""': None, '"٦"': None, '"6.0"': None, "true": None, '["6"]': None}
+    texts = ['{"team_year":"A!2010",' + MEASURES.replace('"overall":"66"', f'"overall":{w}') + "}" for w in written]
+    msgs = spark.createDataFrame([*enumerate(texts), (len(texts), None)], "msg_offset long, value string")
+    decoded = events.decode_messages(msgs).orderBy("msg_offset").collect()
+    assert [r["overall"] for r in decoded] == [*written.values(), None]
+    assert [r["reason"] for r in decoded] == [*(None if n else "number" for n in written.values()), "json"]
+
+
+def test_choosing_valid_messages_reads_no_field_again(spark):
+    msgs = spark.createDataFrame([(0, CASES[0][0])], "msg_offset long, value string")
+    plan = events.valid_events(events.decode_messages(msgs))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("variant" in line.lower() for line in filters)
