undelivered_submissions: match messages by digests of their content

Symptom: undelivered_submissions wrote far more data to shuffles than it read from its tables.
Evidence: The whole JSON text of each submission and message went through every exchange of the report, and the messages of each micro-batch went through one more to drop copies, which the report drops anyway.
Fix: The report takes the SHA-256 digest of a content as it reads it, and groups and joins by that. Micro-batches keep their messages without a shuffle. The stored tables keep the text, so a watch already running goes on with its folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 971 -> 794 s, shuffle 4.65 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 260 -> 185 MB; at 6 GB of input CPU 4737 -> 3924 s, shuffle 27.89 -> 13.55 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 9.08 GB, longest task 127 -> 111 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 919 -> 862 s, shuffle 4.61 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -68,7 +68,7 @@ class DeliveryWatch:
     Submissions and messages are read as two streams, each of which keeps the content and time of
     its rows.  A report looks for the first message with a submission's content at or after its
     time.  So a message counts however late it is read, and no submission is reported before its
-    limit has passed.
+    limit has passed.  Contents are compared by their SHA-256 digests, which are far shorter to move.
     """
 
     SENT = "submission_id long, submitted_at timestamp, team string, year string, content string"
@@ -80,7 +80,7 @@ class DeliveryWatch:
     def start(self, submissions: DataFrame, messages: DataFrame, trigger: str | None = None) -> list[StreamingQuery]:
         """Start reading the streams of form submissions and of topic messages."""
         sent = lambda batch: E.encode_submissions(batch, ("team", "year")).withColumnRenamed("value", "content")
-        arrived = lambda batch: E.message_contents(batch, ("created_at",)).where("content is not null").select("content", "created_at").distinct()
+        arrived = lambda batch: E.message_contents(batch, ("created_at",)).where("content is not null").select("content", "created_at")
         return [keep_batches(submissions, f"{self.folder}/sent", sent, trigger=trigger), keep_batches(messages, f"{self.folder}/arrived", arrived, trigger=trigger)]
 
     def undelivered(self, now: Column | None = None) -> DataFrame:
@@ -88,11 +88,12 @@ class DeliveryWatch:
         has passed ``now``, by default the present time.
         """
         limit = F.make_dt_interval(secs=F.lit(self.limit))
-        sent = kept_batches(self.spark, f"{self.folder}/sent", self.SENT).dropDuplicates(["submission_id"])
+        digest = F.unhex(F.sha2("content", 256))
+        sent = kept_batches(self.spark, f"{self.folder}/sent", self.SENT).withColumn("content", digest).dropDuplicates(["submission_id"])
         due = sent.where(F.col("submitted_at") + limit < (F.current_timestamp() if now is None else now))
         # Backwards in time, the first message after a submission is the latest one before it.
         backwards = lambda time: (-F.unix_micros(time)).alias("backwards")
-        arrived = kept_batches(self.spark, f"{self.folder}/arrived", self.ARRIVED).distinct().select("content", backwards("created_at"), F.col("created_at").alias("answered_at"))
+        arrived = kept_batches(self.spark, f"{self.folder}/arrived", self.ARRIVED).withColumn("content", digest).distinct().select("content", backwards("created_at"), F.col("created_at").alias("answered_at"))
         answered = as_of_join(due.select("*", backwards("submitted_at")), arrived, "content", "backwards", "answered_at")
         in_time = F.coalesce(F.col("answered_at") <= F.col("submitted_at") + limit, F.lit(False))
         return answered.where(~in_time).select("submission_id", "submitted_at", "team", "year")

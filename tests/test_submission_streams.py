@@ -118,6 +118,25 @@ def test_undelivered_submissions(spark, small, tmp_path):
     assert watch.undelivered(F.lit(first + timedelta(hours=1))).isEmpty()
 
 
+def test_contents_are_not_moved_whole(spark, tmp_path):
+    # Made-up submissions, one logged twice, and made-up messages: an answer that comes twice at the same time.
+    columns = "submission_id long, submitted_at timestamp, team string, " + ", ".join(f"{c} string" for c in ["year", *events.EVENT_FLAGS, *events.EVENT_MEASURES])
+    form = spark.createDataFrame([(i, START, team, *[None] * 17) for i, team in enumerate(["A", "A", None, "", "B"])], columns)
+    form = form.unionByName(form.where("submission_id = 4"))
+    none = dict.fromkeys(events.EVENT_FLAGS, False)
+    topic = spark.createDataFrame([(i, START, text) for i, text in enumerate([json.dumps(none)] * 2 + ["", None])], "msg_offset long, created_at timestamp, value string")
+    form.withColumn("year", F.when(F.col("team") != "", F.lit("2020"))).write.parquet(str(tmp_path / "form"))
+    topic.write.parquet(str(tmp_path / "topic"))
+    watch = DeliveryWatch(spark, str(tmp_path / "watch"))
+    for query in watch.start(stored_stream(spark, str(tmp_path / "form")), stored_stream(spark, str(tmp_path / "topic"))):
+        query.awaitTermination()
+    found = watch.undelivered()
+    assert sorted(r["submission_id"] for r in found.collect()) == [0, 1, 4]
+    # The text is read only to take its digest.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2(" in plan
+
+
 def test_resent_players_count_once(spark, data_dir, tmp_path):
     folder = str(data_dir / "odd")
     messages = spark.read.parquet(f"{folder}/player_messages.parquet")
